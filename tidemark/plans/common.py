@@ -44,7 +44,7 @@ def write_table(df: DataFrame, label: str, partition_by: list[str] | None = None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def sources_of_shape(datasets: DataFrame, shape_name: str, staged_only: bool = False) -> DataFrame:
