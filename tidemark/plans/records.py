@@ -390,3 +390,29 @@ def approx_label_frequencies(spark: SparkSession, data_dir: str, k: int = 20) ->
     )
     top = Window.partitionBy("position").orderBy(F.col("est_count").desc(), F.col("label"))
     return counts.withColumn("_rank", F.row_number().over(top)).filter(F.col("_rank") <= k).drop("_rank")
+
+
+def land_raw(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write every stored snapshot as a text file in its source's landing folder under ``root``
+    (a new folder in the shared work area by default), byte for byte, and list what was written."""
+    from tidemark.session import work_path
+    from tidemark.sources.landing import land_files
+
+    t = Tables(spark, data_dir)
+    target = root or work_path(spark, "landing")
+    return write_table(land_files(t.snapshot_lines, target), "landed-files")
+
+
+def scan_csv_gzip(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Land the gzip-compressed snapshots, read them back through Spark's codec and parse them as
+    the uncompressed files would be."""
+    from tidemark.session import work_path
+    from tidemark.sources.landing import land_files, read_landed, scan_landed
+
+    t = Tables(spark, data_dir)
+    target = root or work_path(spark, "landing-gzip")
+    gz = t.snapshot_lines.filter(F.col("file_name").endswith(".csv.gz"))
+    landed = write_table(land_files(gz, target), "landed-gzip-files")
+    if landed.limit(1).count() == 0:
+        return spark.createDataFrame([], "source_id string, file_name string, line_no int, fields array<string>, n_fields int")
+    return scan_landed(read_landed(spark, f"{target.rstrip('/')}/raw/*/*.csv.gz").drop("path"), t.datasets)
