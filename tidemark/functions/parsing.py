@@ -34,14 +34,14 @@ def clean_line(line: Column | str, line_no: Column | str) -> Column:
 def _field_pattern(delimiter: str) -> str:
     d = "\\" + delimiter
     # A field starts at the beginning of the line or right after a delimiter.  It is either a
-    # double-quoted run (doubled quotes inside) or anything up to the next delimiter.
-    return r'(?:\A|(?<=' + d + r'))("(?:[^"]++|"")*+"|[^' + d + r']*+)'
+    # double-quoted run (doubled quotes inside; an unclosed quote runs to the end of the line) or
+    # anything up to the next delimiter.
+    return r'(?:\A|(?<=' + d + r'))("(?:[^"]++|"")*+(?:"|\z)|[^' + d + r']*+)'
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.regexp_replace(field, r'\A"|"\z', ""), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
+    inner = F.regexp_extract(field, r'\A"((?:[^"]++|"")*+)"?\z', 1)
+    return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
 def split_fields(text: Column | str, delimiter: Column | str | None = None) -> Column:

@@ -306,3 +306,103 @@ def append_with_defaults(spark: SparkSession, data_dir: str, load_ts: dt.datetim
     )
     appended = append_log_rows(log, retries, ["_failed_key"])
     return log.unionByName(appended)
+
+
+# Reference SQL (DuckDB, input tables as views) for the audit and landing reports.
+_INBOX_SQL = """
+WITH raw AS (
+    SELECT source_id, file_name, min(file_path) AS file_path, min(event_ts) AS landed_ts
+    FROM file_events
+    WHERE folder = 'raw' AND (suffix(file_name, '.csv') OR suffix(file_name, '.csv.gz'))
+    GROUP BY source_id, file_name
+), inbox AS (
+    SELECT * FROM raw r
+    WHERE NOT EXISTS (SELECT 1 FROM file_events p
+                      WHERE p.folder = 'processed' AND p.source_id = r.source_id AND p.file_name = r.file_name)
+)"""
+
+INBOX_SQL = _INBOX_SQL + "\nSELECT source_id, file_name, file_path, landed_ts FROM inbox"
+
+PENDING_FILES_SQL = _INBOX_SQL + """
+SELECT i.source_id, i.file_name, i.landed_ts,
+       (SELECT count(*) FROM load_log l
+        WHERE l.step_name = 'raw_to_staging' AND l.status = 'FAILED'
+          AND l.source_id = i.source_id AND l.source_file = i.file_name)::BIGINT AS failed_attempts
+FROM inbox i
+WHERE NOT EXISTS (SELECT 1 FROM load_log l
+                  WHERE l.step_name = 'raw_to_staging' AND l.status = 'SUCCESS'
+                    AND l.source_id = i.source_id AND l.source_file = i.file_name)
+"""
+
+NEXT_PENDING_SQL = """
+WITH pend AS (""" + PENDING_FILES_SQL + """)
+SELECT d.source_id, min(p.file_name) AS file_name,
+       CASE WHEN min(p.file_name) IS NULL THEN 'SKIPPED' ELSE 'PENDING' END AS status
+FROM datasets d LEFT JOIN pend p ON p.source_id = d.source_id
+WHERE d.staging_table IS NOT NULL
+GROUP BY d.source_id
+"""
+
+NEXT_EXTRACT_ID_SQL = "SELECT (coalesce(max(extract_id), 0) + 1)::BIGINT AS next_extract_id FROM load_log"
+
+EXTRACT_ID_GAPS_SQL = """
+WITH ids AS (SELECT DISTINCT extract_id FROM load_log),
+ordered AS (SELECT extract_id, lead(extract_id) OVER (ORDER BY extract_id) AS nxt FROM ids)
+SELECT extract_id AS after_id, nxt AS before_id, (nxt - extract_id - 1)::BIGINT AS missing
+FROM ordered WHERE nxt - extract_id > 1
+"""
+
+RUN_SUMMARY_SQL = """
+SELECT extract_id, min(loaded_ts) AS started, max(loaded_ts) AS ended,
+       count(DISTINCT source_id)::BIGINT AS sources,
+       count(DISTINCT CASE WHEN step_name = 'raw_to_staging' AND status = 'SUCCESS' THEN source_file END)::BIGINT
+           AS files_loaded,
+       count(*) FILTER (WHERE step_name = 'staging_to_ods' AND status = 'SUCCESS')::BIGINT AS targets_merged,
+       count(*) FILTER (WHERE status = 'FAILED')::BIGINT AS failed,
+       count(*) FILTER (WHERE status = 'SKIPPED')::BIGINT AS skipped,
+       CASE WHEN count(*) FILTER (WHERE status = 'FAILED') > 0 THEN 'failed' ELSE 'ok' END AS outcome
+FROM load_log GROUP BY extract_id
+"""
+
+AUDIT_RECONCILIATION_SQL = """
+WITH a AS (SELECT DISTINCT source_id, file_name FROM file_events WHERE folder = 'processed'),
+b AS (SELECT DISTINCT source_id, source_file AS file_name FROM load_log
+      WHERE step_name = 'raw_to_staging' AND status = 'SUCCESS')
+SELECT source_id, file_name, 'archived_not_logged' AS issue FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+UNION ALL
+SELECT source_id, file_name, 'logged_not_archived' AS issue FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
+"""
+
+SNAPSHOT_NAME_SQL = """
+SELECT source_id, fetched_at, source_id || '_' || strftime(fetched_at, '%Y%m%d_%H%M%S') || '.csv' AS name
+FROM cube_metadata
+"""
+
+TRUNCATE_ERROR_SQL = """
+WITH e AS (SELECT log_key, error_message || chr(10) || error_message AS raw
+           FROM load_log WHERE error_message IS NOT NULL)
+SELECT log_key, length(raw)::INTEGER AS raw_length, substr(raw, 1, 4000) AS error_message,
+       length(raw) > 4000 AS truncated
+FROM e
+"""
+
+FAILED_LOAD_REPORT_SQL = """
+WITH pend AS (""" + PENDING_FILES_SQL + """)
+SELECT f.source_id, f.source_file, count(*)::BIGINT AS attempts, min(f.loaded_ts) AS first_failed,
+       max(f.loaded_ts) AS last_failed, arg_max(f.error_message, f.log_key) AS last_error,
+       EXISTS (SELECT 1 FROM load_log s WHERE s.step_name = 'raw_to_staging' AND s.status = 'SUCCESS'
+               AND s.source_id = f.source_id AND s.source_file = f.source_file) AS loaded_later,
+       EXISTS (SELECT 1 FROM pend p WHERE p.source_id = f.source_id AND p.file_name = f.source_file)
+           AS still_pending
+FROM load_log f
+WHERE f.status = 'FAILED' AND f.source_file IS NOT NULL
+GROUP BY f.source_id, f.source_file
+"""
+
+PENDING_BACKLOG_AGE_SQL = """
+WITH pend AS (""" + PENDING_FILES_SQL + """)
+SELECT source_id, count(*)::BIGINT AS pending, min(file_name) AS oldest_file, min(landed_ts) AS oldest_landed,
+       (epoch_us(TIMESTAMP '2027-01-01 00:00:00') - epoch_us(min(landed_ts))) / 3600000000.0 AS age_hours,
+       count(*) FILTER (WHERE failed_attempts > 0)::BIGINT AS with_failures
+FROM pend GROUP BY source_id
+"""

@@ -155,3 +155,26 @@ def point_in_time_read(spark: SparkSession, data_dir: str, instant: dt.datetime
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """History versions that break the key of business key plus valid_from."""
     return H.duplicate_versions(Tables(spark, data_dir).incidence_history, T)
+
+
+# Reference SQL (DuckDB, input tables as views) stating what the simple history reads return.
+CURRENT_ROWS_SQL = """
+SELECT source_id, year, diagnosis_icd10, sex, age_group, incidence_count, valid_from, valid_to,
+       is_current, record_hash, extract_id, loaded_ts
+FROM incidence_history
+WHERE is_current
+"""
+
+POINT_IN_TIME_READ_SQL = """
+SELECT source_id, year, diagnosis_icd10, sex, age_group, incidence_count, valid_from
+FROM incidence_history
+WHERE valid_from <= TIMESTAMP '2018-01-01 00:00:00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMP '2018-01-01 00:00:00')
+"""
+
+DUPLICATE_VERSIONS_SQL = """
+SELECT source_id, year, diagnosis_icd10, sex, age_group, valid_from, count(*)::BIGINT AS n_rows
+FROM incidence_history
+GROUP BY source_id, year, diagnosis_icd10, sex, age_group, valid_from
+HAVING count(*) > 1
+"""

@@ -124,3 +124,44 @@ def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
         change.alias("change"),
         F.when(F.col("previous_count") != 0, 100.0 * change / F.col("previous_count")).alias("change_pct"),
     )
+
+
+# Reference SQL (DuckDB, input tables as views) for the history reports.
+KEY_LIFECYCLE_SQL = """
+WITH h AS (SELECT DISTINCT * FROM incidence_history),
+g AS (SELECT *, lag(valid_to) OVER (PARTITION BY source_id, year, diagnosis_icd10, sex, age_group
+                                     ORDER BY valid_from ASC NULLS FIRST, valid_to ASC NULLS FIRST) AS prev_to
+      FROM h)
+SELECT source_id, year, diagnosis_icd10, sex, age_group, min(valid_from) AS first_valid_from,
+       CASE WHEN bool_or(is_current) THEN NULL ELSE max(valid_to) END AS last_valid_to,
+       count(*)::BIGINT AS n_versions,
+       count(*) FILTER (WHERE valid_from > prev_to)::BIGINT AS n_gaps,
+       bool_or(is_current) AS is_live
+FROM g GROUP BY source_id, year, diagnosis_icd10, sex, age_group
+"""
+
+WITHDRAWN_FIGURES_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY source_id, year, diagnosis_icd10, sex, age_group
+                                 ORDER BY valid_from DESC NULLS LAST, valid_to DESC NULLS LAST) AS rn,
+           max(valid_to) OVER (PARTITION BY source_id, year, diagnosis_icd10, sex, age_group) AS withdrawn_at,
+           bool_or(is_current) OVER (PARTITION BY source_id, year, diagnosis_icd10, sex, age_group) AS live
+    FROM incidence_history)
+SELECT source_id, year, diagnosis_icd10, sex, age_group, incidence_count AS last_value, withdrawn_at
+FROM ranked WHERE rn = 1 AND NOT live
+"""
+
+YEAR_OVER_YEAR_SQL = """
+WITH cur AS (SELECT DISTINCT * FROM incidence_history WHERE is_current),
+single AS (SELECT * FROM cur WHERE (source_id, year, diagnosis_icd10, sex, age_group) IN (
+             SELECT (source_id, year, diagnosis_icd10, sex, age_group) FROM cur
+             GROUP BY source_id, year, diagnosis_icd10, sex, age_group HAVING count(*) = 1)
+           AND incidence_count IS NOT NULL)
+SELECT a.source_id, a.diagnosis_icd10, a.sex, a.age_group, a.year, a.incidence_count AS count,
+       b.incidence_count AS previous_count, a.incidence_count - b.incidence_count AS change,
+       CASE WHEN b.incidence_count <> 0
+            THEN 100.0 * (a.incidence_count - b.incidence_count) / b.incidence_count END AS change_pct
+FROM single a JOIN single b
+  ON a.source_id = b.source_id AND a.diagnosis_icd10 = b.diagnosis_icd10 AND a.sex = b.sex
+ AND a.age_group = b.age_group AND b.year = a.year - 1
+"""
