@@ -10,10 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text of a number: optional sign, digits with an optional fraction (or a fraction alone) and an
-# optional exponent.  Anything else ("..", "", "NaN", "1,234", "n/a") is not a number.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+# optional exponent, with ASCII white space allowed around it.  Anything else ("..", "", "NaN",
+# "1,234", "n/a") is not a number.
+NUMBER_PATTERN = r"^[\t\n\x0B\f\r ]*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?[\t\n\x0B\f\r ]*$"
 
-# Leading and trailing ASCII white space, removed before a number is recognised.
+# Leading and trailing ASCII white space, removed before a recognised number is converted.
 _ASCII_EDGE_SPACE = r"\A[\t\n\x0B\f\r ]+|[\t\n\x0B\f\r ]+\z"
 
 # Separator placed between raw fields before they are fingerprinted.
@@ -40,8 +41,13 @@ def _field_pattern(delimiter: str) -> str:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_extract(field, r'\A"((?:[^"]++|"")*+)"?\z', 1)
-    return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
+    # After the opening quote, an odd run of trailing quotes ends with the closing quote; an even
+    # run (or none) means the quote was never closed and the field ran to the end of the line.
+    inner = F.substring(field, 2, F.length(field))
+    trailing = F.length(inner) - F.length(F.rtrim(inner, F.lit('"')))
+    closed = (trailing % 2) == 1
+    content = F.when(closed, F.substring(inner, 1, F.length(inner) - 1)).otherwise(inner)
+    return F.when(field.startswith('"'), F.replace(content, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def split_fields(text: Column | str, delimiter: Column | str | None = None) -> Column:
@@ -77,7 +83,7 @@ def _number_text(c: Column | str) -> Column:
 
 
 def is_number(c: Column | str) -> Column:
-    return F.coalesce(_number_text(c).rlike(NUMBER_PATTERN), F.lit(False))
+    return F.coalesce(_col(c).rlike(NUMBER_PATTERN), F.lit(False))
 
 
 def _rounded_integer(c: Column | str) -> Column:
@@ -86,6 +92,32 @@ def _rounded_integer(c: Column | str) -> Column:
     return F.when(is_number(c), _number_text(c).try_cast("decimal(38,0)"))
 
 
+def parse_integer(c: Column | str, precision: int) -> tuple[Column, Column]:
+    """(value, overflow) of a lenient whole-number parse; callers that need both should select
+    the rounded number once (see :func:`rounded_integer`) and pass that column to
+    :func:`integer_parts`."""
+    return try_integer(c, precision), integer_overflow(c, precision)
+
+
+def rounded_integer(c: Column | str) -> Column:
+    """The text as a number rounded to a whole DECIMAL(38,0) (NULL when not a number or wider
+    than 38 digits), with ``number_ok`` telling whether it was a number at all."""
+    return _rounded_integer(c)
+
+
+def number_value(c: Column | str, type_name: str) -> Column:
+    """Recognised number text converted to ``type_name`` (rounding halves away from zero); only
+    meaningful where :func:`is_number` holds."""
+    return _number_text(c).try_cast(type_name)
+
+
+def integer_parts(number_ok: Column, rounded: Column, precision: int) -> tuple[Column, Column]:
+    """(value, overflow) from an already computed :func:`is_number` flag and rounded number."""
+    limit = F.lit(10**precision).cast("decimal(38,0)")
+    overflow = number_ok & (rounded.isNull() | (F.abs(rounded) >= limit))
+    return F.when(~overflow, rounded.cast("bigint")), overflow
+
+
 def integer_overflow(c: Column | str, precision: int) -> Column:
     """True when the text is a number whose rounded value needs more than ``precision`` digits."""
     value = _rounded_integer(c)

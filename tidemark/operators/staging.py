@@ -12,13 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import (
-    integer_overflow,
-    record_hash,
-    trim_spaces,
-    try_decimal,
-    try_integer,
-)
+from tidemark.functions import record_hash, trim_spaces
+from tidemark.functions.parsing import integer_parts, is_number, number_value
 from tidemark.sources.snapshots import parse_lines
 from tidemark.spec import FATHER_AGE, INCIDENCE, SHAPES, Shape, Target
 
@@ -26,11 +21,11 @@ from tidemark.spec import FATHER_AGE, INCIDENCE, SHAPES, Shape, Target
 REJECT_REASONS = ("field_count", "year_overflow", "count_overflow", "label_too_long")
 
 
-def _field(i: int) -> Column:
+def _field(i: int | Column) -> Column:
     return F.get(F.col("fields"), i)
 
 
-def _shape_case(value_of) -> Column:
+def _by_shape(value_of) -> Column:
     """A column whose value depends on the record's shape (NULL for shapes without a loader)."""
     expr = None
     for shape in SHAPES.values():
@@ -41,20 +36,39 @@ def _shape_case(value_of) -> Column:
     return expr
 
 
-def reject_reason(shape: Shape) -> Column:
-    """The first strict-load rule a record of ``shape`` breaks, or NULL."""
-    count_overflow = (
-        integer_overflow(_field(shape.measure_index), shape.count_digits)
-        if shape.count_digits
-        else F.lit(False)
+def with_numbers(records: DataFrame) -> DataFrame:
+    """Records of loader shapes with their year and measure recognised and converted once:
+    ``_year_ok``/``_year_num`` (rounded whole number) and ``_meas_ok``/``_meas_num`` (rounded
+    whole number) and ``_meas_dec`` (one decimal)."""
+    year = _field(_by_shape(lambda s: F.lit(s.year_index)))
+    measure = _field(_by_shape(lambda s: F.lit(s.measure_index)))
+    return (
+        records.withColumn("_year_ok", is_number(year))
+        .withColumn("_year_num", F.when(F.col("_year_ok"), number_value(year, "decimal(38,0)")))
+        .withColumn("_meas_ok", is_number(measure))
+        .withColumn("_meas_num", F.when(F.col("_meas_ok"), number_value(measure, "decimal(38,0)")))
+        .withColumn("_meas_dec", F.when(F.col("_meas_ok"), number_value(measure, "decimal(10,1)")))
     )
+
+
+def _year(shape: Shape) -> tuple[Column, Column]:
+    return integer_parts(F.col("_year_ok"), F.col("_year_num"), shape.year_digits)
+
+
+def _count(shape: Shape) -> tuple[Column, Column]:
+    return integer_parts(F.col("_meas_ok"), F.col("_meas_num"), shape.count_digits)
+
+
+def reject_reason(shape: Shape) -> Column:
+    """The first strict-load rule a record of ``shape`` breaks, or NULL (needs :func:`with_numbers`)."""
+    count_overflow = _count(shape)[1] if shape.count_digits else F.lit(False)
     too_long = reduce(
         lambda a, b: a | b,
         [F.coalesce(F.length(_field(i)) > n, F.lit(False)) for i, n in enumerate(shape.label_limits)],
     )
     return (
         F.when(F.col("n_fields") != shape.n_fields, F.lit("field_count"))
-        .when(integer_overflow(_field(shape.year_index), shape.year_digits), F.lit("year_overflow"))
+        .when(_year(shape)[1], F.lit("year_overflow"))
         .when(count_overflow, F.lit("count_overflow"))
         .when(too_long, F.lit("label_too_long"))
     )
@@ -63,8 +77,8 @@ def reject_reason(shape: Shape) -> Column:
 def loader_lines(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     """Parsed lines of the files whose shape has a loader, with each record's reject reason."""
     shaped = datasets.filter(F.col("shape").isin(*SHAPES))
-    parsed = parse_lines(lines, shaped)
-    reason = F.when(F.col("line_no") > 1, _shape_case(reject_reason))
+    parsed = with_numbers(parse_lines(lines, shaped))
+    reason = F.when(F.col("line_no") > 1, _by_shape(reject_reason))
     return parsed.withColumn("reason", reason)
 
 
@@ -82,23 +96,29 @@ def strict_verdicts(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(lines: DataFrame, datasets: DataFrame, shape: Shape) -> DataFrame:
-    """Data records of the files of ``shape`` that the strict load accepts."""
+def accepted_records(
+    lines: DataFrame, datasets: DataFrame, shape: Shape, accepted: DataFrame | None = None
+) -> DataFrame:
+    """Data records of the files of ``shape`` that the strict load accepts, with their numbers.
+
+    ``accepted`` may hold the accepted file names when the verdicts are already known; otherwise
+    they are computed here.
+    """
     sources = datasets.filter(F.col("shape") == shape.name)
-    verdicts = strict_verdicts(lines, sources).filter("accepted").select("file_name")
-    parsed = parse_lines(lines.filter(F.col("line_no") > 1), sources)
-    return parsed.join(verdicts, "file_name", "left_semi")
+    if accepted is None:
+        accepted = strict_verdicts(lines, sources).filter("accepted")
+    parsed = with_numbers(parse_lines(lines.filter(F.col("line_no") > 1), sources))
+    return parsed.join(accepted.select("file_name"), "file_name", "left_semi")
 
 
 def typed_columns(shape: Shape, extract_id: Column | int) -> list[Column]:
     """Positional naming, lenient typing and fingerprint of a record of ``shape``."""
     labels = [_field(i).alias(name) for i, name in enumerate(shape.labels)]
-    year = try_integer(_field(shape.year_index), shape.year_digits).cast("int").alias("year")
-    raw_measure = _field(shape.measure_index)
+    year = _year(shape)[0].cast("int").alias("year")
     if shape.count_digits:
-        measure = try_integer(raw_measure, shape.count_digits)
+        measure = _count(shape)[0]
     else:
-        measure = try_decimal(raw_measure, 10, 1)
+        measure = F.col("_meas_dec")
     eid = extract_id if isinstance(extract_id, Column) else F.lit(extract_id)
     return [
         *labels,
@@ -109,10 +129,16 @@ def typed_columns(shape: Shape, extract_id: Column | int) -> list[Column]:
     ]
 
 
-def stage(lines: DataFrame, datasets: DataFrame, shape: Shape, extract_id: Column | int = 0) -> DataFrame:
+def stage(
+    lines: DataFrame,
+    datasets: DataFrame,
+    shape: Shape,
+    extract_id: Column | int = 0,
+    accepted: DataFrame | None = None,
+) -> DataFrame:
     """Staging rows of every accepted file of ``shape``: source_id, file_name, line_no, the
     labels untrimmed, year, measure, record_hash, extract_id."""
-    recs = accepted_records(lines, datasets, shape)
+    recs = accepted_records(lines, datasets, shape, accepted)
     return recs.select("source_id", "file_name", "line_no", *typed_columns(shape, extract_id))
 
 

@@ -16,7 +16,7 @@ from tidemark.operators.staging import (
     stage,
     strict_verdicts,
 )
-from tidemark.session import work_path
+from tidemark.session import cut_lineage, work_path
 from tidemark.sources.tables import Tables
 from tidemark.spec import SHAPES, TS, Target
 
@@ -61,9 +61,11 @@ def loader_files(t: Tables, shape_name: str) -> DataFrame:
     sources = sources_of_shape(t.datasets, shape_name)
     verdicts = strict_verdicts(t.snapshot_lines, sources)
     by_name = Window.partitionBy("source_id").orderBy("file_name")
-    return verdicts.withColumn("run_ts", name_time("file_name")).withColumn(
+    files = verdicts.withColumn("run_ts", name_time("file_name")).withColumn(
         "file_rank", F.row_number().over(by_name)
     )
+    # One small row per file, read by several later stages: computed once.
+    return cut_lineage(files)
 
 
 def lines_of(t: Tables, files: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ class Batch:
     def __init__(self, t: Tables, files: DataFrame, target: Target, extract_id: Column | int):
         shape = target.shape
         datasets = sources_of_shape(t.datasets, shape.name)
-        staged = stage(lines_of(t, files), datasets, shape, extract_id)
+        staged = stage(lines_of(t, files), datasets, shape, extract_id, accepted=files.filter("accepted"))
         self.staged = staged
         self.routed = route_rows(staged, target)
         self.clean = clean_rows(self.routed, target)

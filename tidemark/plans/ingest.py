@@ -22,6 +22,7 @@ from tidemark.operators.replay import replay
 from tidemark.operators.staging import clean_rows, files_with_duplicates, route_stats, stage, strict_verdicts
 from tidemark.plans.audit import LOG_COLUMNS, RAW_TO_STAGING, STAGING_TO_ODS, append_log_rows, pending
 from tidemark.plans.common import DEFAULT_RUN_TS, lines_of, sources_of_shape, ts_lit, write_table
+from tidemark.session import cut_lineage
 from tidemark.sources.tables import Tables
 from tidemark.spec import SHAPE_TARGETS, SHAPES, TARGETS, TS
 
@@ -63,16 +64,17 @@ class Loads:
         self.files = files
         datasets = staged_sources(t.datasets)
         lines = lines_of(t, files)
-        verdicts = strict_verdicts(lines, datasets).select("file_name", "accepted", "bad_rows")
+        verdicts = cut_lineage(strict_verdicts(lines, datasets).select("file_name", "accepted", "bad_rows"))
         self.verdicts = files.join(verdicts, "file_name", "left")
+        accepted = verdicts.filter("accepted")
         eid = files.select("file_name", F.col("extract_id").alias("_eid"))
         self.staged = {}
         self.clean = {}
         self.stats = {}
         dup_parts = []
         for shape_name, shape in SHAPES.items():
-            s = stage(lines, sources_of_shape(datasets, shape_name), shape, 0)
-            s = s.join(eid, "file_name").withColumn("extract_id", F.col("_eid")).drop("_eid")
+            s = stage(lines, sources_of_shape(datasets, shape_name), shape, 0, accepted=accepted)
+            s = cut_lineage(s.join(eid, "file_name").withColumn("extract_id", F.col("_eid")).drop("_eid"))
             self.staged[shape_name] = s
             for target in SHAPE_TARGETS[shape_name]:
                 clean = clean_rows(s.filter(target.route()), target)

@@ -19,6 +19,7 @@ from tidemark.plans.common import (
     sources_of_shape,
     write_table,
 )
+from tidemark.session import cut_lineage
 from tidemark.sources.tables import Tables
 from tidemark.spec import AVERAGE_AGE_TARGET, FATHER_COUNTS_TARGET, INCIDENCE_TARGET, Target
 
@@ -29,10 +30,11 @@ class TargetFiles:
     ``files`` needs source_id, file_name, run_ts, accepted and extract_id.
     """
 
-    def __init__(self, t: Tables, target: Target, files: DataFrame):
+    def __init__(self, t: Tables, target: Target, files: DataFrame, staged: DataFrame | None = None):
         shape = target.shape
         datasets = sources_of_shape(t.datasets, shape.name)
-        staged = stage(lines_of(t, files), datasets, shape, 0)
+        if staged is None:
+            staged = cut_lineage(stage(lines_of(t, files), datasets, shape, 0, accepted=files.filter("accepted")))
         self.clean = clean_rows(staged.filter(target.route()), target)
         stats = route_stats(staged, target).select("file_name", "route_rows")
         dups = files_with_duplicates(self.clean, target).select("file_name").withColumn("_dup", F.lit(True))
@@ -104,12 +106,19 @@ def backfill_histories(t: Tables) -> dict[str, DataFrame]:
     """Per target, the history that merging every accepted file of every source in name order
     gives, starting empty, with extract_id = the file's rank within its source."""
     out = {}
+    staged = {}
     for target, shape_name in (
         (INCIDENCE_TARGET, "incidence"),
         (AVERAGE_AGE_TARGET, "father_age"),
         (FATHER_COUNTS_TARGET, "father_age"),
     ):
-        out[target.name] = TargetFiles(t, target, _files(t, shape_name, None)).history(target)
+        files = _files(t, shape_name, None)
+        if shape_name not in staged:
+            datasets = sources_of_shape(t.datasets, shape_name)
+            staged[shape_name] = cut_lineage(
+                stage(t.snapshot_lines, datasets, target.shape, 0, accepted=files.filter("accepted"))
+            )
+        out[target.name] = TargetFiles(t, target, files, staged[shape_name]).history(target)
     return out
 
 
