@@ -21,9 +21,27 @@ INPUT_TABLES = (
 )
 
 
+# Tables whose size grows with the data and whose rows carry per-row work (parsing, merging).
+LARGE_TABLES = ("snapshot_lines", "incidence_history")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the session has cores.
+
+    A table stored as a few large row groups scans in a few tasks, which would leave the per-row
+    parsing on one core; a round-robin repartition spreads it.  Scans that are already split
+    finely (the normal case for large data) are left alone, so this costs nothing at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism * 2)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table by name."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """One input table by name; large tables are spread over the session's cores."""
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in LARGE_TABLES else df
 
 
 class Tables:
