@@ -41,7 +41,10 @@ def test_gzip_scan_equals_plain_scan(spark, medium):
     )
     gz = plain.filter(F.col("file_name").endswith(".csv.gz"))
     assert gz.count() > 0
-    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, gz.select(*got.columns).collect()))
+    def rows(df):
+        return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
+
+    assert rows(got) == rows(gz.select(*got.columns))
 
 
 def test_fetch_uses_the_transport_on_executors(spark):
@@ -73,7 +76,10 @@ def test_streaming_ingest_equals_backfill(spark, small):
         F.col("incidence_count").cast("decimal(12,1)").alias("measure"),
         "valid_from", "valid_to", "is_current", "record_hash", "extract_id",
     )
-    assert Counter(map(tuple, as_long.collect())) == Counter(map(tuple, backfill.drop("target").collect()))
+    def rows(df):
+        return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
+
+    assert rows(as_long) == rows(backfill.drop("target"))
 
 
 def test_streaming_monitors_match_batch_counts(spark, small):

@@ -389,7 +389,7 @@ FROM e
 FAILED_LOAD_REPORT_SQL = """
 WITH pend AS (""" + PENDING_FILES_SQL + """)
 SELECT f.source_id, f.source_file, count(*)::BIGINT AS attempts, min(f.loaded_ts) AS first_failed,
-       max(f.loaded_ts) AS last_failed, arg_max(f.error_message, f.log_key) AS last_error,
+       max(f.loaded_ts) AS last_failed, first(f.error_message ORDER BY f.log_key DESC) AS last_error,
        EXISTS (SELECT 1 FROM load_log s WHERE s.step_name = 'raw_to_staging' AND s.status = 'SUCCESS'
                AND s.source_id = f.source_id AND s.source_file = f.source_file) AS loaded_later,
        EXISTS (SELECT 1 FROM pend p WHERE p.source_id = f.source_id AND p.file_name = f.source_file)
@@ -406,3 +406,23 @@ SELECT source_id, count(*)::BIGINT AS pending, min(file_name) AS oldest_file, mi
        count(*) FILTER (WHERE failed_attempts > 0)::BIGINT AS with_failures
 FROM pend GROUP BY source_id
 """
+
+LATE_ARRIVAL_SQL = r"""
+WITH landed AS (
+    SELECT source_id, file_name, min(event_ts) AS landed_ts
+    FROM file_events
+    WHERE folder = 'raw' AND (suffix(file_name, '.csv') OR suffix(file_name, '.csv.gz'))
+    GROUP BY source_id, file_name),
+named AS (
+    SELECT *, try_strptime(regexp_extract(file_name, '(\d{8}_\d{6})\.csv(\.gz)?$', 1), '%Y%m%d_%H%M%S') AS name_ts
+    FROM landed),
+flagged AS (
+    SELECT n.*, (epoch_us(landed_ts) - epoch_us(name_ts)) / 3600000000.0 AS delay_hours,
+           EXISTS (SELECT 1 FROM load_log l
+                   WHERE l.step_name = 'raw_to_staging' AND l.status = 'SUCCESS'
+                     AND l.source_id = n.source_id AND l.source_file > n.file_name
+                     AND n.landed_ts > l.loaded_ts) AS after_newer
+    FROM named n)
+SELECT source_id, file_name, name_ts, landed_ts, delay_hours, after_newer
+FROM flagged WHERE delay_hours > 24 OR after_newer
+"""

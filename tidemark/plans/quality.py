@@ -165,3 +165,48 @@ FROM single a JOIN single b
   ON a.source_id = b.source_id AND a.diagnosis_icd10 = b.diagnosis_icd10 AND a.sex = b.sex
  AND a.age_group = b.age_group AND b.year = a.year - 1
 """
+
+HISTORY_INTEGRITY_SQL = """
+WITH h AS (SELECT *, row_number() OVER () AS rid FROM incidence_history),
+spans AS (SELECT * FROM h WHERE valid_to IS NULL OR valid_to > valid_from),
+involved AS (
+    SELECT DISTINCT a.rid, a.source_id, a.year, a.diagnosis_icd10, a.sex, a.age_group
+    FROM spans a JOIN spans b
+      ON a.source_id = b.source_id AND a.year = b.year AND a.diagnosis_icd10 = b.diagnosis_icd10
+     AND a.sex = b.sex AND a.age_group = b.age_group AND a.rid <> b.rid
+     AND a.valid_from < coalesce(b.valid_to, TIMESTAMP '9999-12-31 23:59:59')
+     AND b.valid_from < coalesce(a.valid_to, TIMESTAMP '9999-12-31 23:59:59'))
+SELECT 'flag_mismatch' AS rule, source_id, year, diagnosis_icd10, sex, age_group, valid_from, 1::BIGINT AS n
+FROM h WHERE (is_current AND valid_to IS NOT NULL) OR (NOT is_current AND valid_to IS NULL)
+UNION ALL
+SELECT 'negative_interval', source_id, year, diagnosis_icd10, sex, age_group, valid_from, 1::BIGINT
+FROM h WHERE valid_to < valid_from
+UNION ALL
+SELECT 'many_current', source_id, year, diagnosis_icd10, sex, age_group, NULL::TIMESTAMP,
+       count(*) FILTER (WHERE is_current)::BIGINT
+FROM h GROUP BY source_id, year, diagnosis_icd10, sex, age_group
+HAVING count(*) FILTER (WHERE is_current) > 1
+UNION ALL
+SELECT 'overlap', source_id, year, diagnosis_icd10, sex, age_group, NULL::TIMESTAMP, count(*)::BIGINT
+FROM involved GROUP BY source_id, year, diagnosis_icd10, sex, age_group
+"""
+
+HISTORY_COMPACTION_SQL = """
+WITH h AS (SELECT DISTINCT * FROM incidence_history WHERE valid_to IS NULL OR valid_to >= valid_from),
+o AS (
+    SELECT *, lag(valid_to) OVER w AS prev_to, lag(incidence_count) OVER w AS prev_count,
+           row_number() OVER w AS pos
+    FROM h
+    WINDOW w AS (PARTITION BY source_id, year, diagnosis_icd10, sex, age_group
+                 ORDER BY valid_from ASC NULLS FIRST, valid_to ASC NULLS FIRST)),
+r AS (
+    SELECT *, sum(CASE WHEN prev_to = valid_from AND prev_count IS NOT DISTINCT FROM incidence_count
+                       THEN 0 ELSE 1 END)
+              OVER (PARTITION BY source_id, year, diagnosis_icd10, sex, age_group ORDER BY pos
+                    ROWS UNBOUNDED PRECEDING) AS run
+    FROM o)
+SELECT source_id, year, diagnosis_icd10, sex, age_group, first(incidence_count ORDER BY pos) AS incidence_count,
+       min(valid_from) AS valid_from, last(valid_to ORDER BY pos) AS valid_to,
+       last(is_current ORDER BY pos) AS is_current, count(*)::BIGINT AS n_versions
+FROM r GROUP BY source_id, year, diagnosis_icd10, sex, age_group, run
+"""
