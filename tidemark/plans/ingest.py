@@ -253,7 +253,7 @@ def run_once(
             F.lit(None).cast("string").alias("error_message"),
         )
     )
-    events = _cut_at_first_failure(events.unionByName(skipped), [], ["source_id", "step"])
+    events = cut_lineage(_cut_at_first_failure(events.unionByName(skipped), [], ["source_id", "step"]), "run-events")
 
     loaded = events.filter((F.col("step") == 0) & (F.col("status") == "SUCCESS")).select("file_name")
     staging = {}
@@ -349,7 +349,9 @@ def backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     loads = Loads(t, files)
-    events = _cut_at_first_failure(loads.events(run_steps(t.datasets)), ["source_id"], ["pos", "step"])
+    events = cut_lineage(
+        _cut_at_first_failure(loads.events(run_steps(t.datasets)), ["source_id"], ["pos", "step"]), "catchup-events"
+    )
 
     histories = {}
     for target_name, target in TARGETS.items():
