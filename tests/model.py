@@ -201,3 +201,81 @@ def replay_source(files, shape, target, history=None, extract_of=None):
             continue
         merge(history, clean, name_time(name), extract_of(rank, name) if extract_of else rank)
     return history
+
+
+TARGET_SUFFIXES = {
+    "_HISTORY_INCIDENCE": "incidence",
+    "_HISTORY_AVERAGE_AGE": "average_age",
+    "_HISTORY_FATHER_COUNTS": "father_counts",
+}
+
+
+def pending_files(events, log):
+    """{(source_id, file_name): failed_attempts} of listed, not yet loaded snapshot files."""
+    raw = {(e["source_id"], e["file_name"]) for e in events
+           if e["folder"] == "raw" and (e["file_name"].endswith(".csv") or e["file_name"].endswith(".csv.gz"))}
+    done = {(e["source_id"], e["file_name"]) for e in events if e["folder"] == "processed"}
+    loaded = {(r["source_id"], r["source_file"]) for r in log
+              if r["step_name"] == "raw_to_staging" and r["status"] == "SUCCESS"}
+    out = {}
+    for key in raw - done - loaded:
+        out[key] = sum(1 for r in log if r["step_name"] == "raw_to_staging" and r["status"] == "FAILED"
+                       and (r["source_id"], r["source_file"]) == key)
+    return out
+
+
+def one_run(datasets, events, log, files_by):
+    """Audit rows (without log_key and error text) of one scheduled run, in event order."""
+    e = max((r["extract_id"] for r in log), default=0) + 1
+    pend = pending_files(events, log)
+    rows = []
+    for d in sorted(datasets, key=lambda d: d["source_id"]):
+        if d["staging_table"] is None or d["shape"] not in SHAPES:
+            continue
+        sid = d["source_id"]
+        names = sorted(n for (s, n) in pend if s == sid)
+        if not names:
+            rows.append((e, "raw_to_staging", sid, None, d["staging_table"], "SKIPPED"))
+            continue
+        name = names[0]
+        recs = files_by.get(sid, {}).get(name, [])
+        ok = bool(recs) and strict_ok(recs, d["shape"])
+        rows.append((e, "raw_to_staging", sid, name, d["staging_table"], "SUCCESS" if ok else "FAILED"))
+        if not ok:
+            return rows
+        for table in d["history_targets"] or []:
+            target = next(v for k, v in TARGET_SUFFIXES.items() if table.upper().endswith(k))
+            _, _, dup = route_rows(recs, target)
+            rows.append((e, "staging_to_ods", sid, None, table, "FAILED" if dup else "SUCCESS"))
+            if dup:
+                return rows
+    return rows
+
+
+def release_diffs(files, shape, target):
+    """(old_file, new_file, key, change, old_value, new_value) between consecutive used files."""
+    used = []
+    for name in sorted(files):
+        recs = files[name]
+        if not strict_ok(recs, shape) or not [r for r in recs if r[0] > 1]:
+            continue
+        clean, _, dup = route_rows(recs, target)
+        if not dup:
+            used.append((name, clean))
+    out = []
+    for (old_name, old), (new_name, new) in zip(used, used[1:]):
+        for key in set(old) | set(new):
+            o, n = old.get(key), new.get(key)
+            if o is None:
+                change = "added"
+            elif n is None:
+                change = "withdrawn"
+            elif o[1] != n[1]:
+                change = "revised"
+            else:
+                continue
+            def value(v):
+                return None if v is None or v[0] is None else float(v[0])
+
+            out.append((old_name, new_name, tuple(str(k) for k in key), change, value(o), value(n)))
+    return out
