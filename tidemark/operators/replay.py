@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.sequence import rank_within
 from tidemark.spec import TS, Target
 
 # Stands for "no next snapshot" while taking a maximum over timestamps.
@@ -29,10 +30,13 @@ _OPEN_END = dt.datetime(9999, 12, 31, 23, 59, 59)
 def number_snapshots(effective: DataFrame) -> DataFrame:
     """Effective snapshots with their place in the source's sequence (``_seq`` from 1) and the
     run time of the next effective snapshot (``_next_ts``, NULL for the last)."""
-    by_name = Window.partitionBy("source_id").orderBy("file_name")
-    return effective.select("source_id", "file_name", "run_ts", "extract_id").withColumn(
-        "_seq", F.row_number().over(by_name)
-    ).withColumn("_next_ts", F.lead("run_ts").over(by_name))
+    return rank_within(
+        effective.select("source_id", "file_name", "run_ts", "extract_id"),
+        "source_id",
+        ["file_name"],
+        "_seq",
+        following={"run_ts": "_next_ts"},
+    )
 
 
 def replay(cells: DataFrame, effective: DataFrame, target: Target, base: DataFrame | None = None) -> DataFrame:

@@ -11,16 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint_root
+from tidemark.session import cut_lineage
 
 _LOCAL_BITS = 33
 
 
 def number_rows(df: DataFrame, order: list[Column | str], name: str = "row_number") -> DataFrame:
     """``df`` with ``name`` = 1, 2, 3, ... following ``order`` (ties broken arbitrarily)."""
-    checkpoint_root(df.sparkSession)
     ordered = df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint(eager=True)
+    # Written once, so a recomputation after a lost executor cannot renumber the rows.
+    ordered = cut_lineage(ordered, "numbered")
     part = F.shiftright(F.col("_pos"), _LOCAL_BITS)
     local = F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
@@ -29,3 +29,28 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "row_numbe
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).select("_part", "_offset")
     numbered = ordered.withColumn("_part", part).join(F.broadcast(offsets), "_part")
     return numbered.withColumn(name, F.col("_offset") + local + 1).drop("_pos", "_part", "_offset")
+
+
+def rank_within(
+    df: DataFrame,
+    group: str,
+    order: list[str],
+    name: str = "rank",
+    following: dict[str, str] | None = None,
+) -> DataFrame:
+    """``df`` with ``name`` = 1-based position of each row within its ``group`` in ``order``.
+
+    Instead of a window per group (which would put a large group in one task), the rows are
+    numbered by one global sort, whose range partitioning spreads a large group over many
+    tasks, and each group's first number is subtracted.  ``following`` maps columns to names
+    under which the next row's values of the same group are added (NULL for the last row).
+    """
+    numbered = number_rows(df, [group, *order], "_g")
+    firsts = numbered.groupBy(group).agg(F.min("_g").alias("_g0"))
+    out = numbered.join(firsts, group).withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("int"))
+    if following:
+        nxt = numbered.select(
+            group, (F.col("_g") - 1).alias("_g"), *[F.col(c).alias(n) for c, n in following.items()]
+        )
+        out = out.join(nxt, [group, "_g"], "left")
+    return out.drop("_g", "_g0")

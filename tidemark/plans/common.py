@@ -16,6 +16,7 @@ from tidemark.operators.staging import (
     stage,
     strict_verdicts,
 )
+from tidemark.operators.sequence import rank_within
 from tidemark.session import cut_lineage, work_path
 from tidemark.sources.tables import Tables
 from tidemark.spec import SHAPES, TS, Target
@@ -56,16 +57,10 @@ def sources_of_shape(datasets: DataFrame, shape_name: str, staged_only: bool = F
 
 def loader_files(t: Tables, shape_name: str) -> DataFrame:
     """Every file of a loader shape with its strict-load verdict, run_ts and file_rank."""
-    from pyspark.sql import Window
-
     sources = sources_of_shape(t.datasets, shape_name)
-    verdicts = strict_verdicts(t.snapshot_lines, sources)
-    by_name = Window.partitionBy("source_id").orderBy("file_name")
-    files = verdicts.withColumn("run_ts", name_time("file_name")).withColumn(
-        "file_rank", F.row_number().over(by_name)
-    )
+    verdicts = strict_verdicts(t.snapshot_lines, sources).withColumn("run_ts", name_time("file_name"))
     # One small row per file, read by several later stages: computed once.
-    return cut_lineage(files)
+    return cut_lineage(rank_within(verdicts, "source_id", ["file_name"], "file_rank"), "files")
 
 
 def lines_of(t: Tables, files: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import name_time, truncate_error
@@ -22,6 +22,7 @@ from tidemark.operators.replay import replay
 from tidemark.operators.staging import clean_rows, files_with_duplicates, route_stats, stage, strict_verdicts
 from tidemark.plans.audit import LOG_COLUMNS, RAW_TO_STAGING, STAGING_TO_ODS, append_log_rows, pending
 from tidemark.plans.common import DEFAULT_RUN_TS, lines_of, sources_of_shape, ts_lit, write_table
+from tidemark.operators.sequence import rank_within
 from tidemark.session import cut_lineage
 from tidemark.sources.tables import Tables
 from tidemark.spec import SHAPE_TARGETS, SHAPES, TARGETS, TS
@@ -334,11 +335,11 @@ def backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the final incidence history of the incidence sources that had pending files."""
     t = Tables(spark, data_dir)
     e0 = _next_extract_id(t)
-    by_name = Window.partitionBy("source_id").orderBy("file_name")
+    waiting = pending(t.file_events, t.load_log).join(
+        staged_sources(t.datasets).select("source_id"), "source_id", "left_semi"
+    )
     files = (
-        pending(t.file_events, t.load_log)
-        .join(staged_sources(t.datasets).select("source_id"), "source_id", "left_semi")
-        .withColumn("pos", F.row_number().over(by_name))
+        rank_within(waiting, "source_id", ["file_name"], "pos")
         .crossJoin(F.broadcast(e0))
         .select(
             "source_id",
