@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.sequence import rank_within
+from tidemark.operators.sequence import name_day, rank_within
 from tidemark.spec import TS, Target
 
 # Stands for "no next snapshot" while taking a maximum over timestamps.
@@ -34,6 +34,7 @@ def number_snapshots(effective: DataFrame) -> DataFrame:
         effective.select("source_id", "file_name", "run_ts", "extract_id"),
         "source_id",
         ["file_name"],
+        name_day(),
         "_seq",
         following={"run_ts": "_next_ts"},
     )

@@ -35,22 +35,41 @@ def rank_within(
     df: DataFrame,
     group: str,
     order: list[str],
+    bucket: Column,
     name: str = "rank",
     following: dict[str, str] | None = None,
 ) -> DataFrame:
     """``df`` with ``name`` = 1-based position of each row within its ``group`` in ``order``.
 
-    Instead of a window per group (which would put a large group in one task), the rows are
-    numbered by one global sort, whose range partitioning spreads a large group over many
-    tasks, and each group's first number is subtracted.  ``following`` maps columns to names
-    under which the next row's values of the same group are added (NULL for the last row).
+    ``bucket`` must coarsen the order (rows of a smaller bucket come first), for example the
+    day of a timestamp.  Rows are numbered within (group, bucket) and shifted by the row count of
+    the group's earlier buckets, so no window ever holds a whole large group: each holds one
+    bucket's rows or one group's bucket counts.  ``following`` maps columns to names under which
+    the next row's values of the same group are added (NULL for the last row).
     """
-    numbered = number_rows(df, [group, *order], "_g")
-    firsts = numbered.groupBy(group).agg(F.min("_g").alias("_g0"))
-    out = numbered.join(firsts, group).withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("int"))
-    if following:
-        nxt = numbered.select(
-            group, (F.col("_g") - 1).alias("_g"), *[F.col(c).alias(n) for c, n in following.items()]
-        )
-        out = out.join(nxt, [group, "_g"], "left")
-    return out.drop("_g", "_g0")
+    rows = df.withColumn("_bucket", bucket)
+    in_bucket = Window.partitionBy(group, "_bucket").orderBy(*order)
+    firsts = [F.min_by(c, F.struct(*order)).alias(f"__first_{c}") for c in (following or {})]
+    buckets = rows.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"), *firsts)
+    by_bucket = Window.partitionBy(group).orderBy("_bucket")
+    buckets = buckets.withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
+    for c in following or {}:
+        buckets = buckets.withColumn(f"__next_{c}", F.lead(f"__first_{c}").over(by_bucket))
+    out = rows.withColumn("_r", F.row_number().over(in_bucket))
+    for c, n in (following or {}).items():
+        out = out.withColumn(n, F.lead(c).over(in_bucket))
+    out = out.join(buckets, [group, "_bucket"])
+    for c, n in (following or {}).items():
+        out = out.withColumn(n, F.when(F.col("_r") == F.col("_n"), F.col(f"__next_{c}")).otherwise(F.col(n)))
+    out = out.withColumn(name, (F.col("_offset") + F.col("_r")).cast("int"))
+    helpers = ["_bucket", "_r", "_n", "_offset"]
+    helpers += [f"__first_{c}" for c in following or {}] + [f"__next_{c}" for c in following or {}]
+    return out.drop(*helpers)
+
+
+def name_day(group: str = "source_id", name: str = "file_name") -> Column:
+    """Order-preserving bucket of snapshot names within a source: the name up to its date
+    (<source_id>_<yyyyMMdd>), so one bucket holds a source's files of one day."""
+    return F.substring(F.col(name), 1, F.length(F.col(group)) + 9)

@@ -16,7 +16,7 @@ from tidemark.operators.staging import (
     stage,
     strict_verdicts,
 )
-from tidemark.operators.sequence import rank_within
+from tidemark.operators.sequence import name_day, rank_within
 from tidemark.session import cut_lineage, work_path
 from tidemark.sources.tables import Tables
 from tidemark.spec import SHAPES, TS, Target
@@ -60,7 +60,7 @@ def loader_files(t: Tables, shape_name: str) -> DataFrame:
     sources = sources_of_shape(t.datasets, shape_name)
     verdicts = strict_verdicts(t.snapshot_lines, sources).withColumn("run_ts", name_time("file_name"))
     # One small row per file, read by several later stages: computed once.
-    return cut_lineage(rank_within(verdicts, "source_id", ["file_name"], "file_rank"), "files")
+    return cut_lineage(rank_within(verdicts, "source_id", ["file_name"], name_day(), "file_rank"), "files")
 
 
 def lines_of(t: Tables, files: DataFrame) -> DataFrame:

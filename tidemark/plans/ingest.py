@@ -22,7 +22,7 @@ from tidemark.operators.replay import replay
 from tidemark.operators.staging import clean_rows, files_with_duplicates, route_stats, stage, strict_verdicts
 from tidemark.plans.audit import LOG_COLUMNS, RAW_TO_STAGING, STAGING_TO_ODS, append_log_rows, pending
 from tidemark.plans.common import DEFAULT_RUN_TS, lines_of, sources_of_shape, ts_lit, write_table
-from tidemark.operators.sequence import rank_within
+from tidemark.operators.sequence import name_day, rank_within
 from tidemark.session import cut_lineage
 from tidemark.sources.tables import Tables
 from tidemark.spec import SHAPE_TARGETS, SHAPES, TARGETS, TS
@@ -339,7 +339,7 @@ def backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
         staged_sources(t.datasets).select("source_id"), "source_id", "left_semi"
     )
     files = (
-        rank_within(waiting, "source_id", ["file_name"], "pos")
+        rank_within(waiting, "source_id", ["file_name"], name_day(), "pos")
         .crossJoin(F.broadcast(e0))
         .select(
             "source_id",

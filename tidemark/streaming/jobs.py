@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import is_snapshot_name, name_time
 from tidemark.operators.replay import replay
-from tidemark.operators.sequence import rank_within
+from tidemark.operators.sequence import name_day, rank_within
 from tidemark.operators.staging import clean_rows, files_with_duplicates, route_stats, stage, strict_verdicts
 from tidemark.session import work_path
 from tidemark.sources.tables import read_table
@@ -97,7 +97,7 @@ def ingest_snapshot_stream(lines: DataFrame, datasets: DataFrame, state_root: st
         verdicts = strict_verdicts(batch_lines, incidence)
         files = verdicts.select("source_id", "file_name", "accepted")
         all_files = seen.read().unionByName(files.select("source_id", "file_name")).distinct()
-        ranked = rank_within(all_files, "source_id", ["file_name"], "_rank").withColumn(
+        ranked = rank_within(all_files, "source_id", ["file_name"], name_day(), "_rank").withColumn(
             "extract_id", F.col("_rank").cast("bigint")
         )
         staged = stage(batch_lines, incidence, INCIDENCE, 0)
