@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import is_snapshot_name, name_time, snapshot_name as name_of
 from tidemark.functions import truncate_error as cut_error
-from tidemark.operators.sequence import number_rows
+from tidemark.operators.sequence import name_day, number_rows
 from tidemark.plans.common import DEFAULT_LATE_THRESHOLD_HOURS, DEFAULT_RUN_TS, ts_lit, write_table
 from tidemark.sources.tables import Tables
 from tidemark.spec import TS
@@ -181,14 +181,26 @@ def late_arrival_report(
     landed = landed_files(t.file_events).withColumn("name_ts", name_time("file_name"))
     loads = staging_outcomes(t.load_log, "SUCCESS").select("source_id", "file_name", "loaded_ts")
     # Files and successful loads in one ordering per source, newest name first; for equal names a
-    # landed file sorts before a load, so the frame before a file holds only loads of newer files.
+    # landed file sorts before a load, so the rows before a file are loads of newer files.  The
+    # ordering is cut into day buckets of the name: within a bucket a window finds the earliest
+    # load of a newer file, and a window over the source's bucket minima covers later days.
     both = landed.select("source_id", "file_name", F.lit(0).alias("_kind"), F.lit(None).cast(TS).alias("loaded_ts")).unionByName(
         loads.select("source_id", "file_name", F.lit(1).alias("_kind"), "loaded_ts")
+    ).withColumn("_bucket", name_day())
+    newer_in_bucket = Window.partitionBy("source_id", "_bucket").orderBy(F.col("file_name").desc(), "_kind").rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    newer = Window.partitionBy("source_id").orderBy(F.col("file_name").desc(), "_kind").rowsBetween(
+    bucket_first = both.groupBy("source_id", "_bucket").agg(F.min("loaded_ts").alias("_bucket_load"))
+    later_buckets = Window.partitionBy("source_id").orderBy(F.col("_bucket").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    first_newer_load = both.withColumn("_newer_load", F.min("loaded_ts").over(newer)).filter(F.col("_kind") == 0)
+    bucket_first = bucket_first.withColumn("_later_load", F.min("_bucket_load").over(later_buckets))
+    first_newer_load = (
+        both.withColumn("_same_day_load", F.min("loaded_ts").over(newer_in_bucket))
+        .filter(F.col("_kind") == 0)
+        .join(bucket_first, ["source_id", "_bucket"])
+        .withColumn("_newer_load", F.least("_same_day_load", "_later_load"))
+    )
     out = landed.join(first_newer_load.select("source_id", "file_name", "_newer_load"), ["source_id", "file_name"])
     delay = _hours_between(F.col("name_ts"), F.col("landed_ts"))
     after_newer = F.coalesce(F.col("landed_ts") > F.col("_newer_load"), F.lit(False))
