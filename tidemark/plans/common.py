@@ -57,10 +57,25 @@ def sources_of_shape(datasets: DataFrame, shape_name: str, staged_only: bool = F
 
 def loader_files(t: Tables, shape_name: str) -> DataFrame:
     """Every file of a loader shape with its strict-load verdict, run_ts and file_rank."""
-    sources = sources_of_shape(t.datasets, shape_name)
-    verdicts = strict_verdicts(t.snapshot_lines, sources).withColumn("run_ts", name_time("file_name"))
-    # One small row per file, read by several later stages: computed once.
-    return cut_lineage(rank_within(verdicts, "source_id", ["file_name"], name_day(), "file_rank"), "files")
+
+    def make():
+        sources = sources_of_shape(t.datasets, shape_name)
+        verdicts = strict_verdicts(t.snapshot_lines, sources).withColumn("run_ts", name_time("file_name"))
+        # One small row per file, read by several later stages: computed once.
+        return cut_lineage(rank_within(verdicts, "source_id", ["file_name"], name_day(), "file_rank"), "files")
+
+    return t.once(("files", shape_name), make)
+
+
+def staged_rows(t: Tables, shape_name: str) -> DataFrame:
+    """Staging rows (extract_id 0) of every accepted file of a loader shape, materialised once."""
+
+    def make():
+        accepted = loader_files(t, shape_name).filter("accepted")
+        datasets = sources_of_shape(t.datasets, shape_name)
+        return cut_lineage(stage(t.snapshot_lines, datasets, SHAPES[shape_name], 0, accepted=accepted), "staged")
+
+    return t.once(("staged", shape_name), make)
 
 
 def lines_of(t: Tables, files: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tidemark.plans.common import (
     DEFAULT_EXTRACT_ID,
     lines_of,
     loader_files,
+    staged_rows,
     sources_of_shape,
     write_table,
 )
@@ -106,19 +107,13 @@ def backfill_histories(t: Tables) -> dict[str, DataFrame]:
     """Per target, the history that merging every accepted file of every source in name order
     gives, starting empty, with extract_id = the file's rank within its source."""
     out = {}
-    staged = {}
     for target, shape_name in (
         (INCIDENCE_TARGET, "incidence"),
         (AVERAGE_AGE_TARGET, "father_age"),
         (FATHER_COUNTS_TARGET, "father_age"),
     ):
         files = _files(t, shape_name, None)
-        if shape_name not in staged:
-            datasets = sources_of_shape(t.datasets, shape_name)
-            staged[shape_name] = cut_lineage(
-                stage(t.snapshot_lines, datasets, target.shape, 0, accepted=files.filter("accepted"))
-            )
-        out[target.name] = TargetFiles(t, target, files, staged[shape_name]).history(target)
+        out[target.name] = TargetFiles(t, target, files, staged_rows(t, shape_name)).history(target)
     return out
 
 

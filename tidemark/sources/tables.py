@@ -50,6 +50,15 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._made: dict = {}
+
+    def once(self, key, make):
+        """The result of ``make()`` for ``key``, built once per Tables object, so a job that needs
+        the same intermediate table twice (say, the staged rows of a shape feeding two history
+        targets) computes it once."""
+        if key not in self._made:
+            self._made[key] = make()
+        return self._made[key]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
