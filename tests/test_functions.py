@@ -23,6 +23,7 @@ from tidemark.functions import (
     try_integer,
 )
 
+# Made-up snapshot lines for the test, with odd quoting, empty fields and padding.
 LINES = [
     '"MH88 Anxiety, acute","Males","5-9","1995",5',
     '"A ""quoted"" label",,"x",2001,..',

@@ -14,6 +14,7 @@ from tidemark.plans.replays import backfill_histories
 from tidemark.sources.tables import Tables
 from tidemark.spec import INCIDENCE_TARGET as T
 
+# A made-up incidence source: five snapshots exercising every type-2 transition.
 HEADER = '"Diagnosis","Sex","Age group","Year","Cases"'
 
 
