@@ -30,7 +30,7 @@ def name_time(file_name: Column | str) -> Column:
 def is_snapshot_name(file_name: Column | str) -> Column:
     """Names ending exactly in .csv or .csv.gz (case matters)."""
     name = _col(file_name)
-    return name.endswith(".csv") | name.endswith(".csv.gz")
+    return name.endswith(SNAPSHOT_SUFFIXES[0]) | name.endswith(SNAPSHOT_SUFFIXES[1])
 
 
 def snapshot_name(source_id: Column | str, fetched_at: Column | str) -> Column:

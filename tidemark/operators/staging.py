@@ -66,12 +66,11 @@ def reject_reason(shape: Shape) -> Column:
         lambda a, b: a | b,
         [F.coalesce(F.length(_field(i)) > n, F.lit(False)) for i, n in enumerate(shape.label_limits)],
     )
-    return (
-        F.when(F.col("n_fields") != shape.n_fields, F.lit("field_count"))
-        .when(_year(shape)[1], F.lit("year_overflow"))
-        .when(count_overflow, F.lit("count_overflow"))
-        .when(too_long, F.lit("label_too_long"))
-    )
+    rules = dict(zip(REJECT_REASONS, (F.col("n_fields") != shape.n_fields, _year(shape)[1], count_overflow, too_long)))
+    reason = None
+    for name, broken in rules.items():
+        reason = F.when(broken, F.lit(name)) if reason is None else reason.when(broken, F.lit(name))
+    return reason
 
 
 def loader_lines(lines: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -142,14 +141,6 @@ def stage(
     return recs.select("source_id", "file_name", "line_no", *typed_columns(shape, extract_id))
 
 
-def stage_incidence_rows(lines: DataFrame, datasets: DataFrame, extract_id: Column | int = 0) -> DataFrame:
-    return stage(lines, datasets, INCIDENCE, extract_id)
-
-
-def stage_father_age_rows(lines: DataFrame, datasets: DataFrame, extract_id: Column | int = 0) -> DataFrame:
-    return stage(lines, datasets, FATHER_AGE, extract_id)
-
-
 def key_not_null(labels: tuple[str, ...] | list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ["year", *labels]])
 

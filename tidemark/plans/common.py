@@ -122,12 +122,4 @@ class Batch:
                 .when(F.coalesce(F.col("route_rows"), F.lit(0)) == 0, F.lit("no rows on route"))
                 .alias("reason"),
             )
-        )
-
-
-def shape_names() -> list[str]:
-    return list(SHAPES)
-
-
-def spark_of(t: Tables) -> SparkSession:
-    return t.spark
+        )
\ No newline at end of file

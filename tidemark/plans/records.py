@@ -213,10 +213,6 @@ def rescale_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _target_label(shape_name: str, target_name: str):
-    return F.lit(target_name)
-
-
 def snapshot_route_stats(spark: SparkSession, data_dir: str, extract_id: int = DEFAULT_EXTRACT_ID) -> DataFrame:
     """Per accepted file and history target: rows on the route and their largest extract id."""
     t = Tables(spark, data_dir)

@@ -61,6 +61,6 @@ class Tables:
         return self._made[key]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
+        if name not in INPUT_TABLES:
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)

@@ -68,10 +68,6 @@ FATHER_AGE = Shape(
 SHAPES = {s.name: s for s in (INCIDENCE, FATHER_AGE)}
 
 
-def _all_rows(staged) -> Column:
-    return F.lit(True)
-
-
 @dataclass(frozen=True)
 class Target:
     """One type-2 history fed by the staged rows of a shape."""
