@@ -17,6 +17,7 @@ from tidemark.operators import history as H
 from tidemark.plans.common import (
     DEFAULT_EXTRACT_ID,
     DEFAULT_INSTANT,
+    DEFAULT_RUN_TS,
     Batch,
     first_file,
     loader_files,
@@ -157,6 +158,33 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.duplicate_versions(Tables(spark, data_dir).incidence_history, T)
 
 
+def figures_changed_between(
+    spark: SparkSession, data_dir: str, start: dt.datetime = DEFAULT_INSTANT, end: dt.datetime = DEFAULT_RUN_TS
+) -> DataFrame:
+    """Figures a reader of the history saw change between two instants: added, withdrawn or
+    revised, with the value at each instant.  Where several versions of a key are valid at one
+    instant (a breach of the history's rules), the one that started last is taken."""
+    h = Tables(spark, data_dir).incidence_history
+    keys = T.key_columns
+
+    def at(instant, name):
+        valid = H.as_of(h, ts_lit(instant))
+        return valid.groupBy(*keys).agg(
+            F.max_by(T.measure, F.struct("valid_from", "record_hash")).alias(name),
+            F.lit(True).alias(f"_{name}"),
+        )
+
+    both = at(start, "value_before").join(at(end, "value_after"), keys, "full_outer")
+    change = (
+        F.when(F.col("_value_before").isNull(), F.lit("added"))
+        .when(F.col("_value_after").isNull(), F.lit("withdrawn"))
+        .when(~F.col("value_before").eqNullSafe(F.col("value_after")), F.lit("revised"))
+    )
+    return both.select(*keys, change.alias("change"), "value_before", "value_after").filter(
+        F.col("change").isNotNull()
+    )
+
+
 # Reference SQL (DuckDB, input tables as views) stating what the simple history reads return.
 CURRENT_ROWS_SQL = """
 SELECT source_id, year, diagnosis_icd10, sex, age_group, incidence_count, valid_from, valid_to,
@@ -178,3 +206,29 @@ FROM incidence_history
 GROUP BY source_id, year, diagnosis_icd10, sex, age_group, valid_from
 HAVING count(*) > 1
 """
+
+FIGURES_CHANGED_SQL = """
+WITH a AS (
+    SELECT source_id, year, diagnosis_icd10, sex, age_group,
+           first(incidence_count ORDER BY valid_from DESC, record_hash DESC) AS value_before
+    FROM incidence_history
+    WHERE valid_from <= TIMESTAMP '2018-01-01 00:00:00'
+      AND (valid_to IS NULL OR valid_to > TIMESTAMP '2018-01-01 00:00:00')
+    GROUP BY source_id, year, diagnosis_icd10, sex, age_group),
+b AS (
+    SELECT source_id, year, diagnosis_icd10, sex, age_group,
+           first(incidence_count ORDER BY valid_from DESC, record_hash DESC) AS value_after
+    FROM incidence_history
+    WHERE valid_from <= TIMESTAMP '2027-01-01 00:00:00'
+      AND (valid_to IS NULL OR valid_to > TIMESTAMP '2027-01-01 00:00:00')
+    GROUP BY source_id, year, diagnosis_icd10, sex, age_group)
+SELECT coalesce(a.source_id, b.source_id) AS source_id, coalesce(a.year, b.year) AS year,
+       coalesce(a.diagnosis_icd10, b.diagnosis_icd10) AS diagnosis_icd10, coalesce(a.sex, b.sex) AS sex,
+       coalesce(a.age_group, b.age_group) AS age_group,
+       CASE WHEN a.source_id IS NULL THEN 'added' WHEN b.source_id IS NULL THEN 'withdrawn' ELSE 'revised' END AS change,
+       a.value_before, b.value_after
+FROM a FULL OUTER JOIN b
+  ON a.source_id = b.source_id AND a.year = b.year AND a.diagnosis_icd10 = b.diagnosis_icd10
+ AND a.sex = b.sex AND a.age_group = b.age_group
+WHERE a.source_id IS NULL OR b.source_id IS NULL OR a.value_before IS DISTINCT FROM b.value_after
+"""

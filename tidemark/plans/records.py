@@ -26,7 +26,7 @@ from tidemark.operators.staging import (
     stage,
     strict_verdicts,
 )
-from tidemark.plans.common import DEFAULT_EXTRACT_ID, sources_of_shape, write_table
+from tidemark.plans.common import DEFAULT_EXTRACT_ID, loader_files, sources_of_shape, staged_rows, write_table
 from tidemark.sources.snapshots import parse_lines, records, scan_delimited
 from tidemark.sources.tables import Tables
 from tidemark.spec import (
@@ -218,10 +218,8 @@ def snapshot_route_stats(spark: SparkSession, data_dir: str, extract_id: int = D
     t = Tables(spark, data_dir)
     parts = []
     for shape_name, targets in (("incidence", (INCIDENCE_TARGET,)), ("father_age", (AVERAGE_AGE_TARGET, FATHER_COUNTS_TARGET))):
-        shape = SHAPES[shape_name]
-        sources = sources_of_shape(t.datasets, shape_name)
-        files = strict_verdicts(t.snapshot_lines, sources).filter("accepted").select("source_id", "file_name")
-        staged = stage(t.snapshot_lines, sources, shape, extract_id)
+        files = loader_files(t, shape_name).filter("accepted").select("source_id", "file_name")
+        staged = staged_rows(t, shape_name).withColumn("extract_id", F.lit(extract_id).cast("bigint"))
         for target in targets:
             stats = route_stats(staged, target)
             parts.append(
@@ -248,7 +246,7 @@ def trim_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     parts = []
     for target in (INCIDENCE_TARGET, AVERAGE_AGE_TARGET, FATHER_COUNTS_TARGET):
-        staged = _staged(t, target.shape, 0)
+        staged = staged_rows(t, target.shape.name)
         clean = clean_rows(staged.filter(target.route()), target)
         dups = duplicate_keys(clean, target)
         parts.append(
