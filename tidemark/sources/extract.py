@@ -10,13 +10,19 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import sys
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import snapshot_name
 
+# The functions below run on executors; ship them with the job so that workers need only
+# pyspark and pyarrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Transport = Callable[[str, bytes, int], bytes]
 
 RESPONSE_SCHEMA = "source_id string, file_name string, url string, n_bytes bigint, content binary"

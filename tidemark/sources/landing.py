@@ -9,11 +9,18 @@ already exists is never overwritten, so a retried task does no harm.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import clean_line, split_fields
 
+# The functions below run on executors; ship them with the job so that workers need only
+# pyspark and pyarrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LANDED_SCHEMA = "source_id string, file_name string, path string, n_lines bigint, n_bytes bigint"
 
 
