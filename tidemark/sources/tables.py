@@ -63,4 +63,4 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in INPUT_TABLES:
             raise AttributeError(name)
-        return read_table(self.spark, self.data_dir, name)
+        return self.once(("table", name), lambda: read_table(self.spark, self.data_dir, name))
