@@ -320,7 +320,7 @@ def append_with_defaults(spark: SparkSession, data_dir: str, load_ts: dt.datetim
     return log.unionByName(appended)
 
 
-# Reference SQL (DuckDB, input tables as views) for the audit and landing reports.
+# Expected-result SQL (DuckDB, input tables as views) for the audit and landing reports.
 _INBOX_SQL = """
 WITH raw AS (
     SELECT source_id, file_name, min(file_path) AS file_path, min(event_ts) AS landed_ts

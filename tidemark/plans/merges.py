@@ -185,7 +185,7 @@ def figures_changed_between(
     )
 
 
-# Reference SQL (DuckDB, input tables as views) stating what the simple history reads return.
+# Expected-result SQL (DuckDB, input tables as views) stating what the simple history reads return.
 CURRENT_ROWS_SQL = """
 SELECT source_id, year, diagnosis_icd10, sex, age_group, incidence_count, valid_from, valid_to,
        is_current, record_hash, extract_id, loaded_ts

@@ -126,7 +126,7 @@ def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, input tables as views) for the history reports.
+# Expected-result SQL (DuckDB, input tables as views) for the history reports.
 KEY_LIFECYCLE_SQL = """
 WITH h AS (SELECT DISTINCT * FROM incidence_history),
 g AS (SELECT *, lag(valid_to) OVER (PARTITION BY source_id, year, diagnosis_icd10, sex, age_group
