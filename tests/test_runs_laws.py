@@ -105,3 +105,40 @@ def test_revision_risk_is_a_probability_for_every_latest_figure(spark, folder):
     rows = risk.collect()
     assert len(rows) == n_latest
     assert all(0.0 <= r.p_revision <= 1.0 and r.provisional == (r.p_revision >= 0.5) for r in rows)
+
+
+def test_revision_risk_matches_brute_force(spark, folder):
+    tri = revisions.revision_triangle(spark, folder).collect()
+    by_key = defaultdict(dict)
+    release_year = {}
+    for r in tri:
+        by_key[(r.source_id, r.year, r.diagnosis_icd10, r.sex, r.age_group)][r.vintage] = r.incidence_count
+        release_year[(r.source_id, r.vintage)] = r.release_ts.year
+    examples = []
+    for key, values in by_key.items():
+        for v, count in values.items():
+            if v + 1 in values:
+                age = min(max(release_year[(key[0], v)] - key[1], 0), 10)
+                examples.append((key[0], age, count != values[v + 1]))
+    age_rate = defaultdict(lambda: [0, 0])
+    src_rate = defaultdict(lambda: [0, 0])
+    for sid, age, revised in examples:
+        age_rate[age][0] += revised
+        age_rate[age][1] += 1
+        src_rate[(sid, age)][0] += revised
+        src_rate[(sid, age)][1] += 1
+    last = defaultdict(int)
+    for sid, v in release_year:
+        last[sid] = max(last[sid], v)
+    expected = {}
+    for key, values in by_key.items():
+        v = last[key[0]]
+        if v in values:
+            age = min(max(release_year[(key[0], v)] - key[1], 0), 10)
+            prior = age_rate[age][0] / age_rate[age][1] if age_rate[age][1] else 0.5
+            n_rev, n = src_rate.get((key[0], age), [0, 0])
+            expected[key] = (n_rev + 10.0 * prior) / (n + 10.0)
+    got = {(r.source_id, r.year, r.diagnosis_icd10, r.sex, r.age_group): r.p_revision
+           for r in revisions.revision_risk_model(spark, folder).collect()}
+    assert got.keys() == expected.keys()
+    assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
