@@ -92,3 +92,39 @@ def test_streaming_monitors_match_batch_counts(spark, small):
     log = spark.read.parquet(f"{small}/load_log.parquet")
     counts = jobs.streaming_failure_counts(spark, small)
     assert counts.agg(F.sum(F.col("success") + F.col("failed") + F.col("skipped"))).first()[0] == log.count()
+
+
+def test_streaming_monitors_against_brute_force(spark, medium):
+    import pyarrow.parquet as pq
+
+    events = pq.read_table(f"{medium}/file_events.parquet").to_pylist()
+    files = {}
+    for e in events:
+        if not (e["file_name"].endswith(".csv") or e["file_name"].endswith(".csv.gz")):
+            continue
+        f = files.setdefault((e["source_id"], e["file_name"]), {"raw": False, "processed": False, "ts": e["event_ts"]})
+        f[e["folder"]] = True if e["folder"] in ("raw", "processed") else f.get(e["folder"])
+        f["ts"] = max(f["ts"], e["event_ts"])
+    expected = {}
+    for (sid, _), f in files.items():
+        landed, archived, waiting, ts = expected.get(sid, (0, 0, 0, f["ts"]))
+        expected[sid] = (landed + f["raw"], archived + f["processed"], waiting + (f["raw"] and not f["processed"]),
+                         max(ts, f["ts"]))
+    expected = {k: v for k, v in expected.items() if v[0] > 0}
+    got = {r.source_id: tuple(r)[1:] for r in jobs.streaming_pending_monitor(spark, medium).collect()}
+    assert got == expected
+
+    log = pq.read_table(f"{medium}/load_log.parquet").to_pylist()
+    seen, counts = set(), {}
+    for r in log:
+        if r["log_key"] in seen:
+            continue
+        seen.add(r["log_key"])
+        key = (r["source_id"], r["loaded_ts"].date())
+        c = counts.setdefault(key, [0, 0, 0, set()])
+        c[["SUCCESS", "FAILED", "SKIPPED"].index(r["status"])] += 1
+        if r["status"] == "FAILED" and r["source_file"] is not None:
+            c[3].add(r["source_file"])
+    expected = {k: (s, f, k_, len(ff)) for k, (s, f, k_, ff) in counts.items()}
+    got = {(r.source_id, r.day): tuple(r)[2:] for r in jobs.streaming_failure_counts(spark, medium).collect()}
+    assert got == expected
