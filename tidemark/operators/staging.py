@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import record_hash, trim_spaces
 from tidemark.functions.parsing import integer_parts, is_number, number_value
 from tidemark.sources.snapshots import parse_lines
-from tidemark.spec import FATHER_AGE, INCIDENCE, SHAPES, Shape, Target
+from tidemark.spec import SHAPES, Shape, Target
 
 # Reasons a record breaks the strict load, in the order they are tested.
 REJECT_REASONS = ("field_count", "year_overflow", "count_overflow", "label_too_long")
