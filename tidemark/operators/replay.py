@@ -15,8 +15,6 @@ sources without effective snapshots pass through unchanged.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ from tidemark.operators.sequence import name_day, rank_within
 from tidemark.spec import TS, Target
 
 # Stands for "no next snapshot" while taking a maximum over timestamps.
-_OPEN_END = dt.datetime(9999, 12, 31, 23, 59, 59)
+_OPEN_END = "9999-12-31 23:59:59"
 
 
 def number_snapshots(effective: DataFrame) -> DataFrame:

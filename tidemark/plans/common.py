@@ -30,7 +30,9 @@ DEFAULT_LATE_THRESHOLD_HOURS = 24.0
 
 
 def ts_lit(value: dt.datetime) -> Column:
-    return F.lit(value).cast(TS)
+    """A TIMESTAMP_NTZ literal with exactly the wall-clock time of ``value``, whatever the time
+    zones of the Python process and the session."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(TS)
 
 
 def write_table(df: DataFrame, label: str, partition_by: list[str] | None = None) -> DataFrame:

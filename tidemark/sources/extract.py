@@ -45,7 +45,7 @@ def urllib_transport(url: str, body: bytes, timeout: int) -> bytes:
 def fetch_responses(requests: DataFrame, fetched_at: dt.datetime, transport: Transport = urllib_transport) -> DataFrame:
     """Fetch every request row (source_id, url, response_format, timeout_seconds, query) and keep
     each raw response under its snapshot name."""
-    named = requests.withColumn("file_name", snapshot_name("source_id", F.lit(fetched_at).cast("timestamp_ntz")))
+    named = requests.withColumn("file_name", snapshot_name("source_id", F.lit(fetched_at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")))
     named = named.withColumn("query_json", F.to_json("query"))
 
     def fetch(frames):
