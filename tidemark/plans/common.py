@@ -108,7 +108,8 @@ class Batch:
         stats = route_stats(staged, target)
         dups = files_with_duplicates(self.clean, target).withColumn("_dup", F.lit(True))
         eid = extract_id if isinstance(extract_id, Column) else F.lit(extract_id)
-        self.batches = (
+        # One small row per source, read several times by the merge: computed once.
+        self.batches = cut_lineage(
             files.select("source_id", "file_name", "accepted", "run_ts")
             .join(stats, ["source_id", "file_name"], "left")
             .join(dups, ["source_id", "file_name"], "left")
@@ -123,5 +124,6 @@ class Batch:
                 .when(F.coalesce(F.col("_dup"), F.lit(False)), F.lit("duplicate key after trimming"))
                 .when(F.coalesce(F.col("route_rows"), F.lit(0)) == 0, F.lit("no rows on route"))
                 .alias("reason"),
-            )
+            ),
+            "batches",
         )
\ No newline at end of file
