@@ -438,3 +438,61 @@ flagged AS (
 SELECT source_id, file_name, name_ts, landed_ts, delay_hours, after_newer
 FROM flagged WHERE delay_hours > 24 OR after_newer
 """
+
+
+def source_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per registered source for operating the loader: its last successful staging load,
+    how many files wait and since when, failed attempts among them, and how many incidence
+    figures are currently withdrawn (keys whose versions are all closed)."""
+    t = Tables(spark, data_dir)
+    loads = staging_outcomes(t.load_log, "SUCCESS").groupBy("source_id").agg(
+        F.max("loaded_ts").alias("last_loaded_ts"), F.count(F.lit(1)).alias("files_loaded")
+    )
+    waiting = pending(t.file_events, t.load_log).groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("pending_files"),
+        F.min("landed_ts").alias("oldest_pending_landed"),
+        F.sum("failed_attempts").alias("failed_attempts"),
+    )
+    keys = ["source_id", "year", "diagnosis_icd10", "sex", "age_group"]
+    withdrawn = (
+        t.incidence_history.groupBy(*keys)
+        .agg(F.count_if("is_current").alias("_live"))
+        .filter(F.col("_live") == 0)
+        .groupBy("source_id")
+        .agg(F.count(F.lit(1)).alias("withdrawn_figures"))
+    )
+    return (
+        t.datasets.select("source_id", "shape", F.col("staging_table").isNotNull().alias("staged"))
+        .join(loads, "source_id", "left")
+        .join(waiting, "source_id", "left")
+        .join(withdrawn, "source_id", "left")
+        .select(
+            "source_id",
+            "shape",
+            "staged",
+            "last_loaded_ts",
+            F.coalesce(F.col("files_loaded"), F.lit(0)).cast("bigint").alias("files_loaded"),
+            F.coalesce(F.col("pending_files"), F.lit(0)).cast("bigint").alias("pending_files"),
+            "oldest_pending_landed",
+            F.coalesce(F.col("failed_attempts"), F.lit(0)).cast("bigint").alias("failed_attempts"),
+            F.coalesce(F.col("withdrawn_figures"), F.lit(0)).cast("bigint").alias("withdrawn_figures"),
+        )
+    )
+
+
+SOURCE_HEALTH_SQL = """
+WITH pend AS (""" + PENDING_FILES_SQL + """),
+loads AS (SELECT source_id, max(loaded_ts) AS last_loaded_ts, count(*) AS files_loaded FROM load_log
+          WHERE step_name = 'raw_to_staging' AND status = 'SUCCESS' GROUP BY source_id),
+waiting AS (SELECT source_id, count(*) AS pending_files, min(landed_ts) AS oldest_pending_landed,
+                   sum(failed_attempts) AS failed_attempts FROM pend GROUP BY source_id),
+gone AS (SELECT source_id, count(*) AS withdrawn_figures FROM (
+            SELECT source_id FROM incidence_history GROUP BY source_id, year, diagnosis_icd10, sex, age_group
+            HAVING count(*) FILTER (WHERE is_current) = 0) GROUP BY source_id)
+SELECT d.source_id, d.shape, d.staging_table IS NOT NULL AS staged, l.last_loaded_ts,
+       coalesce(l.files_loaded, 0)::BIGINT AS files_loaded, coalesce(w.pending_files, 0)::BIGINT AS pending_files,
+       w.oldest_pending_landed, coalesce(w.failed_attempts, 0)::BIGINT AS failed_attempts,
+       coalesce(g.withdrawn_figures, 0)::BIGINT AS withdrawn_figures
+FROM datasets d LEFT JOIN loads l USING (source_id) LEFT JOIN waiting w USING (source_id)
+LEFT JOIN gone g USING (source_id)
+"""
