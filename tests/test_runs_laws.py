@@ -142,3 +142,43 @@ def test_revision_risk_matches_brute_force(spark, folder):
            for r in revisions.revision_risk_model(spark, folder).collect()}
     assert got.keys() == expected.keys()
     assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
+
+
+def test_revision_risk_backtest_matches_brute_force(spark, folder):
+    tri = revisions.revision_triangle(spark, folder).collect()
+    by_key, release_year = defaultdict(dict), {}
+    for r in tri:
+        by_key[(r.source_id, r.year, r.diagnosis_icd10, r.sex, r.age_group)][r.vintage] = r.incidence_count
+        release_year[(r.source_id, r.vintage)] = r.release_ts.year
+    examples = []
+    for key, values in by_key.items():
+        for v, count in values.items():
+            if v + 1 in values:
+                age = min(max(release_year[(key[0], v)] - key[1], 0), 10)
+                examples.append((key[0], v, age, count != values[v + 1]))
+    last = defaultdict(int)
+    for sid, v, _, _ in examples:
+        last[sid] = max(last[sid], v)
+    train = [e for e in examples if e[1] != last[e[0]]]
+    test = [e for e in examples if e[1] == last[e[0]]]
+    age_rate, src_rate = defaultdict(lambda: [0, 0]), defaultdict(lambda: [0, 0])
+    for sid, _, age, revised in train:
+        age_rate[age][0] += revised
+        age_rate[age][1] += 1
+        src_rate[(sid, age)][0] += revised
+        src_rate[(sid, age)][1] += 1
+    base = sum(e[3] for e in train) / len(train) if train else 0.5
+    per_source = defaultdict(list)
+    for sid, _, age, revised in test:
+        prior = age_rate[age][0] / age_rate[age][1] if age_rate[age][1] else 0.5
+        n_rev, n = src_rate.get((sid, age), [0, 0])
+        per_source[sid].append(((n_rev + 10.0 * prior) / (n + 10.0), revised))
+    got = {r.source_id: r for r in revisions.revision_risk_backtest(spark, folder).collect()}
+    assert set(got) == set(per_source)
+    for sid, rows in per_source.items():
+        g = got[sid]
+        brier = sum((p - y) ** 2 for p, y in rows) / len(rows)
+        constant = sum((base - y) ** 2 for _, y in rows) / len(rows)
+        assert g.figures == len(rows) and abs(g.brier - brier) < 1e-9 and abs(g.brier_constant - constant) < 1e-9
+        assert g.flagged == sum(p >= 0.5 for p, _ in rows)
+        assert g.flagged_revised == sum(p >= 0.5 and y for p, y in rows)
