@@ -183,7 +183,7 @@ def resolve(table: pa.Table) -> pa.Table:
 
 
 def stretches(texts: DataFrame, family: int = FAMILY) -> DataFrame:
-    """All repeated stretches (``start``, ``stop``) of ``texts`` (``id``, ``print``, ``text``)."""
+    """All repeated stretches (``start``, ``stop``) of ``texts`` (``id``, ``print``, ``text``, ``row``)."""
     anchors = map_slices(texts.select(*DOCUMENT, "text"), "id bigint, print bigint, at bigint, gram bigint, around bigint", anchor_worker, SLICE_BYTES)
     anchors = cut_lineage(anchors, "anchors")
     shared = anchors.join(anchors.groupBy("gram").count().where("count > 1").select("gram"), "gram")
@@ -194,18 +194,21 @@ def stretches(texts: DataFrame, family: int = FAMILY) -> DataFrame:
     copied = shared.join(contexts.where("n > 1").select("gram", "around"), ["gram", "around"])
     copied = copied.select(*DOCUMENT, (F.col("at") - SIDE).alias("start"), (F.col("at") + GRAM + SIDE).alias("stop"))
     compared = cut_lineage(contexts.join(families, "gram").select("gram", "n", "one.*", "size"), "compared-contexts")
-    bundles = math.ceil(compared.count() / BUNDLE) or 1
+    total, large = compared.agg(F.count("*"), F.count_if(F.col("size") > family)).first()
+    bundle = F.pmod(F.xxhash64("gram"), F.lit(math.ceil(total / BUNDLE) or 1))
+    small = cut_contexts(texts, compared.where(F.col("size") <= family)).withColumn("bundle", bundle)
+    found = copied.union(small.groupBy("bundle").applyInArrow(resolve, "id bigint, print bigint, start bigint, stop bigint"))
+    return found.union(counted(cut_contexts(texts, compared.where(F.col("size") > family)))) if large else found
 
-    asked = compared.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("at", "gram", "n")).alias("asked"))
-    cut = map_slices(
-        texts.join(asked, DOCUMENT).select(*DOCUMENT, "text", "asked"),
-        "id bigint, print bigint, at bigint, gram bigint, n bigint, first bigint, last bigint, context binary",
-        context_worker,
-    )
-    large = compared.where(F.col("size") > family).select("gram").distinct()
-    small = cut.join(large, "gram", "left_anti").withColumn("bundle", F.pmod(F.xxhash64("gram"), F.lit(bundles)))
-    merged = small.groupBy("bundle").applyInArrow(resolve, "id bigint, print bigint, start bigint, stop bigint")
-    return copied.union(merged).union(counted(cut.join(large, "gram", "left_semi")))
+
+def cut_contexts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The bytes of the wanted contexts, one row for each.
+
+    ``row`` is read too, so this join shuffles the same columns as the final one and Spark does it once.
+    """
+    asked = wanted.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("at", "gram", "n")).alias("asked"))
+    fields = "id bigint, print bigint, at bigint, gram bigint, n bigint, first bigint, last bigint, context binary"
+    return map_slices(texts.join(asked, DOCUMENT).select(*DOCUMENT, "text", "asked", "row"), fields, context_worker)
 
 
 def counted(contexts: DataFrame) -> DataFrame:
