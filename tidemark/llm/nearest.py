@@ -3,7 +3,7 @@
 A vector's code is the sign of each coordinate after a fixed random rotation, packed into bits, with
 one correction scalar: the inner product of the unit vector and its code.  Code and scalar give an
 unbiased estimate of the inner product with any query and a bound on its error.  Only vectors whose
-upper bound reaches the k-th largest lower bound are scored exactly.
+upper bound reaches the exact score of k good ones are scored exactly.
 
 Queries and vectors meet in blocks of bounded size, each pair of blocks in a group of its own.
 Equal vectors are searched once: of their ids, only the smallest k + 1 can be among k neighbours.
@@ -21,16 +21,18 @@ from pyspark.sql import functions as F
 from tidemark.llm.batches import map_slices
 from tidemark.session import cut_lineage
 
-# The error bound holds for a pair with a probability of over 99.9 % at this width.
-WIDTH = 3.3
+# Vectors are turned within a space of this many times their dimensions: more bits, finer estimates.
+BITS = 8
+# The error bound in standard deviations of the estimate, about.
+WIDTH = 2.2
 QUERY_BLOCK, VECTOR_BLOCK = 1024, 8192
 # Queries estimated at once, which bounds a task's memory.
 STRIP = 128
 
 
 def rotation(dimension: int) -> np.ndarray:
-    """The random rotation of a dimension, the same in every task."""
-    q, r = np.linalg.qr(np.random.default_rng(dimension).standard_normal((dimension, dimension)))
+    """The random rotation of a dimension into the larger space, the same in every task."""
+    q, r = np.linalg.qr(np.random.default_rng(dimension).standard_normal((BITS * dimension, dimension)))
     return (q * np.sign(np.diag(r))).astype(np.float32)
 
 
@@ -53,7 +55,7 @@ def make_coder():
                 turn = rotations[len(v)] = rotation(len(v))
             turned = turn @ (v / np.linalg.norm(v))
             codes.append(np.packbits(turned > 0).tobytes())
-            scales.append(float(np.abs(turned).sum() / math.sqrt(len(v))))
+            scales.append(float(np.abs(turned).sum() / math.sqrt(len(turned))))
         return [*batch.columns, pa.array(codes, pa.binary()), pa.array(scales, pa.float64())]
 
     return work
@@ -66,24 +68,23 @@ def search_block(k: int):
         found = {"query": [], "node": [], "score": []}
         if queries.num_rows and vectors.num_rows:
             q, v = matrix(queries["vector"]).astype(np.float64), matrix(vectors["vector"]).astype(np.float64)
-            size = v.shape[1]
+            size = BITS * v.shape[1]
             packed = np.frombuffer(b"".join(vectors["code"].to_pylist()), dtype=np.uint8).reshape(len(v), -1)
             signs = np.unpackbits(packed, axis=1)[:, :size].astype(np.float32) * 2 - 1
             scale, length = vectors["scale"].to_numpy(), np.linalg.norm(v, axis=1)
             factor = (length / scale / math.sqrt(size)).astype(np.float32)
             error = (length * np.sqrt(np.maximum(1 - scale**2, 0)) / scale * WIDTH / math.sqrt(max(size - 1, 1))).astype(np.float32)
             query_ids, nodes = queries["node"].to_numpy(), vectors["node"].to_numpy()
-            turned = (q @ rotation(size).T).astype(np.float32)
+            turned = (q @ rotation(v.shape[1]).T).astype(np.float32)
             for start in range(0, len(q), STRIP):
                 strip = slice(start, start + STRIP)
                 estimate = (turned[strip] @ signs.T) * factor
-                margin = np.linalg.norm(q[strip], axis=1).astype(np.float32)[:, None] * error
-                if len(v) > k:
-                    least = np.partition(estimate - margin, len(v) - k, axis=1)[:, len(v) - k]
-                    row, column = np.nonzero(estimate + margin >= least[:, None])
-                else:
-                    row, column = (x.ravel() for x in np.indices(estimate.shape))
-                score = np.concatenate([np.einsum("ij,ij->i", q[start + row[i : i + 65536]], v[column[i : i + 65536]]) for i in range(0, len(row), 65536)])
+                upper = estimate + np.linalg.norm(q[strip], axis=1).astype(np.float32)[:, None] * error
+                # The k vectors with the largest estimates give a score that the k-th best one reaches.
+                guess = np.argpartition(estimate, -min(k, len(v)), axis=1)[:, -k:]
+                least = np.einsum("ij,ikj->ik", q[strip], v[guess]).min(axis=1) if len(v) > k else np.full(len(estimate), -np.inf)
+                row, column = np.nonzero(upper >= least[:, None].astype(np.float32) - 1e-6)
+                score = np.concatenate([np.einsum("ij,ij->i", q[start + row[i : i + 8192]], v[column[i : i + 8192]]) for i in range(0, len(row), 8192)])
                 order = np.lexsort((nodes[column], -score, row))
                 row, column, score = row[order], column[order], score[order]
                 first = np.searchsorted(row, row)
