@@ -118,3 +118,14 @@ def test_names_and_errors(spark):
     names = spark.createDataFrame([("A_B_20240101_235959.csv.gz",), ("x.json",), ("Y_20241301_000000.csv",)], "n string")
     got = [r.t for r in names.select(name_time("n").alias("t")).collect()]
     assert got == [dt.datetime(2024, 1, 1, 23, 59, 59), None, None]
+
+
+def test_snapshot_name_in_a_zone_with_clock_changes(spark):
+    """03:30 doesn't exist in Tallinn on 2024-03-31; the name keeps it all the same."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Tallinn")
+    try:
+        at = F.lit("2024-03-31 03:30:00.75").cast("timestamp_ntz")
+        assert spark.range(1).select(snapshot_name(F.lit("LR1"), at)).first()[0] == "LR1_20240331_033000.csv"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -118,7 +118,7 @@ def test_revision_risk_matches_brute_force(spark, folder):
     for key, values in by_key.items():
         for v, count in values.items():
             if v + 1 in values:
-                age = min(max(release_year[(key[0], v)] - key[1], 0), 10)
+                age = release_year[(key[0], v)] - key[1]
                 examples.append((key[0], age, count != values[v + 1]))
     age_rate = defaultdict(lambda: [0, 0])
     src_rate = defaultdict(lambda: [0, 0])
@@ -134,7 +134,7 @@ def test_revision_risk_matches_brute_force(spark, folder):
     for key, values in by_key.items():
         v = last[key[0]]
         if v in values:
-            age = min(max(release_year[(key[0], v)] - key[1], 0), 10)
+            age = release_year[(key[0], v)] - key[1]
             prior = age_rate[age][0] / age_rate[age][1] if age_rate[age][1] else 0.5
             n_rev, n = src_rate.get((key[0], age), [0, 0])
             expected[key] = (n_rev + 10.0 * prior) / (n + 10.0)
@@ -154,7 +154,7 @@ def test_revision_risk_backtest_matches_brute_force(spark, folder):
     for key, values in by_key.items():
         for v, count in values.items():
             if v + 1 in values:
-                age = min(max(release_year[(key[0], v)] - key[1], 0), 10)
+                age = release_year[(key[0], v)] - key[1]
                 examples.append((key[0], v, age, count != values[v + 1]))
     last = defaultdict(int)
     for sid, v, _, _ in examples:
@@ -182,3 +182,17 @@ def test_revision_risk_backtest_matches_brute_force(spark, folder):
         assert g.figures == len(rows) and abs(g.brier - brier) < 1e-9 and abs(g.brier_constant - constant) < 1e-9
         assert g.flagged == sum(p >= 0.5 for p, _ in rows)
         assert g.flagged_revised == sum(p >= 0.5 and y for p, y in rows)
+
+
+def test_a_history_table_without_a_merge_fails(spark, folder):
+    """A run logs FAILED, not SUCCESS, for a target that it has no merge for (names made up here)."""
+    import datetime as dt
+
+    from tidemark.plans.ingest import run_once
+    from tidemark.sources.tables import Tables
+
+    t = Tables(spark, folder)
+    renamed = t.datasets.withColumn("history_targets", F.transform("history_targets", lambda x: F.concat(x, F.lit("_OLD"))))
+    t._made[("table", "datasets")] = renamed
+    audit = run_once(t, dt.datetime(2027, 1, 1)).audit.where("step_name = 'staging_to_ods' AND target_table IS NOT NULL")
+    assert {r["status"] for r in audit.select("status").distinct().collect()} <= {"FAILED", "SKIPPED"}

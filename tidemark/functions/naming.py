@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A snapshot file is named <source_id>_<yyyyMMdd_HHmmss>.csv, optionally gzip-compressed.
-NAME_TIME_FORMAT = "yyyyMMdd_HHmmss"
 SNAPSHOT_SUFFIXES = (".csv", ".csv.gz")
 _NAME_TIME = r"(\d{4})(\d{2})(\d{2})_(\d{2})(\d{2})(\d{2})\.csv(?:\.gz)?$"
 
@@ -34,8 +33,11 @@ def is_snapshot_name(file_name: Column | str) -> Column:
 
 
 def snapshot_name(source_id: Column | str, fetched_at: Column | str) -> Column:
-    """<source_id>_<yyyyMMdd_HHmmss>.csv; the fraction of a second is dropped, not rounded."""
-    return F.concat(_col(source_id), F.lit("_"), F.date_format(_col(fetched_at), NAME_TIME_FORMAT), F.lit(".csv"))
+    """<source_id>_<yyyyMMdd_HHmmss>.csv; the fraction of a second is dropped, not rounded.
+
+    The time is taken from the timestamp's text, so it doesn't depend on the session's time zone."""
+    time = F.translate(F.substring(_col(fetched_at).cast("string"), 1, 19), " -:", "_")
+    return F.concat(_col(source_id), F.lit("_"), time, F.lit(".csv"))
 
 
 def truncate_error(text: Column | str) -> Column:

@@ -123,6 +123,7 @@ class Loads:
             ).alias("error_message"),
         )
         dups = self.dups.withColumn("_dup", F.lit(True))
+        unknown = F.col("target").isNull()
         merges = (
             self.files.join(steps, "source_id")
             .join(dups, ["file_name", "target"], "left")
@@ -136,8 +137,8 @@ class Loads:
                 F.lit(STAGING_TO_ODS).alias("step_name"),
                 "target_table",
                 "target",
-                F.when(F.col("_dup"), F.lit("FAILED")).otherwise(F.lit("SUCCESS")).alias("status"),
-                F.when(
+                F.when(unknown | F.col("_dup"), F.lit("FAILED")).otherwise(F.lit("SUCCESS")).alias("status"),
+                F.when(unknown, F.concat(F.lit("No merge is defined for history table "), F.col("target_table"))).when(
                     F.col("_dup"),
                     F.concat(
                         F.lit("Duplicate key after trimming in "), F.col("file_name"), F.lit(" for "), F.col("target_table")
