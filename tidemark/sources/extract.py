@@ -44,7 +44,10 @@ def urllib_transport(url: str, body: bytes, timeout: int) -> bytes:
 
 def fetch_responses(requests: DataFrame, fetched_at: dt.datetime, transport: Transport = urllib_transport) -> DataFrame:
     """Fetch every request row (source_id, url, response_format, timeout_seconds, query) and keep
-    each raw response under its snapshot name."""
+    each raw response under its snapshot name.
+
+    Requests are dealt over all cores, and a task holds one response at a time.
+    :func:`tidemark.sources.landing.land_responses` stores what is fetched."""
     named = requests.withColumn("file_name", snapshot_name("source_id", F.lit(fetched_at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")))
     named = named.withColumn("query_json", F.to_json("query"))
 
@@ -52,12 +55,12 @@ def fetch_responses(requests: DataFrame, fetched_at: dt.datetime, transport: Tra
         import pandas as pd
 
         for frame in frames:
-            out = []
             for row in frame.itertuples(index=False):
                 body = request_body(json.loads(row.query_json), row.response_format)
                 content = transport(row.url, body, int(row.timeout_seconds))
-                out.append((row.source_id, row.file_name, row.url, len(content), content))
-            yield pd.DataFrame(out, columns=["source_id", "file_name", "url", "n_bytes", "content"])
+                out = (row.source_id, row.file_name, row.url, len(content), content)
+                yield pd.DataFrame([out], columns=["source_id", "file_name", "url", "n_bytes", "content"])
 
     cols = ["source_id", "file_name", "url", "response_format", "timeout_seconds", "query_json"]
-    return named.select(*cols).mapInPandas(fetch, RESPONSE_SCHEMA)
+    spread = named.select(*cols).repartition(requests.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInPandas(fetch, RESPONSE_SCHEMA)

@@ -9,6 +9,7 @@ already exists is never overwritten, so a retried task does no harm.
 
 from __future__ import annotations
 
+import re
 import sys
 
 from pyspark import cloudpickle
@@ -33,10 +34,16 @@ def _filesystem(root: str):
             local = local[1:]
         return fs.LocalFileSystem(), local
     if "://" in root:
-        return fs.FileSystem.from_uri(root)
+        # Spark's names for S3 addresses; Arrow knows them as s3.
+        return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", root))
     return fs.LocalFileSystem(), root
 
 
+def _check_shared(spark: SparkSession, root: str) -> None:
+    if ":/" not in root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{root} has no scheme: on a cluster every executor would write it to its own disk")
+
+
 def _writer(root: str):
     def write(batches):
         import itertools
@@ -104,6 +111,7 @@ def land_files(lines: DataFrame, root: str) -> DataFrame:
 
     Returns one row per file: source_id, file_name, path, n_lines, n_bytes (uncompressed).
     """
+    _check_shared(lines.sparkSession, root)
     ordered = (
         lines.select("source_id", "file_name", "line_no", "line")
         .repartition("file_name")
@@ -112,6 +120,38 @@ def land_files(lines: DataFrame, root: str) -> DataFrame:
     return ordered.mapInArrow(_writer(root), LANDED_SCHEMA)
 
 
+def land_responses(responses: DataFrame, root: str) -> DataFrame:
+    """Write fetched responses (source_id, file_name, content) unchanged as
+    <root>/raw/<source_id>/<file_name>, for :func:`read_landed` to read.
+
+    Returns one row per file: source_id, file_name, path, n_bytes.
+    """
+    _check_shared(responses.sparkSession, root)
+
+    def write(batches):
+        import uuid
+
+        import pyarrow as pa
+        from pyarrow import fs
+
+        filesystem, base = _filesystem(root)
+        for batch in batches:
+            for source, name, content in zip(*(column.to_pylist() for column in batch.columns)):
+                place = f"raw/{source}/{name}"
+                path = f"{base.rstrip('/')}/{place}"
+                filesystem.create_dir(path.rpartition("/")[0], recursive=True)
+                if filesystem.get_file_info(path).type == fs.FileType.NotFound:
+                    part = f"{path}.tmp-{uuid.uuid4().hex}"
+                    with filesystem.open_output_stream(part, compression=None) as stream:
+                        stream.write(content)
+                    filesystem.move(part, path)
+                row = {"source_id": source, "file_name": name, "path": f"{root.rstrip('/')}/{place}", "n_bytes": len(content)}
+                yield pa.RecordBatch.from_pylist([row])
+
+    kept = responses.select("source_id", "file_name", "content")
+    return kept.mapInArrow(write, "source_id string, file_name string, path string, n_bytes bigint")
+
+
 def read_landed(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Landed text files read back line by line: path, source_id, file_name, line_no, line.
 
