@@ -9,9 +9,10 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from tidemark.operators.staging import strict_verdicts
 from tidemark.plans import records, replays
 from tidemark.sources.extract import fetch_responses
-from tidemark.sources.landing import land_files
+from tidemark.sources.landing import land_files, land_responses, read_landed
 from tidemark.streaming import jobs
 
 
@@ -67,19 +68,77 @@ def test_fetch_uses_the_transport_on_executors(spark):
     assert sent["body"]["response"]["format"] == "csv2" and sent["timeout"] == 30
 
 
-def test_streaming_ingest_equals_backfill(spark, small):
-    streamed = jobs.streaming_snapshot_ingest(spark, small)
-    backfill = replays.history_backfill(spark, small).filter(F.col("target") == "incidence")
-    as_long = streamed.select(
+def test_fetched_responses_land_as_files_that_staging_reads(spark, tmp_path):
+    # Invented requests and an invented response with one bad year.
+    requests = spark.createDataFrame(
+        [(s, f"https://api.example.org/v1/{s}", "csv", 30, []) for s in ("S1", "S2")],
+        "source_id string, url string, response_format string, timeout_seconds int, "
+        "query array<struct<code:string,selection:struct<filter:string,values:array<string>>>>",
+    )
+    good = '"Diagnosis","Sex","Age","Year","Cases"\n"F00","Males","0-4","2020",5\n'.encode()
+    bad = good + b'"F00","Males","0-4","20201",5\n'
+
+    def answer(url, body, timeout):
+        return bad if url.endswith("S2") else good
+
+    import datetime as dt
+
+    responses = fetch_responses(requests, dt.datetime(2024, 5, 6, 7, 8, 9), answer)
+    landed = {r.source_id: r for r in land_responses(responses, str(tmp_path)).collect()}
+    assert Path(landed["S1"].path).read_bytes() == good and Path(landed["S2"].path).read_bytes() == bad
+    datasets = spark.createDataFrame([("S1", "incidence", ","), ("S2", "incidence", ",")], "source_id string, shape string, delimiter string")
+    lines = read_landed(spark, f"{tmp_path}/raw/*/*.csv")
+    verdicts = {r.file_name: (r.accepted, r.data_rows) for r in strict_verdicts(lines, datasets).collect()}
+    assert verdicts == {"S1_20240506_070809.csv": (True, 1), "S2_20240506_070809.csv": (False, 2)}
+
+
+def _incidence_backfill(spark, folder):
+    backfill = replays.history_backfill(spark, folder).filter(F.col("target") == "incidence").drop("target")
+    return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in backfill.collect())
+
+
+def _long_form(history):
+    as_long = history.select(
         "source_id",
         F.array("diagnosis_icd10", "sex", "age_group", F.col("year").cast("string")).alias("key"),
         F.col("incidence_count").cast("decimal(12,1)").alias("measure"),
         "valid_from", "valid_to", "is_current", "record_hash", "extract_id",
     )
-    def rows(df):
-        return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
+    return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in as_long.collect())
+
+
+def test_streaming_ingest_equals_backfill(spark, small):
+    assert _long_form(jobs.streaming_snapshot_ingest(spark, small)) == _incidence_backfill(spark, small)
+
+
+def test_streaming_ingest_of_late_and_split_files_over_a_restart(spark, small, tmp_path):
+    """Newest files first, every file in two parts, one part a micro-batch, and a restart between."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
 
-    assert rows(as_long) == rows(backfill.drop("target"))
+    table = pq.read_table(f"{small}/snapshot_lines.parquet")
+    datasets = spark.read.parquet(f"{small}/datasets.parquet")
+    names = sorted(set(table["file_name"].to_pylist()))
+    late = set(names[::2])
+    parts = {}
+    for i, (name, line_no) in enumerate(zip(table["file_name"].to_pylist(), table["line_no"].to_pylist())):
+        parts.setdefault((name in late, line_no % 2), []).append(i)
+    folder = tmp_path / "data" / "snapshot_lines.parquet"
+    folder.mkdir(parents=True)
+    schema = spark.read.parquet(f"{small}/snapshot_lines.parquet").schema
+
+    def run():
+        lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(folder))
+        return jobs.ingest_snapshot_stream(lines, datasets, str(tmp_path / "state"))
+
+    keys = sorted(parts)
+    for i, key in enumerate(keys):
+        pq.write_table(table.take(pa.array(parts[key])), folder / f"part-{i}.parquet")
+        if i == 1:
+            run()
+    expected = _incidence_backfill(spark, small)
+    assert len(keys) == 4 and _long_form(run()) == expected
+    assert _long_form(run()) == expected  # nothing new: nothing repeated
 
 
 def test_streaming_monitors_match_batch_counts(spark, small):

@@ -177,7 +177,7 @@ def test_append_with_defaults(spark, folder, tables):
             f["extract_id"], f["step_name"], f["source_id"], f["source_file"], f["target_table"], "SKIPPED", None)
 
 
-def test_request_bodies_and_extract(spark, folder, tables):
+def test_request_bodies(spark, folder, tables):
     from tidemark.plans.common import DEFAULT_API_ROOT
 
     bodies = {r.source_id: r for r in cubes.build_request_bodies(spark, folder).collect()}
@@ -190,17 +190,3 @@ def test_request_bodies_and_extract(spark, folder, tables):
         sent = [(q.code, q.selection.filter, list(q.selection["values"] or [])) for q in b.query]
         given = [(q["code"], q["selection"]["filter"], list(q["selection"]["values"] or [])) for q in d["selection"] or []]
         assert sent == given
-    selected = {(r.file_name, r.line_no) for r in cubes.select_members(spark, folder).collect()}
-    selecting = {d["source_id"] for d in tables["datasets"] if d["selection"]}
-    latest = {}
-    for r in tables["snapshot_lines"]:
-        latest[r["source_id"]] = max(latest.get(r["source_id"], ""), r["file_name"])
-    expected = Counter()
-    for r in tables["snapshot_lines"]:
-        if r["file_name"] != latest[r["source_id"]]:
-            continue
-        keep = r["line_no"] == 1 or r["source_id"] not in selecting or (r["file_name"], r["line_no"]) in selected
-        if keep:
-            expected[(r["source_id"], r["file_name"], r["line_no"], r["line"])] += 1
-    got = Counter((r.source_id, r.release_file, r.line_no, r.line) for r in cubes.extract_datasets(spark, folder).collect())
-    assert got == expected

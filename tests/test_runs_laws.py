@@ -196,3 +196,29 @@ def test_a_history_table_without_a_merge_fails(spark, folder):
     t._made[("table", "datasets")] = renamed
     audit = run_once(t, dt.datetime(2027, 1, 1)).audit.where("step_name = 'staging_to_ods' AND target_table IS NOT NULL")
     assert {r["status"] for r in audit.select("status").distinct().collect()} <= {"FAILED", "SKIPPED"}
+
+
+def test_runs_under_one_root_continue_each_other(spark, small, tmp_path):
+    import datetime as dt
+
+    from tidemark.plans.ingest import ingest_snapshot_run, run_once
+    from tidemark.sources.batches import LoaderTables
+    from tidemark.spec import INCIDENCE_TARGET
+
+    root = str(tmp_path)
+    at = [dt.datetime(2027, 1, day) for day in (1, 2, 3)]
+    first = ingest_snapshot_run(spark, small, at[0], root).collect()
+    after_first = LoaderTables(spark, small, root)
+    before = after_first.history(INCIDENCE_TARGET).count()
+    run_once(after_first, at[1], stop_after_staging=True)  # stands for a run that was killed
+    assert LoaderTables(spark, small, root).history(INCIDENCE_TARGET).count() == before
+    second = ingest_snapshot_run(spark, small, at[2], root).collect()
+
+    assert {r.extract_id for r in second} == {first[0].extract_id + 2}
+    assert min(r.log_key for r in second) == max(r.log_key for r in first) + 1
+    loaded = {r.source_id: r.source_file for r in first if r.step_name == "raw_to_staging" and r.status == "SUCCESS"}
+    again = {r.source_id: r.source_file for r in second if r.step_name == "raw_to_staging"}
+    assert loaded and all(again[s] is None or again[s] > name for s, name in loaded.items() if s in again)
+
+    one = sorted(loaded)[0]
+    assert {r.source_id for r in ingest_snapshot_run(spark, small, only=[one]).collect()} == {one}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import is_snapshot_name, name_time, snapshot_name as name_of
 from tidemark.functions import truncate_error as cut_error
-from tidemark.operators.sequence import name_day, number_rows
+from tidemark.operators.sequence import name_day, number_rows, rank_within
 from tidemark.plans.common import DEFAULT_LATE_THRESHOLD_HOURS, DEFAULT_RUN_TS, ts_lit, write_table
 from tidemark.sources.tables import Tables
 from tidemark.spec import TS
@@ -232,25 +232,15 @@ def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs whose ids were drawn but logged nothing: gaps between consecutive logged ids.
 
-    Only ids at the edge of a gap take part in the final ordering, so the single ordered window
-    sees a handful of rows however many runs there were.
+    Ids are put in order in blocks of a million, so no task sees them all.
     """
-    ids = Tables(spark, data_dir).load_log.select("extract_id").distinct()
-    after = ids.select((F.col("extract_id") - 1).alias("extract_id"))
-    before = ids.select((F.col("extract_id") + 1).alias("extract_id"))
-    starts = ids.join(after, "extract_id", "left_anti").withColumn("_start", F.lit(True))
-    ends = ids.join(before, "extract_id", "left_anti").withColumn("_start", F.lit(False))
-    edges = starts.unionByName(ends)
-    following = Window.orderBy("extract_id", "_start")
-    return (
-        edges.withColumn("before_id", F.lead("extract_id").over(following))
-        .filter(F.col("_start") & F.col("before_id").isNotNull())
-        .select(
-            F.col("extract_id").alias("after_id"),
-            "before_id",
-            (F.col("before_id") - F.col("extract_id") - 1).alias("missing"),
-        )
+    ids = Tables(spark, data_dir).load_log.select("extract_id").filter(F.col("extract_id").isNotNull()).distinct()
+    ordered = rank_within(
+        ids.withColumn("_log", F.lit(0)), "_log", ["extract_id"], F.floor(F.col("extract_id") / 1_000_000), "_rank",
+        following={"extract_id": "before_id"},
     )
+    missing = F.col("before_id") - F.col("extract_id") - 1
+    return ordered.filter(missing > 0).select(F.col("extract_id").alias("after_id"), "before_id", missing.alias("missing"))
 
 
 def load_log_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,14 +35,17 @@ def ts_lit(value: dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(TS)
 
 
-def write_table(df: DataFrame, label: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a new Parquet table under the shared work folder and read it back.
-
-    Each call writes a fresh folder, so a table becomes visible only once its job has committed,
-    and a plan never overwrites a path it reads.
+def write_table(
+    df: DataFrame, label: str, partition_by: list[str] | None = None, root: str | None = None
+) -> DataFrame:
+    """Write ``df`` as a new Parquet table and read it back.
+
+    The table goes to ``root``/``label``, which must not exist yet, or without ``root`` to a fresh
+    folder in the shared work area.  So a table becomes visible only once its job has committed, and
+    a plan never overwrites a path it reads.
     """
     spark = df.sparkSession
-    path = work_path(spark, label)
+    path = f"{root.rstrip('/')}/{label}" if root else work_path(spark, label)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -50,6 +53,13 @@ def write_table(df: DataFrame, label: str, partition_by: list[str] | None = None
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def in_file_order(staged: DataFrame) -> DataFrame:
+    """Staging rows dealt out in ranges of source, file and line before they are written: a reader of
+    one source skips the other files by their statistics, and the number of files follows the
+    amount of data."""
+    return staged.repartitionByRange("source_id", "file_name", "line_no")
+
+
 def sources_of_shape(datasets: DataFrame, shape_name: str, staged_only: bool = False) -> DataFrame:
     out = datasets.filter(F.col("shape") == shape_name)
     if staged_only:
@@ -102,7 +112,8 @@ class Batch:
         shape = target.shape
         datasets = sources_of_shape(t.datasets, shape.name)
         staged = stage(lines_of(t, files), datasets, shape, extract_id, accepted=files.filter("accepted"))
-        self.staged = staged
+        # Read by the statistics, the duplicate check and the merge: parsed once.
+        self.staged = staged = cut_lineage(staged, "staged")
         self.routed = route_rows(staged, target)
         self.clean = clean_rows(self.routed, target)
         stats = route_stats(staged, target)

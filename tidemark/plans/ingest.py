@@ -6,7 +6,7 @@ computed for all sources at once as a DataFrame of events.  The rule that the fi
 the run, or a source's catch-up, is a comparison with the first failing position, found with one
 aggregate; the writes that follow use only the events that survive it.  Every table a run writes
 goes to a new folder, so it becomes visible only when complete, and a crashed run leaves earlier
-tables untouched.
+tables untouched.  Given a root, a run starts from what earlier runs have committed there.
 """
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ from tidemark.operators.history import merge_snapshot
 from tidemark.operators.replay import replay
 from tidemark.operators.staging import clean_rows, files_with_duplicates, route_stats, stage, strict_verdicts
 from tidemark.plans.audit import LOG_COLUMNS, RAW_TO_STAGING, STAGING_TO_ODS, append_log_rows, pending
-from tidemark.plans.common import DEFAULT_RUN_TS, lines_of, sources_of_shape, ts_lit, write_table
+from tidemark.plans.common import DEFAULT_RUN_TS, in_file_order, lines_of, sources_of_shape, ts_lit, write_table
 from tidemark.operators.sequence import name_day, rank_within
 from tidemark.session import cut_lineage
+from tidemark.sources.batches import LoaderTables
 from tidemark.sources.tables import Tables
-from tidemark.spec import SHAPE_TARGETS, SHAPES, TARGETS, TS
+from tidemark.spec import SHAPE_TARGETS, SHAPES, TARGETS, TS, Target
 
 # History target tables are named <schema>.<source>_HISTORY_<TARGET>.
 _TARGET_SUFFIXES = {
@@ -210,26 +211,47 @@ class RunResult:
         self.archive = archive
 
 
+def _history_before(t: Tables, target: Target) -> DataFrame:
+    kept = t.history(target) if isinstance(t, LoaderTables) else None
+    if kept is not None:
+        return kept
+    if target.name != "incidence":
+        return target.empty_history(t.spark)
+    sources = sources_of_shape(t.datasets, "incidence").select("source_id")
+    return t.incidence_history.join(sources, "source_id", "left_semi").select(*target.history_columns)
+
+
 def run_once(
     t: Tables,
     run_ts: dt.datetime,
     runs: DataFrame | None = None,
     stop_after_staging: bool = False,
+    only: list[str] | None = None,
 ) -> RunResult:
     """One scheduled run over every staged source, in ascending source_id.
 
-    ``runs`` holds run markers of earlier, possibly crashed, runs so their ids are never reused.
+    ``runs`` holds run markers of earlier, possibly crashed, runs so their ids are never reused
+    (:class:`LoaderTables` bring their own).  ``only`` names the sources to load; others stay as they are.
     With ``stop_after_staging`` the run halts after the first source's staging write, as a crash
     would, and writes nothing else.
     """
-    spark = t.spark
-    e = _next_extract_id(t, runs)
+    kept = isinstance(t, LoaderTables)
+    e = _next_extract_id(t, t.started if kept else runs)
     marker = e.select(F.col("_e").alias("extract_id"), ts_lit(run_ts).alias("run_ts"), F.lit("STARTED").alias("status"))
     marker = write_table(marker, "run-marker")
+    run_id = marker.first().extract_id
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        return t.add(name, df, run_id) if kept else write_table(df, name)
+
+    if kept:
+        write(marker, "started")
     eid = marker.select(F.col("extract_id").alias("_e"))
 
     nxt = pending(t.file_events, t.load_log).groupBy("source_id").agg(F.min("file_name").alias("file_name"))
     sources = staged_sources(t.datasets).select("source_id", "staging_table")
+    if only is not None:
+        sources = sources.filter(F.col("source_id").isin(only))
     chosen = (
         nxt.join(sources.select("source_id"), "source_id", "left_semi")
         .crossJoin(F.broadcast(eid))
@@ -264,7 +286,7 @@ def run_once(
         if stop_after_staging:
             first = chosen.agg(F.min("source_id").alias("source_id"))
             rows = rows.join(first, "source_id", "left_semi")
-        staging[shape_name] = write_table(rows, f"staging-{shape_name}", partition_by=["source_id"])
+        staging[shape_name] = write(in_file_order(rows), f"staging-{shape_name}")
     if stop_after_staging:
         return RunResult(marker, None, {}, staging, None)
 
@@ -283,27 +305,32 @@ def run_once(
                 F.lit(False).alias("failed"),
             )
         )
-        if target_name == "incidence":
-            base = t.incidence_history.join(
-                sources_of_shape(t.datasets, "incidence").select("source_id"), "source_id", "left_semi"
-            ).select(*target.history_columns)
-        else:
-            base = target.empty_history(spark)
-        histories[target_name] = write_table(
-            merge_snapshot(base, loads.clean[target_name], batches, target), f"history-{target_name}",
-            partition_by=["is_current"],
-        )
+        merged = merge_snapshot(_history_before(t, target), loads.clean[target_name], batches, target)
+        histories[target_name] = write(merged, f"history-{target_name}")
 
-    archive = write_table(_archive_events(events, t.file_events, ts_lit(run_ts)), "archive-events")
+    archive = write(_archive_events(events, t.file_events, ts_lit(run_ts)), "file_events")
     audit = append_log_rows(t.load_log, _log_rows(events, ts_lit(run_ts)), ["source_id", "step"])
+    if kept:
+        write(audit, "load_log")
+        write(marker.select("extract_id"), "committed")
     return RunResult(marker, audit, histories, staging, archive)
 
 
-def ingest_snapshot_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+def ingest_snapshot_run(
+    spark: SparkSession,
+    data_dir: str,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    root: str | None = None,
+    only: list[str] | None = None,
+) -> DataFrame:
     """One scheduled run: each staged source's oldest pending snapshot is staged, merged into every
     history target, archived and logged; the first failure ends the run.  Returns the audit rows
-    the run appends."""
-    return run_once(Tables(spark, data_dir), run_ts).audit.select(*LOG_COLUMNS)
+    the run appends.
+
+    With ``root``, a shared folder, the run goes on from the runs committed there and is kept there
+    itself; one run at a time may use it.  ``only`` limits the run to the named sources."""
+    t = LoaderTables(spark, data_dir, root) if root else Tables(spark, data_dir)
+    return run_once(t, run_ts, only=only).audit.select(*LOG_COLUMNS)
 
 
 def append_audit(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -381,8 +408,8 @@ def backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = events.filter((F.col("step") == 0) & (F.col("status") == "SUCCESS"))
     last_loaded = loaded.groupBy("source_id").agg(F.max("file_name").alias("file_name"))
     for shape_name, staged in loads.staged.items():
-        write_table(staged.join(last_loaded.select("file_name"), "file_name", "left_semi"), f"staging-{shape_name}",
-                    partition_by=["source_id"])
+        last = staged.join(last_loaded.select("file_name"), "file_name", "left_semi")
+        write_table(in_file_order(last), f"staging-{shape_name}")
     write_table(_archive_events(events, t.file_events, F.col("run_ts")), "archive-events")
     append_log_rows(t.load_log, _log_rows(events, F.col("run_ts")), ["pos", "source_id", "step"])
     return histories["incidence"]

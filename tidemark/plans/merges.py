@@ -13,18 +13,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import name_time
 from tidemark.operators import history as H
+from tidemark.operators.staging import strict_verdicts
 from tidemark.plans.common import (
     DEFAULT_EXTRACT_ID,
     DEFAULT_INSTANT,
     DEFAULT_RUN_TS,
     Batch,
     first_file,
+    lines_of,
     loader_files,
     sources_of_shape,
     ts_lit,
     write_table,
 )
+from tidemark.session import cut_lineage, work_path
 from tidemark.sources.tables import Tables
 from tidemark.spec import INCIDENCE_TARGET as T
 
@@ -47,7 +51,17 @@ def _oldest_accepted(t: Tables, extract_id: int) -> Batch:
 
 
 def _oldest(t: Tables, extract_id: int) -> Batch:
-    return Batch(t, first_file(loader_files(t, "incidence")), T, extract_id)
+    """Each source's first file by name, picked before any line is parsed."""
+    sources = sources_of_shape(t.datasets, "incidence")
+    names = t.snapshot_lines.join(sources.select("source_id"), "source_id", "left_semi")
+    first = cut_lineage(names.groupBy("source_id").agg(F.min("file_name").alias("file_name")), "first-files")
+    files = strict_verdicts(lines_of(t, first), sources).withColumn("run_ts", name_time("file_name"))
+    return Batch(t, cut_lineage(files, "files"), T, extract_id)
+
+
+def _report(batch: Batch) -> DataFrame:
+    status = F.when(F.col("failed"), "FAILED").when(F.col("route_rows") == 0, "SKIPPED").otherwise("SUCCESS")
+    return batch.batches.select("source_id", "file_name", "run_ts", "route_rows", status.alias("status"), "reason")
 
 
 def _incidence_history(t: Tables) -> DataFrame:
@@ -67,23 +81,24 @@ def scd2_merge(spark: SparkSession, data_dir: str, extract_id: int = DEFAULT_EXT
 def merge_report(spark: SparkSession, data_dir: str, extract_id: int = DEFAULT_EXTRACT_ID) -> DataFrame:
     """Per incidence source, the oldest file a merge takes and whether it is merged, skipped by
     the empty-snapshot guard, or failed (and why)."""
-    t = Tables(spark, data_dir)
-    b = _oldest(t, extract_id).batches
-    status = F.when(F.col("failed"), "FAILED").when(F.col("route_rows") == 0, "SKIPPED").otherwise("SUCCESS")
-    return b.select("source_id", "file_name", "run_ts", "route_rows", status.alias("status"), "reason")
+    return _report(_oldest(Tables(spark, data_dir), extract_id))
 
 
-def history_incidence(spark: SparkSession, data_dir: str, extract_id: int = DEFAULT_EXTRACT_ID) -> DataFrame:
+def history_incidence(
+    spark: SparkSession, data_dir: str, extract_id: int = DEFAULT_EXTRACT_ID, root: str | None = None
+) -> DataFrame:
     """Merge each incidence source's oldest snapshot file into its history.
 
     A source whose file the strict load rejects, or whose clean rows repeat a key, keeps its
-    history unchanged; :func:`merge_report` lists those sources.  The new history is written as
-    one table.
+    history unchanged.  Writes two tables under ``root`` (a new folder by default): ``steps``, with
+    what became of each source's file and why, and ``history-incidence``, which is returned.
     """
     t = Tables(spark, data_dir)
+    root = root or work_path(spark, "incidence-merge")
     batch = _oldest(t, extract_id)
+    write_table(_report(batch), "steps", root=root)
     merged = H.merge_snapshot(_incidence_history(t), batch.clean, batch.batches, T)
-    return write_table(merged, "history-incidence", partition_by=["is_current"])
+    return write_table(merged, "history-incidence", partition_by=["is_current"], root=root)
 
 
 def changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from tidemark.operators.staging import (
     stage,
     strict_verdicts,
 )
-from tidemark.plans.common import DEFAULT_EXTRACT_ID, loader_files, sources_of_shape, staged_rows, write_table
+from tidemark.plans.common import DEFAULT_EXTRACT_ID, in_file_order, loader_files, sources_of_shape, staged_rows, write_table
 from tidemark.sources.snapshots import parse_lines, records, scan_delimited
 from tidemark.sources.tables import Tables
 from tidemark.spec import (
@@ -174,17 +174,17 @@ def _staged(t: Tables, shape, extract_id):
 
 def stage_incidence(spark: SparkSession, data_dir: str, extract_id: int = DEFAULT_EXTRACT_ID) -> DataFrame:
     """Typed, fingerprinted staging rows of every accepted incidence file, written as the
-    staging table (one partition per source) and read back."""
+    staging table and read back."""
     t = Tables(spark, data_dir)
-    staged = write_table(_staged(t, INCIDENCE, extract_id), "staging-incidence", partition_by=["source_id"])
+    staged = write_table(in_file_order(_staged(t, INCIDENCE, extract_id)), "staging-incidence")
     return staged.select(*_STAGED_INCIDENCE, "extract_id")
 
 
 def stage_father_age(spark: SparkSession, data_dir: str, extract_id: int = DEFAULT_EXTRACT_ID) -> DataFrame:
     """Typed, fingerprinted staging rows of every accepted father-age file, written as the
-    staging table (one partition per source) and read back."""
+    staging table and read back."""
     t = Tables(spark, data_dir)
-    staged = write_table(_staged(t, FATHER_AGE, extract_id), "staging-father-age", partition_by=["source_id"])
+    staged = write_table(in_file_order(_staged(t, FATHER_AGE, extract_id)), "staging-father-age")
     return staged.select(*_STAGED_FATHER_AGE, "extract_id")
 
 
@@ -271,7 +271,7 @@ def replace_staging(spark: SparkSession, data_dir: str, extract_id: int = DEFAUL
     last = accepted.groupBy("source_id").agg(F.max("file_name").alias("file_name"))
     lines = t.snapshot_lines.join(last.select("file_name"), "file_name", "left_semi")
     staged = stage(lines, sources, INCIDENCE, extract_id)
-    written = write_table(staged, "staging-tables", partition_by=["source_id"])
+    written = write_table(in_file_order(staged), "staging-tables")
     return written.select("source_id", *_STAGED_INCIDENCE, "extract_id")
 
 

@@ -20,7 +20,7 @@ from tidemark.plans.common import (
     sources_of_shape,
     write_table,
 )
-from tidemark.session import cut_lineage
+from tidemark.session import cut_lineage, work_path
 from tidemark.sources.tables import Tables
 from tidemark.spec import AVERAGE_AGE_TARGET, FATHER_COUNTS_TARGET, INCIDENCE_TARGET, Target
 
@@ -28,13 +28,14 @@ from tidemark.spec import AVERAGE_AGE_TARGET, FATHER_COUNTS_TARGET, INCIDENCE_TA
 class TargetFiles:
     """The files of one target's shape with, per file, whether it merges and why not.
 
-    ``files`` needs source_id, file_name, run_ts, accepted and extract_id.
+    ``files`` needs source_id, file_name, run_ts, accepted and extract_id.  ``t`` is read only where
+    the files' ``staged`` rows aren't given.
     """
 
-    def __init__(self, t: Tables, target: Target, files: DataFrame, staged: DataFrame | None = None):
-        shape = target.shape
-        datasets = sources_of_shape(t.datasets, shape.name)
+    def __init__(self, t: Tables | None, target: Target, files: DataFrame, staged: DataFrame | None = None):
         if staged is None:
+            shape = target.shape
+            datasets = sources_of_shape(t.datasets, shape.name)
             staged = cut_lineage(stage(lines_of(t, files), datasets, shape, 0, accepted=files.filter("accepted")))
         self.clean = clean_rows(staged.filter(target.route()), target)
         stats = route_stats(staged, target).select("file_name", "route_rows")
@@ -139,15 +140,20 @@ def rebuild_skipped_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def history_rebuild_from_backup(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_rebuild_from_backup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Restore the incidence history from its backup and replay every retained snapshot of each
-    incidence source in name order (extract_id = 1 + the file's 0-based rank)."""
+    incidence source in name order (extract_id = 1 + the file's 0-based rank).
+
+    Writes two tables under ``root`` (a new folder by default): ``skipped-files``, with the reason
+    for each, and ``history-incidence``, which is returned."""
     t = Tables(spark, data_dir)
+    root = root or work_path(spark, "history-rebuild")
     tf = _rebuild(t)
     write_table(
         tf.files.filter(F.col("status").isin("rejected", "duplicate_key")).select("source_id", "file_name", "status"),
-        "rebuild-skipped-files",
+        "skipped-files",
+        root=root,
     )
     sources = sources_of_shape(t.datasets, "incidence").select("source_id")
     backup = t.incidence_history.join(sources, "source_id", "left_semi").select(*INCIDENCE_TARGET.history_columns)
-    return write_table(tf.history(INCIDENCE_TARGET, backup), "history-rebuild", partition_by=["is_current"])
+    return write_table(tf.history(INCIDENCE_TARGET, backup), "history-incidence", partition_by=["is_current"], root=root)

@@ -1,10 +1,9 @@
 """Structured Streaming forms of the loader's incremental jobs.
 
-Each job reads its input as a file stream and keeps its state as versioned tables under the
-query's checkpoint folder: every micro-batch reads the last committed version, combines it with
-the batch and writes the next version, named after the batch id.  A restarted query re-runs an
-unfinished batch with the same id and overwrites only that version, and the checkpoint tells it
-which files it has already taken, so no input is skipped or counted twice.
+Each job reads its input as a file stream and keeps its checkpoint and its state under one root.  A
+micro-batch only adds folders named after its batch id.  A restarted query finds in the checkpoint
+which files it has taken; it repeats an unfinished batch under the same id and so replaces that
+batch's folders, and no input is skipped or counted twice.
 """
 
 from __future__ import annotations
@@ -13,50 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import is_snapshot_name, name_time
-from tidemark.operators.replay import replay
 from tidemark.operators.sequence import name_day, rank_within
-from tidemark.operators.staging import clean_rows, files_with_duplicates, route_stats, stage, strict_verdicts
+from tidemark.operators.staging import loader_lines, typed_columns
+from tidemark.plans.replays import TargetFiles
 from tidemark.session import work_path
+from tidemark.sources.batches import BatchTable
 from tidemark.sources.tables import read_table
-from tidemark.spec import INCIDENCE, INCIDENCE_TARGET, TS
-
-
-class VersionedState:
-    """A table kept as one folder per committed micro-batch."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.last = None
-
-    def read(self) -> DataFrame:
-        if self.last is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch={self.last}")
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
-        self.last = batch_id
-
-
-class AppendedState(VersionedState):
-    """A table that each micro-batch extends with one folder of new rows."""
-
-    def read(self) -> DataFrame:
-        if self.last is None:
-            return self.spark.createDataFrame([], self.schema)
-        return (
-            self.spark.read.schema(self.schema + ", batch bigint")
-            .option("basePath", self.root)
-            .parquet(f"{self.root}/batch=*")
-            .filter(F.col("batch") <= self.last)
-            .drop("batch")
-        )
+from tidemark.spec import INCIDENCE, INCIDENCE_TARGET
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stored table read as a file stream."""
+    """A stored table read as a file stream; ``files_per_batch`` bounds the size of a micro-batch."""
     schema = read_table(spark, data_dir, name).schema
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -64,139 +30,127 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet*")
 
 
-def _drain(stream: DataFrame, handler, label: str) -> None:
-    spark = stream.sparkSession
+def _drain(stream: DataFrame, handler, root: str) -> None:
     query = (
         stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", work_path(spark, f"{label}-checkpoint"))
+        .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
-_HISTORY_SCHEMA = (
-    f"source_id string, year int, diagnosis_icd10 string, sex string, age_group string, incidence_count bigint, "
-    f"valid_from {TS}, valid_to {TS}, is_current boolean, record_hash string, extract_id bigint, loaded_ts {TS}"
-)
+def _replayed(rows: DataFrame) -> DataFrame:
+    """The incidence histories that ``rows``, all parsed lines of some sources, give when their
+    files are merged in name order."""
+    accepted = F.count_if(F.col("reason").isNotNull()) == 0
+    files = rows.groupBy("source_id", "file_name").agg(accepted.alias("accepted"))
+    files = rank_within(files, "source_id", ["file_name"], name_day(), "extract_id").withColumn(
+        "run_ts", name_time("file_name")
+    )
+    staged = rows.filter(F.col("line_no") > 1).join(files.filter("accepted").select("file_name"), "file_name", "left_semi")
+    return TargetFiles(None, INCIDENCE_TARGET, files, staged).history(INCIDENCE_TARGET)
 
 
-def ingest_snapshot_stream(lines: DataFrame, datasets: DataFrame, state_root: str) -> DataFrame:
+def ingest_snapshot_stream(lines: DataFrame, datasets: DataFrame, root: str) -> DataFrame:
     """Merge incidence snapshot files from a stream of snapshot lines into a history that starts
-    empty.  Within a micro-batch the files are merged in name order, one whole file at a time, by
-    the one-job replay; files of later batches continue from the last committed history.
-    extract_id is the file's rank by name among the files of its source seen so far.
+    empty, and return the history once the stream is drained.
+
+    A micro-batch stores its parsed lines and replays all stored lines of the sources it touches, so
+    a file that comes after a later-named one, or in several parts, ends up where it belongs.  Other
+    sources aren't read or written.  extract_id is the file's rank by name within its source.
+    Calling again with the same ``root`` continues where the last call ended.
     """
     spark = lines.sparkSession
-    incidence = datasets.filter(F.col("shape") == "incidence")
-    history = VersionedState(spark, f"{state_root}/history", _HISTORY_SCHEMA)
-    seen = VersionedState(spark, f"{state_root}/files", "source_id string, file_name string")
+    parsed = loader_lines(lines, datasets.filter(F.col("shape") == INCIDENCE.name)).select(
+        "source_id", "file_name", "line_no", "reason", *typed_columns(INCIDENCE, 0)
+    )
+    rows = BatchTable(spark, f"{root}/lines", parsed.schema)
+    history = BatchTable(spark, f"{root}/history", INCIDENCE_TARGET.empty_history(spark).schema)
+    touched = BatchTable(spark, f"{root}/touched", parsed.select("source_id").schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch_lines = batch.join(incidence.select("source_id"), "source_id", "left_semi")
-        verdicts = strict_verdicts(batch_lines, incidence)
-        files = verdicts.select("source_id", "file_name", "accepted")
-        all_files = seen.read().unionByName(files.select("source_id", "file_name")).distinct()
-        ranked = rank_within(all_files, "source_id", ["file_name"], name_day(), "_rank").withColumn(
-            "extract_id", F.col("_rank").cast("bigint")
-        )
-        staged = stage(batch_lines, incidence, INCIDENCE, 0)
-        clean = clean_rows(staged, INCIDENCE_TARGET)
-        stats = route_stats(staged, INCIDENCE_TARGET).select("file_name", "route_rows")
-        dups = files_with_duplicates(clean, INCIDENCE_TARGET).select("file_name")
-        effective = (
-            files.filter("accepted")
-            .join(stats, "file_name")
-            .filter(F.col("route_rows") > 0)
-            .join(dups, "file_name", "left_anti")
-            .join(ranked.select("file_name", "extract_id"), "file_name")
-            .select("source_id", "file_name", name_time("file_name").alias("run_ts"), "extract_id")
-        )
-        cells = clean.join(effective.select("file_name"), "file_name", "left_semi")
-        history.write(replay(cells, effective, INCIDENCE_TARGET, history.read()), batch_id)
-        seen.write(all_files, batch_id)
-
-    _drain(lines, handle, "snapshot-ingest")
-    return history.read()
-
-
-def streaming_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incidence histories kept up to date from snapshot lines read as a stream, one micro-batch
-    per arriving table file; the final history after the stream is drained."""
-    lines = table_stream(spark, data_dir, "snapshot_lines", files_per_batch=1)
+        rows.add(batch, batch_id)
+        stored = rows.read()
+        sources = stored.filter(F.col("batch") == batch_id).select("source_id").distinct()
+        history.add(_replayed(stored.join(sources, "source_id", "left_semi")), batch_id)
+        # Written last: readers take a source's history from the last batch listed here.
+        touched.add(sources, batch_id)
+
+    _drain(parsed, handle, root)
+    last = touched.read().groupBy("source_id").agg(F.max("batch").alias("batch"))
+    return history.read().join(last, ["source_id", "batch"], "left_semi").select(*INCIDENCE_TARGET.history_columns)
+
+
+def streaming_snapshot_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Incidence histories kept up to date from snapshot lines read as a stream; the history after
+    the stream is drained.  ``root`` keeps checkpoint and state (a new folder by default)."""
+    lines = table_stream(spark, data_dir, "snapshot_lines")
     datasets = read_table(spark, data_dir, "datasets")
-    out = ingest_snapshot_stream(lines, datasets, work_path(spark, "snapshot-ingest-state"))
+    out = ingest_snapshot_stream(lines, datasets, root or work_path(spark, "snapshot-ingest"))
     return out.drop("loaded_ts")
 
 
-def pending_monitor(events: DataFrame, state_root: str) -> DataFrame:
+def pending_monitor(events: DataFrame, root: str) -> DataFrame:
     """Per source, landed, archived and waiting snapshot files from a stream of landing events,
-    in any order and with repeats.  State is one row per file with its raw and processed flags."""
-    spark = events.sparkSession
-    files = VersionedState(
-        spark, f"{state_root}/files",
-        f"source_id string, file_name string, raw boolean, processed boolean, last_event_ts {TS}",
-    )
+    in any order and with repeats.  Each micro-batch adds one row per file it mentions."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        flags = batch.filter(is_snapshot_name("file_name")).groupBy("source_id", "file_name").agg(
-            F.max(F.col("folder") == "raw").alias("raw"),
-            F.max(F.col("folder") == "processed").alias("processed"),
-            F.max("event_ts").alias("last_event_ts"),
-        )
-        merged = files.read().unionByName(flags).groupBy("source_id", "file_name").agg(
-            F.max("raw").alias("raw"), F.max("processed").alias("processed"), F.max("last_event_ts").alias("last_event_ts")
+    def flags(rows: DataFrame, raw, processed) -> DataFrame:
+        return rows.groupBy("source_id", "file_name").agg(
+            F.max(raw).alias("raw"), F.max(processed).alias("processed"), F.max("event_ts").alias("event_ts")
         )
-        files.write(merged, batch_id)
 
-    _drain(events, handle, "pending-monitor")
-    state = files.read()
+    def per_file(batch: DataFrame) -> DataFrame:
+        named = batch.filter(is_snapshot_name("file_name"))
+        return flags(named, F.col("folder") == "raw", F.col("folder") == "processed")
+
+    files = BatchTable(events.sparkSession, f"{root}/files", per_file(events).schema)
+    _drain(events, lambda batch, batch_id: files.add(per_file(batch), batch_id), root)
     return (
-        state.groupBy("source_id")
+        flags(files.read(), "raw", "processed")
+        .groupBy("source_id")
         .agg(
             F.count_if("raw").alias("landed"),
             F.count_if("processed").alias("archived"),
             F.count_if(F.col("raw") & ~F.col("processed")).alias("waiting"),
-            F.max("last_event_ts").alias("last_event_ts"),
+            F.max("event_ts").alias("last_event_ts"),
         )
         .filter(F.col("landed") > 0)
     )
 
 
-def streaming_pending_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_pending_monitor(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Landed-but-not-archived snapshot files per source, from landing events read as a stream."""
     events = table_stream(spark, data_dir, "file_events")
-    return pending_monitor(events, work_path(spark, "pending-monitor-state"))
+    return pending_monitor(events, root or work_path(spark, "pending-monitor"))
 
 
-def failure_counts(log: DataFrame, state_root: str) -> DataFrame:
+def failure_counts(log: DataFrame, root: str) -> DataFrame:
     """Load outcomes per source and day from audit rows read as a stream; rows may come late or
-    out of order and none is dropped; a log_key seen before is counted once.  State holds each
-    (source, day) with its counts, plus the keys and failing files seen."""
-    spark = log.sparkSession
-    rows = AppendedState(
-        spark, f"{state_root}/rows",
-        "log_key bigint, source_id string, day date, status string, source_file string",
+    out of order and none is dropped.  Spark's streaming state holds the log keys seen, so that each
+    counts once; a micro-batch adds its counts per source, day, status and file."""
+    fresh = log.dropDuplicates(["log_key"]).select(
+        "source_id", F.to_date("loaded_ts").alias("day"), "status", "source_file"
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select(
-            "log_key", "source_id", F.to_date("loaded_ts").alias("day"), "status", "source_file"
-        ).dropDuplicates(["log_key"])
-        new_rows = fresh.join(rows.read().select("log_key"), "log_key", "left_anti")
-        rows.write(new_rows, batch_id)
-
-    _drain(log, handle, "failure-counts")
-    r = rows.read()
-    return r.groupBy("source_id", "day").agg(
-        F.count_if(F.col("status") == "SUCCESS").alias("success"),
-        F.count_if(F.col("status") == "FAILED").alias("failed"),
-        F.count_if(F.col("status") == "SKIPPED").alias("skipped"),
+    def counted(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*fresh.columns).agg(F.count(F.lit(1)).alias("n"))
+
+    counts = BatchTable(log.sparkSession, f"{root}/counts", counted(fresh).schema)
+    _drain(fresh, lambda batch, batch_id: counts.add(counted(batch), batch_id), root)
+
+    def total(status: str):
+        return F.sum(F.when(F.col("status") == status, F.col("n")).otherwise(0))
+
+    return counts.read().groupBy("source_id", "day").agg(
+        total("SUCCESS").alias("success"),
+        total("FAILED").alias("failed"),
+        total("SKIPPED").alias("skipped"),
         F.count_distinct(F.when(F.col("status") == "FAILED", F.col("source_file"))).alias("failing_files"),
     )
 
 
-def streaming_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_failure_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Daily load outcomes per source from the audit log read as a stream."""
     log = table_stream(spark, data_dir, "load_log")
-    return failure_counts(log, work_path(spark, "failure-counts-state"))
+    return failure_counts(log, root or work_path(spark, "failure-counts"))
