@@ -8,7 +8,7 @@ import model
 import pyarrow.parquet as pq
 import pytest
 
-from tidemark.plans import ingest, revisions
+from tidemark.plans import ingest, merges, records, replays, revisions
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
@@ -47,3 +47,56 @@ def test_release_diffs_match_the_model(spark, folder):
         for r in revisions.release_diff_report(spark, folder).collect()
     )
     assert got == expected
+
+
+@pytest.fixture(scope="module")
+def incidence_files(small_folder):
+    datasets = _read(small_folder, "datasets")
+    files_by = model.files_by_source(_read(small_folder, "snapshot_lines"), datasets)
+    return {d["source_id"]: files_by.get(d["source_id"], {}) for d in datasets if d["shape"] == "incidence"}
+
+
+@pytest.fixture(scope="module")
+def small_folder(data_root):
+    return f"{data_root}/sf0.001"
+
+
+def test_reports_of_merged_and_skipped_files(spark, small_folder, incidence_files):
+    outcome = {}
+    for sid, files in incidence_files.items():
+        for name, rows in files.items():
+            if not model.strict_ok(rows, "incidence"):
+                outcome[sid, name] = "rejected"
+                continue
+            _, n, dup = model.route_rows(rows, "incidence")
+            outcome[sid, name] = "duplicate_key" if dup else "merged" if n else "empty"
+    skipped = {(r.source_id, r.file_name): r.status for r in replays.rebuild_skipped_files(spark, small_folder).collect()}
+    assert skipped == {k: v for k, v in outcome.items() if v in ("rejected", "duplicate_key")}
+    status = {"merged": "SUCCESS", "empty": "SKIPPED"}
+    oldest = {(sid, min(files)) for sid, files in incidence_files.items() if files}
+    report = {(r.source_id, r.file_name): r.status for r in merges.merge_report(spark, small_folder).collect()}
+    assert report == {k: status.get(outcome[k], "FAILED") for k in oldest}
+
+
+def test_positional_records_and_their_stamp(spark, small_folder, incidence_files):
+    expected = Counter(
+        (name, line_no, *fields)
+        for files in incidence_files.values() for name, rows in files.items()
+        for line_no, fields in rows if line_no > 1 and len(fields) == 5
+    )
+    assert Counter(tuple(r) for r in records.project_positional(spark, small_folder).collect()) == expected
+    stamped = Counter(tuple(r) for r in records.stamp_lineage(spark, small_folder, 7).collect())
+    assert stamped == Counter({(*k, 7): n for k, n in expected.items()})
+
+
+def test_revision_quantiles_have_the_right_rank(spark, small_folder):
+    sizes = {}
+    for r in revisions.release_diff_report(spark, small_folder).collect():
+        if r.change == "revised" and r.old_value is not None and r.new_value is not None:
+            sizes.setdefault(r.source_id, []).append(float(abs(r.new_value - r.old_value)))
+    got = {r.source_id: r for r in revisions.approx_revision_quantiles(spark, small_folder).collect()}
+    assert sizes and {s: r.n for s, r in got.items()} == {s: len(v) for s, v in sizes.items()}
+    for s, values in sizes.items():
+        for q, value in ((0.5, got[s].p50), (0.9, got[s].p90), (0.99, got[s].p99)):
+            assert sum(v < value for v in values) <= q * len(values) + 1
+            assert sum(v <= value for v in values) >= q * len(values) - 1
