@@ -143,6 +143,13 @@ def test_quality_counts_and_verdicts(docs, texts):
     assert found[4]["kept"] and not found[13]["kept"]
 
 
+def test_copied_junk_does_not_move_the_quality_reference(spark):
+    junk = " ".join(f"{i}#{i * 7919}" for i in range(120))  # invented
+    rows = [(i, prose(100 + i, 150), "en", f"s{i % 8}") for i in range(80)] + [(1000 + i, junk, "en", f"s{i % 3}") for i in range(80)]
+    found = by_id(quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), source="source"))
+    assert all(found[i]["kept"] == (i < 1000) for i in found)
+
+
 def test_url_rules_and_scores(spark):
     seen = [f"http://a{i}.example.com/de/{i}" for i in range(80)] + [f"http://b{i}.site.net/fr/{i}" for i in range(80)]
     odd = [None, "no scheme", "http://WWW.Example.com/en/1?x", "http://example.com/en/2", "http://com", "x://c.site.net/fr", "http://other.org/de/5"]

@@ -2,13 +2,14 @@
 
 A document's shares of character classes and of common words are compared with the reference of its
 language by Jensen-Shannon distance (0 for equal distributions, 1 for disjoint ones).  A reference
-is the mean histogram of the language's documents that pass the basic rules, taken over the whole
-table.  All steps are SQL functions; a text is read once, and only its counts go further.
+is a median over sources, taken over all distinct texts of the language that pass the basic rules, so
+neither a text that is copied often nor a source full of junk moves it.  All steps are SQL functions;
+a text is read once, and only its counts go further.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import cut_lineage
@@ -25,6 +26,9 @@ COMMON = {
 # Character classes; what none of them matches is the last class.
 CLASSES = {"upper": r"\p{Lu}+", "digit": r"\p{Nd}+", "stop": r"[.,;:!?]+", "symbol": r"[^\p{L}\p{Nd}\s.,;:!?]+", "accent": r"[\p{Ll}&&[^a-z]]+"}
 
+# Sources are dealt into so many groups at most, and small groups are joined until they hold so many texts.
+SOURCE_GROUPS, LEAST_TEXTS = 1024, 20
+
 
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once."""
@@ -48,7 +52,7 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) < 4, 0).otherwise(let(F.sort_array(window(words)), covered))
 
 
-def text_counts(df: DataFrame, columns: tuple[str, ...], text: str, lang: str) -> DataFrame:
+def text_counts(df: DataFrame, columns: tuple[str, ...], text: str, lang: str, source: str | None) -> DataFrame:
     """The counts that the rules use, one row for each document, beside its ``columns`` in ``row``."""
     common = F.when(F.lit(False), F.array(F.lit("")))
     for name, words in COMMON.items():
@@ -56,13 +60,16 @@ def text_counts(df: DataFrame, columns: tuple[str, ...], text: str, lang: str) -
     common = common.otherwise(F.array(*map(F.lit, sorted({w for words in COMMON.values() for w in words}))))
     words = F.filter(F.split("text", SPACE), lambda w: w != "")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    rows = df.select(F.struct(*columns).alias("row"), F.col(lang).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
+    group = F.pmod(F.xxhash64(source), F.lit(SOURCE_GROUPS)) if source else F.lit(0).cast("long")
+    rows = df.select(F.struct(*columns).alias("row"), F.col(lang).alias("lang"), group.alias("source"), F.coalesce(text, F.lit("")).alias("text"))
     rows = rows.select("*", words.alias("words"), lines.alias("lines"), common.alias("common"))
     known = lambda w, c: let(F.filter(w, lambda x: F.array_contains(c, x)), lambda k: F.transform(c, lambda x: F.size(F.filter(k, lambda y: y == x))))
     classes = [matched(F.col("text"), p) for p in CLASSES.values()]
     return rows.select(
         "row",
         F.when(F.col("lang").isin(*COMMON), F.col("lang")).otherwise("other").alias("lang"),
+        "source",
+        F.xxhash64("text").alias("print"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         matched(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),
@@ -90,7 +97,27 @@ def distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
 
 
-def judge(df: DataFrame, class_limit: float = 0.2, word_limit: float = 0.25, min_words: int = 50, word_guard: int = 100, columns: tuple[str, ...] = ("doc_id",), text: str = "text", lang: str = "lang") -> DataFrame:
+def references(passed: DataFrame) -> DataFrame:
+    """Each language's reference histograms, ``class_mean`` and ``common_mean``.
+
+    Every distinct text counts once, in one of its sources.  Texts are averaged by source, and each bin
+    is the median of these averages, scaled so that all bins add up to 1.
+    """
+    sizes = {"classes": len(CLASSES) + 1, "common": len({w for words in COMMON.values() for w in words}) + 1}
+    texts = passed.groupBy("lang", "print", *sizes).agg(F.min("source").alias("source"))
+    sums = [F.array(*(F.sum(F.get(name, F.lit(i))) for i in range(size))).alias(name) for name, size in sizes.items()]
+    groups = texts.groupBy("lang", "source").agg(F.count("*").alias("n"), *sums)
+    # At most SOURCE_GROUPS rows for each language from here on.
+    before = F.sum("n").over(Window.partitionBy("lang").orderBy("n", "source")) - F.col("n")
+    groups = groups.withColumn("part", F.floor(before / LEAST_TEXTS))
+    means = [F.array(*(F.sum(F.get(name, F.lit(i))) / F.sum("n") for i in range(size))).alias(name) for name, size in sizes.items()]
+    medians = [F.array_compact(F.array(*(F.median(F.get(name, F.lit(i))) for i in range(size)))).alias(name) for name, size in sizes.items()]
+    found = groups.groupBy("lang", "part").agg(*means).groupBy("lang").agg(*medians)
+    scaled = lambda name: let(F.aggregate(name, F.lit(0.0), lambda a, x: a + x), lambda total: F.transform(name, lambda x: x / total))
+    return found.select("lang", scaled("classes").alias("class_mean"), scaled("common").alias("common_mean"))
+
+
+def judge(df: DataFrame, class_limit: float = 0.2, word_limit: float = 0.25, min_words: int = 50, word_guard: int = 100, columns: tuple[str, ...] = ("doc_id",), text: str = "text", lang: str = "lang", source: str | None = None) -> DataFrame:
     """Judge every whole text: ``columns`` of each row, the counts, ``base_failed``, ``kept`` and both
     distances.
 
@@ -99,18 +126,17 @@ def judge(df: DataFrame, class_limit: float = 0.2, word_limit: float = 0.25, min
     language's, and, from ``word_guard`` words on, its common words within ``word_limit``: shorter
     texts hold too few of them to tell.  Null texts count as empty.  Null and unlisted languages
     share one reference.  A language without a passing document has none, and no distances.
+    ``source`` names the column that says where a text is from; without it, all are from one source.
     """
-    counts = text_counts(df, columns, text, lang)
+    counts = text_counts(df, columns, text, lang, source)
     measured = counts.withColumn("base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     measured = measured.withColumns({"classes": shares(F.col("classes"), F.col("n_chars")), "common": shares(F.col("common"), F.col("n_words").cast("int"))})
     measured = cut_lineage(measured.drop("n_chars"), "text-counts")
-    all_words = len({w for words in COMMON.values() for w in words})
-    mean = lambda name, bins: F.array(*(F.avg(F.get(name, F.lit(i))) for i in range(bins)))
     # At most one row for each language of COMMON, and one for the others.
-    reference = measured.where(~F.col("base_failed")).groupBy("lang").agg(mean("classes", len(CLASSES) + 1).alias("class_mean"), mean("common", all_words + 1).alias("common_mean"))
+    reference = references(measured.where(~F.col("base_failed")))
     judged = measured.join(F.broadcast(reference), "lang", "left")
     judged = judged.withColumn("class_distance", distance(F.col("classes"), F.col("class_mean")))
-    judged = judged.withColumn("word_distance", distance(F.col("common"), F.slice("common_mean", F.lit(1), F.size("common"))))
+    judged = judged.withColumn("word_distance", distance(F.col("common"), F.col("common_mean")))
     close = (F.col("class_distance") <= class_limit) & ((F.col("n_words") < word_guard) | (F.col("word_distance") <= word_limit))
     return judged.select(
         "row.*", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
@@ -120,4 +146,4 @@ def judge(df: DataFrame, class_limit: float = 0.2, word_limit: float = 0.25, min
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality counts and verdict of every document."""
-    return judge(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return judge(spark.read.parquet(f"{data_dir}/documents.parquet"), source="source")
