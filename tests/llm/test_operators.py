@@ -150,6 +150,24 @@ def test_copied_junk_does_not_move_the_quality_reference(spark):
     assert all(found[i]["kept"] == (i < 1000) for i in found)
 
 
+def test_quality_of_unknown_and_unlisted_languages(spark):
+    """Texts in four languages and invented junk, with the language known, unknown and unlisted."""
+    tongues = {
+        "en": "the of and river stone with bridge is a market in lamp winter to garden that letter for harbour",
+        "de": "der und Fluss Stein mit Brücke ist ein Markt zu Lampe Winter von Garten die Brief das Häuser Straße",
+        "fr": "le et rivière pierre est forêt des marché que lampe été pour jardin la lettre une école les port",
+        "pl": "rzeka i kamień w most jest rynek na lampa zima do ogród że list dla przystań się łąka źródło",
+    }
+    text = lambda lang, i: " ".join(random.Random(i).choices(tongues[lang].split(), k=150))
+    junk = [(9000 + i, " ".join(f"{j}#{j * (i + 7919)}" for j in range(120)), None) for i in range(5)]
+    good = [(1000 * k + i, text(lang, i), lang) for k, lang in enumerate(tongues) for i in range(60 if lang == "en" else 30)]
+    some = [(i, t, None if i % 10 == 0 or lang == "en" and i % 2 else lang) for i, t, lang in good]
+    none = [(i, t, None) for i, t, lang in good if lang != "pl"]
+    for rows in (some, none):
+        found = by_id(quality.judge(spark.createDataFrame(rows + junk, "doc_id long, text string, lang string")))
+        assert [i for i in found if found[i]["kept"] != (i < 9000)] == []
+
+
 def test_url_rules_and_scores(spark):
     seen = [f"http://a{i}.example.com/de/{i}" for i in range(80)] + [f"http://b{i}.site.net/fr/{i}" for i in range(80)]
     odd = [None, "no scheme", "http://WWW.Example.com/en/1?x", "http://example.com/en/2", "http://com", "x://c.site.net/fr", "http://other.org/de/5"]

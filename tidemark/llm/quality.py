@@ -16,13 +16,16 @@ from tidemark.session import cut_lineage
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]+"
-# The most common words of each language; documents of other languages use all of them.
+# The most common words of each language; documents of other or unknown languages use all of them.
 COMMON = {
     "de": ["das", "den", "der", "die", "ein", "eine", "ist", "mit", "und", "von", "zu"],
     "en": ["and", "for", "in", "is", "of", "on", "that", "the", "this", "to", "with"],
     "es": ["con", "de", "el", "en", "la", "las", "los", "por", "que", "un", "y"],
     "fr": ["de", "des", "est", "et", "la", "le", "les", "pour", "que", "un", "une"],
 }
+ALL_COMMON = sorted({w for words in COMMON.values() for w in words})
+# Codes that say that the language isn't known, as null does.
+UNKNOWN = ("", "und")
 # Character classes; what none of them matches is the last class.
 CLASSES = {"upper": r"\p{Lu}+", "digit": r"\p{Nd}+", "stop": r"[.,;:!?]+", "symbol": r"[^\p{L}\p{Nd}\s.,;:!?]+", "accent": r"[\p{Ll}&&[^a-z]]+"}
 
@@ -57,7 +60,7 @@ def text_counts(df: DataFrame, columns: tuple[str, ...], text: str, lang: str, s
     common = F.when(F.lit(False), F.array(F.lit("")))
     for name, words in COMMON.items():
         common = common.when(F.col("lang") == name, F.array(*map(F.lit, words)))
-    common = common.otherwise(F.array(*map(F.lit, sorted({w for words in COMMON.values() for w in words}))))
+    common = common.otherwise(F.array(*map(F.lit, ALL_COMMON)))
     words = F.filter(F.split("text", SPACE), lambda w: w != "")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     group = F.pmod(F.xxhash64(source), F.lit(SOURCE_GROUPS)) if source else F.lit(0).cast("long")
@@ -67,7 +70,7 @@ def text_counts(df: DataFrame, columns: tuple[str, ...], text: str, lang: str, s
     classes = [matched(F.col("text"), p) for p in CLASSES.values()]
     return rows.select(
         "row",
-        F.when(F.col("lang").isin(*COMMON), F.col("lang")).otherwise("other").alias("lang"),
+        F.when(~F.col("lang").isin(*UNKNOWN), F.col("lang")).alias("lang"),
         "source",
         F.xxhash64("text").alias("print"),
         F.size("words").cast("long").alias("n_words"),
@@ -97,13 +100,30 @@ def distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
 
 
+def readings(counts: Column, total: Column) -> Column:
+    """The shares of common words, by the languages that a text may be in.
+
+    A known language has one reading.  Otherwise there is one for each language of COMMON, by its own
+    words, and a last one for all others.
+    """
+    read = lambda name, counts: F.struct(name.cast("string").alias("lang"), shares(counts, total).alias("common"))
+    listed = (read(F.lit(name), F.array(*(F.get(counts, F.lit(ALL_COMMON.index(w))) for w in words))) for name, words in COMMON.items())
+    return F.when(F.col("lang").isNotNull(), F.array(read(F.col("lang"), counts))).otherwise(F.array(*listed, read(F.lit(None), counts)))
+
+
 def references(passed: DataFrame) -> DataFrame:
-    """Each language's reference histograms, ``class_mean`` and ``common_mean``.
+    """Each language's reference: ``lang``, ``n`` (its texts), ``classes`` and ``common``.
+
+    A text of unknown language counts for the language of COMMON whose words make up most of it.
 
     Every distinct text counts once, in one of its sources.  Texts are averaged by source, and each bin
     is the median of these averages, scaled so that all bins add up to 1.
     """
-    sizes = {"classes": len(CLASSES) + 1, "common": len({w for words in COMMON.values() for w in words}) + 1}
+    sizes = {"classes": len(CLASSES) + 1, "common": len(ALL_COMMON) + 1}
+    rest = lambda x: F.struct(F.element_at(x["common"], -1).alias("rest"), x.alias("reading"))
+    likely = F.array_min(F.transform(F.slice("readings", 1, len(COMMON)), rest))
+    passed = passed.select("print", "source", "classes", F.col("lang").isNull().alias("guessed"), likely.alias("likely"))
+    passed = passed.where("NOT guessed OR likely.rest < 1").select("print", "source", "classes", "likely.reading.*")
     texts = passed.groupBy("lang", "print", *sizes).agg(F.min("source").alias("source"))
     sums = [F.array(*(F.sum(F.get(name, F.lit(i))) for i in range(size))).alias(name) for name, size in sizes.items()]
     groups = texts.groupBy("lang", "source").agg(F.count("*").alias("n"), *sums)
@@ -112,9 +132,9 @@ def references(passed: DataFrame) -> DataFrame:
     groups = groups.withColumn("part", F.floor(before / LEAST_TEXTS))
     means = [F.array(*(F.sum(F.get(name, F.lit(i))) / F.sum("n") for i in range(size))).alias(name) for name, size in sizes.items()]
     medians = [F.array_compact(F.array(*(F.median(F.get(name, F.lit(i))) for i in range(size)))).alias(name) for name, size in sizes.items()]
-    found = groups.groupBy("lang", "part").agg(*means).groupBy("lang").agg(*medians)
+    found = groups.groupBy("lang", "part").agg(F.sum("n").alias("n"), *means).groupBy("lang").agg(F.sum("n").alias("n"), *medians)
     scaled = lambda name: let(F.aggregate(name, F.lit(0.0), lambda a, x: a + x), lambda total: F.transform(name, lambda x: x / total))
-    return found.select("lang", scaled("classes").alias("class_mean"), scaled("common").alias("common_mean"))
+    return found.select("lang", "n", scaled("classes").alias("classes"), scaled("common").alias("common"))
 
 
 def judge(df: DataFrame, class_limit: float = 0.2, word_limit: float = 0.25, min_words: int = 50, word_guard: int = 100, columns: tuple[str, ...] = ("doc_id",), text: str = "text", lang: str = "lang", source: str | None = None) -> DataFrame:
@@ -124,23 +144,33 @@ def judge(df: DataFrame, class_limit: float = 0.2, word_limit: float = 0.25, min
     ``base_failed``: under ``min_words`` words, or over half of the words in repeated three-word
     windows.  Otherwise a document is kept if its character classes lie within ``class_limit`` of its
     language's, and, from ``word_guard`` words on, its common words within ``word_limit``: shorter
-    texts hold too few of them to tell.  Null texts count as empty.  Null and unlisted languages
-    share one reference.  A language without a passing document has none, and no distances.
+    texts hold too few of them to tell.  Null texts count as empty.  A document of unknown language
+    is kept if it fits any one, and gets the distances to the one that it fits best.  Without a
+    reference to compare with there are no distances.
     ``source`` names the column that says where a text is from; without it, all are from one source.
     """
     counts = text_counts(df, columns, text, lang, source)
     measured = counts.withColumn("base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-    measured = measured.withColumns({"classes": shares(F.col("classes"), F.col("n_chars")), "common": shares(F.col("common"), F.col("n_words").cast("int"))})
-    measured = cut_lineage(measured.drop("n_chars"), "text-counts")
-    # At most one row for each language of COMMON, and one for the others.
-    reference = references(measured.where(~F.col("base_failed")))
-    judged = measured.join(F.broadcast(reference), "lang", "left")
-    judged = judged.withColumn("class_distance", distance(F.col("classes"), F.col("class_mean")))
-    judged = judged.withColumn("word_distance", distance(F.col("common"), F.col("common_mean")))
-    close = (F.col("class_distance") <= class_limit) & ((F.col("n_words") < word_guard) | (F.col("word_distance") <= word_limit))
+    measured = measured.withColumns({"classes": shares(F.col("classes"), F.col("n_chars")), "readings": readings(F.col("common"), F.col("n_words").cast("int"))})
+    measured = cut_lineage(measured.drop("n_chars", "common"), "text-counts")
+    reference = cut_lineage(references(measured.where(~F.col("base_failed"))), "references")
+    # One row for each language code, and one with all languages that texts of unknown language may be in.
+    one = F.struct("lang", "classes", "common")
+    anyone = reference.where(F.col("lang").isin(*COMMON) | (F.col("n") >= LEAST_TEXTS)).agg(F.collect_list(one).alias("near"))
+    near = reference.select("lang", F.array(one).alias("near")).union(anyone.select(F.lit(None).cast("string"), "near"))
+    judged = measured.join(F.broadcast(near.withColumnRenamed("lang", "near_lang")), F.col("lang").eqNullSafe(F.col("near_lang")), "left")
+
+    def compare(to: Column) -> Column:
+        reading = F.coalesce(F.get(F.filter("readings", lambda x: x["lang"] == to["lang"]), F.lit(0)), F.element_at("readings", -1))
+        found = F.struct(distance(reading["common"], to["common"]).alias("word"), distance(F.col("classes"), to["classes"]).alias("class"))
+        close = lambda x: (x["class"] <= class_limit) & ((F.col("n_words") < word_guard) | (x["word"] <= word_limit))
+        return let(found, lambda x: F.struct((~close(x)).alias("far"), x["word"].alias("word"), x["class"].alias("class")))
+
+    judged = judged.withColumn("best", F.array_min(F.transform("near", compare)))
     return judged.select(
         "row.*", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & F.coalesce(close, F.lit(True))).alias("kept"), "class_distance", "word_distance",
+        (~F.col("base_failed") & F.coalesce(~F.col("best.far"), F.lit(True))).alias("kept"),
+        F.col("best.class").alias("class_distance"), F.col("best.word").alias("word_distance"),
     )
 
 
