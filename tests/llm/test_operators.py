@@ -70,6 +70,15 @@ def test_unigram_counts_equal_a_plain_dynamic_programme():
     assert unigram.count_words(unigram.Pieces(scores), words).tolist() == [plain(w) for w in words]
 
 
+def test_white_space_counts_as_tokens(spark):
+    scores = {"▁": -2.0, "▁▁": -3.0, "a": -3.0, "▁a": -4.0}
+    texts = {"a a": 2, "a\na": 3, "a\t\n a": 4, "a   a": 3, "\n\n": 3, "a  ": 2, "": 0, None: 0}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(unigram.count_tokens(df, scores))
+    assert [found[i]["n_tokens"] for i in range(len(texts))] == list(texts.values())
+    assert [found[i]["n_words"] for i in range(len(texts))] == [len((t or "").split()) for t in texts]
+
+
 def plain_simhash(text):
     words = [w for w in re.split("[\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []

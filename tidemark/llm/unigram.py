@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.batches import Numbering, map_slices, ragged
 
 WORD_START = "▁"
+# A word with the space before it, the other spaces of a run, or any other white space character.
+UNITS = re.compile(r" ?\S+| +(?= \S)| +|\s")
 CHARACTERS = 1 << 21
 # A character that no piece covers is spelled in bytes, each far less likely than any piece.
 BYTE_SCORE = -25.0
@@ -100,8 +103,9 @@ def count_words(pieces: Pieces, words: list[str]) -> np.ndarray:
 def count_tokens(df: DataFrame, scores: dict[str, float], key: str = "doc_id", text: str = "text") -> DataFrame:
     """Count the tokens of every whole text: ``key``, ``n_words`` and ``n_tokens``.
 
-    ``scores`` gives each piece's log-probability; a word is a run without white space, and its
-    first piece starts with the word mark.  Null, empty and blank texts have no tokens.  Repeated
+    ``scores`` gives each piece's log-probability; a word is a run without white space.  The word mark
+    stands for a space, and for the start of a text.  Line breaks, tabs and further spaces are tokens
+    of their own.  Null and empty texts have no tokens.  Repeated
     rows are counted alike, extra columns are left out, and an empty table gives none.
     """
     shared = df.sparkSession.sparkContext.broadcast(Pieces(scores))
@@ -115,11 +119,11 @@ def count_tokens(df: DataFrame, scores: dict[str, float], key: str = "doc_id", t
                 numbers, known = Numbering(), np.zeros(0, dtype=np.int64)
             words, found = [], []
             for text in batch.column(1).to_pylist():
-                split = (text or "").split()
-                words.append(len(split))
-                found.append(np.fromiter(map(numbers.__getitem__, split), dtype=np.int64, count=len(split)))
+                units = UNITS.findall(" " + text) if text else []
+                words.append(len((text or "").split()))
+                found.append(np.fromiter(map(numbers.__getitem__, units), dtype=np.int64, count=len(units)))
             if new := numbers.take_new():
-                known = np.concatenate([known, count_words(shared.value, [WORD_START + w for w in new])])
+                known = np.concatenate([known, count_words(shared.value, [w.replace(" ", WORD_START) for w in new])])
             tokens = [int(known[x].sum()) for x in found]
             return [batch.column(0), pa.array(words, pa.int64()), pa.array(tokens, pa.int64())]
 
