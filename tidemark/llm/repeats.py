@@ -221,14 +221,24 @@ def counted(contexts: DataFrame) -> DataFrame:
     return passages.join(repeated, ["gram", "start", "passage"]).select(*DOCUMENT, begin.alias("start"), (begin + LENGTH).alias("stop"))
 
 
-def removal_worker():
+def widened(data: bytes, start: int, stop: int) -> tuple[int, int]:
+    """A stretch with all bytes of the characters that it begins and ends in."""
+    while 0 < start < len(data) and data[start] & 0xC0 == 0x80:
+        start -= 1
+    while stop < len(data) and data[stop] & 0xC0 == 0x80:
+        stop += 1
+    return start, stop
+
+
+def removal_worker(characters: bool = False):
     """Cut the stretches out of each text: the merged stretches and the bytes that stay."""
 
     def work(batch: pa.RecordBatch) -> list:
         spans, kept = [], []
         for text, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             data, merged = (text or "").encode(), []
-            for s in sorted((max(x["start"], 0), min(x["stop"], len(data))) for x in found or ()):
+            cuts = [(max(x["start"], 0), min(x["stop"], len(data))) for x in found or ()]
+            for s in sorted(widened(data, *c) for c in cuts) if characters else sorted(cuts):
                 if merged and s[0] <= merged[-1][1]:
                     merged[-1][1] = max(merged[-1][1], s[1])
                 else:
@@ -242,11 +252,12 @@ def removal_worker():
     return work
 
 
-def remove_repeats(df: DataFrame, columns: tuple[str, ...] = ("doc_id",), key: str = "doc_id", text: str = "text", family: int = FAMILY) -> DataFrame:
+def remove_repeats(df: DataFrame, columns: tuple[str, ...] = ("doc_id",), key: str = "doc_id", text: str = "text", family: int = FAMILY, characters: bool = False) -> DataFrame:
     """Remove every byte that lies in a 200-byte passage which also starts anywhere else.
 
     Returns ``columns`` of each row, ``removed`` (the longest removed stretches, ``start`` and ``stop``
-    in bytes) and ``kept``, the UTF-8 bytes that stay; a stretch may begin or end inside a character.
+    in bytes) and ``kept``, the UTF-8 bytes that stay.  A stretch may begin or end inside a character;
+    with ``characters`` it takes in the whole character.
     All copies of a passage go, overlapping ones in one text too, and passages never cross texts.
     Null texts are empty; repeated rows are copies of each other; null ids are allowed.
     """
@@ -256,7 +267,7 @@ def remove_repeats(df: DataFrame, columns: tuple[str, ...] = ("doc_id",), key: s
     found = stretches(texts, family).groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "stop")).alias("found"))
     joined = texts.join(found, DOCUMENT, "left").select("text", "found", "row.*")
     fields = ", ".join(f"{name} {df.schema[name].dataType.simpleString()}" for name in columns)
-    return map_slices(joined, f"{fields}, removed array<struct<start:bigint,stop:bigint>>, kept binary", removal_worker)
+    return map_slices(joined, f"{fields}, removed array<struct<start:bigint,stop:bigint>>, kept binary", lambda: removal_worker(characters))
 
 
 def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
