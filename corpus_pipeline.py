@@ -28,11 +28,13 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, once.  Documents
-    without an id can't be told apart and all stay."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL")).select(*COLUMNS)
+    """Keep the document with the smallest id of each group of near-duplicates, once.  Different texts
+    may share an id or have none, so id and text together tell documents apart."""
+    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(keyed, shingle=3, distance=3, key="key").select(F.col("doc_id").alias("key"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    first = keyed.select("key", order.alias("order")).join(groups, "key").groupBy("component_id").agg(F.min("order").alias("order"))
+    return keyed.join(first.select("order.key"), "key", "left_semi").dropDuplicates(["key"]).select(*COLUMNS)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,3 +20,10 @@ def test_cuts_remove_split_characters_only(spark):
     rows = [(1, "one � é" + passage + "é end �"), (2, "two ĩ" + passage + "è stop"), (3, "no cut �")]
     found = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_passages(spark, frame(spark, rows), "").collect()}
     assert found == {1: "one �  end �", 2: "two  stop", 3: "no cut �"}
+
+
+def test_near_copies_are_told_apart_by_id_and_text(spark):
+    text = lambda i: " ".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=80))
+    rows = [(5, text(1)), (5, text(2)), (5, text(2)), (7, text(1)), (None, text(2)), (None, text(3)), (None, text(3)), (3, text(4)), (9, text(4))]
+    found = corpus_pipeline.drop_near_copies(spark, frame(spark, rows), "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in found) == sorted([(5, text(1)), (5, text(2)), (0, text(3)), (3, text(4))])
