@@ -161,7 +161,8 @@ def prove(leaves: DataFrame, group: str = "source", key: str = "doc_id") -> Data
     leads, and ``verified``, whether that is the root.  No rows give no rows.
     """
     named = leaves.select(F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("group"), F.col(key).alias("key"), "leaf", "copy")
-    rows = number_rows(named, ["group", "key", "leaf"], "row")
+    # Written first: sorting reads its input twice, and the digests have read all texts.
+    rows = number_rows(cut_lineage(named, "digests"), ["group", "key", "leaf"], "row")
     groups = rows.groupBy("group").agg(F.min("row").alias("first"), F.max("row").alias("last"))
     placed = join_groups(rows, groups, ["group"]).select(
         F.col("first").alias("tree"), F.expr("row - first").alias("place"), F.expr("last - first + 1").alias("count"), "key", "leaf", "copy"
