@@ -58,8 +58,9 @@ def test_proofs_equal_brute_force(spark):
 
 
 def test_one_row_is_the_root(spark):
-    df = spark.sql("SELECT 's' AS source, 1L AS doc_id, 'a' AS leaf, 'b' AS copy")
-    assert [tuple(r) for r in manifest.prove(df).collect()] == [(1, "a", "a", "a", "", "b", False)]
+    own, copy = sha("own"), sha("copy")
+    df = spark.createDataFrame([("s", 1, own, copy)], "source string, doc_id long, leaf string, copy string")
+    assert [tuple(r) for r in manifest.prove(df).collect()] == [(1, own, own, own, "", copy, False)]
 
 
 def test_leaf_digests(spark):
