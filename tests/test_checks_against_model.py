@@ -149,11 +149,9 @@ def test_approximate_profiles_within_bounds(spark, folder, tables):
     for r in records.approx_label_frequencies(spark, folder).collect():
         got[r.position][r.label] = r.est_count
     for p, counter in labels.items():
-        assert len(got[p]) == min(20, len(counter))
-        counts = sorted(counter.values(), reverse=True)
-        cut = counts[20] if len(counts) > 20 else -1
+        assert len(got[p]) == min(100, len(counter))
         for label, n in counter.items():
-            if n > cut and n > 0.01 * per_position[p]:
+            if n > 0.01 * per_position[p]:
                 assert label in got[p], (p, label)
         for label, est in got[p].items():
             assert abs(est - counter[label]) <= 0.001 * per_position[p]

@@ -97,7 +97,7 @@ def test_father_age_histories(spark, folder, tables):
         for sid, files in files_by.items():
             if shape[sid] != "father_age":
                 continue
-            for v in model.replay_source(files, "father_age", target, extract_of=lambda rank, name: 1):
+            for v in model.replay_source(files, "father_age", target):
                 m = None if v["measure"] is None else Decimal(v["measure"])
                 expected[(sid, tuple(str(k) for k in v["key"]), m, v["valid_from"], v["valid_to"], v["is_current"],
                           v["record_hash"], v["extract_id"], v["loaded_ts"])] += 1

@@ -92,19 +92,6 @@ def _rounded_integer(c: Column | str) -> Column:
     return F.when(is_number(c), _number_text(c).try_cast("decimal(38,0)"))
 
 
-def parse_integer(c: Column | str, precision: int) -> tuple[Column, Column]:
-    """(value, overflow) of a lenient whole-number parse; callers that need both should select
-    the rounded number once (see :func:`rounded_integer`) and pass that column to
-    :func:`integer_parts`."""
-    return try_integer(c, precision), integer_overflow(c, precision)
-
-
-def rounded_integer(c: Column | str) -> Column:
-    """The text as a number rounded to a whole DECIMAL(38,0) (NULL when not a number or wider
-    than 38 digits), with ``number_ok`` telling whether it was a number at all."""
-    return _rounded_integer(c)
-
-
 def number_value(c: Column | str, type_name: str) -> Column:
     """Recognised number text converted to ``type_name`` (rounding halves away from zero); only
     meaningful where :func:`is_number` holds."""

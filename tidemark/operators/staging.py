@@ -1,8 +1,8 @@
 """From raw records to typed, fingerprinted staging rows and to the clean rows a history merge uses.
 
-The load is all-or-nothing per file: one bad record rejects the file.  The per-file verdict is an
-aggregate (partial aggregation on the map side, so a huge file never lands in one task), joined
-back to the records by file name.
+The load is all-or-nothing per file: one bad record rejects the file.  Each line is parsed once, into a
+typed row that carries the first rule it breaks.  The verdict on a file is an aggregate of these rows
+(partial aggregation on the map side, so a huge file never lands in one task), joined back by file name.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import record_hash, trim_spaces
 from tidemark.functions.parsing import integer_parts, is_number, number_value
+from tidemark.session import cut_lineage
 from tidemark.sources.snapshots import parse_lines
 from tidemark.spec import SHAPES, Shape, Target
 
@@ -81,11 +82,10 @@ def loader_lines(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def strict_verdicts(lines: DataFrame, datasets: DataFrame) -> DataFrame:
-    """One row per loader file: source_id, file_name, accepted, data_rows, bad_rows."""
+def verdicts(judged: DataFrame) -> DataFrame:
+    """One row per file of lines with a reject reason: source_id, file_name, accepted, data_rows, bad_rows."""
     return (
-        loader_lines(lines, datasets)
-        .groupBy("source_id", "file_name")
+        judged.groupBy("source_id", "file_name")
         .agg(
             F.count_if(F.col("line_no") > 1).alias("data_rows"),
             F.count_if(F.col("reason").isNotNull()).alias("bad_rows"),
@@ -95,19 +95,9 @@ def strict_verdicts(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(
-    lines: DataFrame, datasets: DataFrame, shape: Shape, accepted: DataFrame | None = None
-) -> DataFrame:
-    """Data records of the files of ``shape`` that the strict load accepts, with their numbers.
-
-    ``accepted`` may hold the accepted file names when the verdicts are already known; otherwise
-    they are computed here.
-    """
-    sources = datasets.filter(F.col("shape") == shape.name)
-    if accepted is None:
-        accepted = strict_verdicts(lines, sources).filter("accepted")
-    parsed = with_numbers(parse_lines(lines.filter(F.col("line_no") > 1), sources))
-    return parsed.join(accepted.select("file_name"), "file_name", "left_semi")
+def strict_verdicts(lines: DataFrame, datasets: DataFrame) -> DataFrame:
+    """One row per loader file: source_id, file_name, accepted, data_rows, bad_rows."""
+    return verdicts(loader_lines(lines, datasets))
 
 
 def typed_columns(shape: Shape, extract_id: Column | int) -> list[Column]:
@@ -128,17 +118,33 @@ def typed_columns(shape: Shape, extract_id: Column | int) -> list[Column]:
     ]
 
 
-def stage(
-    lines: DataFrame,
-    datasets: DataFrame,
-    shape: Shape,
-    extract_id: Column | int = 0,
-    accepted: DataFrame | None = None,
-) -> DataFrame:
-    """Staging rows of every accepted file of ``shape``: source_id, file_name, line_no, the
-    labels untrimmed, year, measure, record_hash, extract_id."""
-    recs = accepted_records(lines, datasets, shape, accepted)
-    return recs.select("source_id", "file_name", "line_no", *typed_columns(shape, extract_id))
+def typed_lines(lines: DataFrame, datasets: DataFrame, *shapes: Shape) -> DataFrame:
+    """Every line of the files of ``shapes``, parsed once: source_id, file_name, line_no, shape, reason and
+    the staging columns of each shape, which are NULL in lines of other shapes."""
+    columns: dict[str, Column] = {}
+    for shape in shapes:
+        names = [*shape.labels, "year", shape.measure, "record_hash"]
+        for name, value in zip(names, typed_columns(shape, 0)):
+            own = F.col("shape") == shape.name
+            columns[name] = columns[name].when(own, value) if name in columns else F.when(own, value)
+    parsed = loader_lines(lines, datasets.filter(F.col("shape").isin(*(shape.name for shape in shapes))))
+    return parsed.select("source_id", "file_name", "line_no", "shape", "reason", *(c.alias(name) for name, c in columns.items()))
+
+
+def staged_from(typed: DataFrame, accepted: DataFrame, shape: Shape, extract_id: Column | int = 0) -> DataFrame:
+    """Staging rows of the ``accepted`` files: source_id, file_name, line_no, the labels untrimmed, year,
+    measure, record_hash, extract_id."""
+    records = typed.filter((F.col("line_no") > 1) & (F.col("shape") == shape.name))
+    eid = extract_id if isinstance(extract_id, Column) else F.lit(extract_id)
+    return records.join(accepted.select("file_name"), "file_name", "left_semi").select(
+        "source_id", "file_name", "line_no", *shape.labels, "year", shape.measure, "record_hash", eid.cast("bigint").alias("extract_id")
+    )
+
+
+def stage(lines: DataFrame, datasets: DataFrame, shape: Shape, extract_id: Column | int = 0) -> DataFrame:
+    """Staging rows of every file of ``shape`` that the strict load accepts, see :func:`staged_from`."""
+    typed = cut_lineage(typed_lines(lines, datasets, shape), "typed")
+    return staged_from(typed, verdicts(typed).filter("accepted"), shape, extract_id)
 
 
 def key_not_null(labels: tuple[str, ...] | list[str]) -> Column:

@@ -13,8 +13,9 @@ from tidemark.operators.staging import (
     files_with_duplicates,
     route_rows,
     route_stats,
-    stage,
-    strict_verdicts,
+    staged_from,
+    typed_lines,
+    verdicts,
 )
 from tidemark.operators.sequence import name_day, rank_within
 from tidemark.session import cut_lineage, work_path
@@ -67,27 +68,32 @@ def sources_of_shape(datasets: DataFrame, shape_name: str, staged_only: bool = F
     return out
 
 
+def typed_rows(t: Tables, shape_name: str) -> DataFrame:
+    """The parsed lines of a loader shape, materialised once; see :func:`parse_together`."""
+    return t.once(("typed", shape_name), lambda: cut_lineage(typed_lines(t.snapshot_lines, t.datasets, SHAPES[shape_name]), "typed"))
+
+
+def parse_together(t: Tables) -> None:
+    """Parse the lines of all loader shapes in one scan, for jobs that need them all."""
+    typed = cut_lineage(typed_lines(t.snapshot_lines, t.datasets, *SHAPES.values()), "typed")
+    for name in SHAPES:
+        t.once(("typed", name), lambda name=name: typed.filter(F.col("shape") == name))
+
+
 def loader_files(t: Tables, shape_name: str) -> DataFrame:
     """Every file of a loader shape with its strict-load verdict, run_ts and file_rank."""
 
     def make():
-        sources = sources_of_shape(t.datasets, shape_name)
-        verdicts = strict_verdicts(t.snapshot_lines, sources).withColumn("run_ts", name_time("file_name"))
+        files = verdicts(typed_rows(t, shape_name)).withColumn("run_ts", name_time("file_name"))
         # One small row per file, read by several later stages: computed once.
-        return cut_lineage(rank_within(verdicts, "source_id", ["file_name"], name_day(), "file_rank"), "files")
+        return cut_lineage(rank_within(files, "source_id", ["file_name"], name_day(), "file_rank"), "files")
 
     return t.once(("files", shape_name), make)
 
 
 def staged_rows(t: Tables, shape_name: str) -> DataFrame:
-    """Staging rows (extract_id 0) of every accepted file of a loader shape, materialised once."""
-
-    def make():
-        accepted = loader_files(t, shape_name).filter("accepted")
-        datasets = sources_of_shape(t.datasets, shape_name)
-        return cut_lineage(stage(t.snapshot_lines, datasets, SHAPES[shape_name], 0, accepted=accepted), "staged")
-
-    return t.once(("staged", shape_name), make)
+    """Staging rows (extract_id 0) of every accepted file of a loader shape."""
+    return staged_from(typed_rows(t, shape_name), loader_files(t, shape_name).filter("accepted"), SHAPES[shape_name])
 
 
 def lines_of(t: Tables, files: DataFrame) -> DataFrame:
@@ -104,16 +110,14 @@ def first_file(files: DataFrame) -> DataFrame:
 class Batch:
     """One snapshot file per source, staged for one target.
 
+    ``files`` has the verdicts on them, and ``typed`` their parsed lines (the job's own by default).
     ``clean`` are the clean rows; ``batches`` has one row per source: source_id, file_name,
     run_ts, extract_id, route_rows, failed and reason.
     """
 
-    def __init__(self, t: Tables, files: DataFrame, target: Target, extract_id: Column | int):
-        shape = target.shape
-        datasets = sources_of_shape(t.datasets, shape.name)
-        staged = stage(lines_of(t, files), datasets, shape, extract_id, accepted=files.filter("accepted"))
-        # Read by the statistics, the duplicate check and the merge: parsed once.
-        self.staged = staged = cut_lineage(staged, "staged")
+    def __init__(self, t: Tables, files: DataFrame, target: Target, extract_id: Column | int, typed: DataFrame | None = None):
+        typed = typed_rows(t, target.shape.name) if typed is None else typed
+        self.staged = staged = staged_from(typed, files.filter("accepted"), target.shape, extract_id)
         self.routed = route_rows(staged, target)
         self.clean = clean_rows(self.routed, target)
         stats = route_stats(staged, target)

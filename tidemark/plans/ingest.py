@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import name_time, truncate_error
 from tidemark.operators.history import merge_snapshot
 from tidemark.operators.replay import replay
-from tidemark.operators.staging import clean_rows, files_with_duplicates, route_stats, stage, strict_verdicts
+from tidemark.operators.staging import clean_rows, files_with_duplicates, route_stats, staged_from, typed_lines, verdicts
 from tidemark.plans.audit import LOG_COLUMNS, RAW_TO_STAGING, STAGING_TO_ODS, append_log_rows, pending
 from tidemark.plans.common import DEFAULT_RUN_TS, in_file_order, lines_of, sources_of_shape, ts_lit, write_table
 from tidemark.operators.sequence import name_day, rank_within
@@ -65,18 +65,17 @@ class Loads:
         self.t = t
         self.files = files
         datasets = staged_sources(t.datasets)
-        lines = lines_of(t, files)
-        verdicts = cut_lineage(strict_verdicts(lines, datasets).select("file_name", "accepted", "bad_rows"))
-        self.verdicts = files.join(verdicts, "file_name", "left")
-        accepted = verdicts.filter("accepted")
+        typed = cut_lineage(typed_lines(lines_of(t, files), datasets, *SHAPES.values()), "typed")
+        judged = cut_lineage(verdicts(typed).select("file_name", "accepted", "bad_rows"), "verdicts")
+        self.verdicts = files.join(judged, "file_name", "left")
+        accepted = judged.filter("accepted")
         eid = files.select("file_name", F.col("extract_id").alias("_eid"))
         self.staged = {}
         self.clean = {}
         self.stats = {}
         dup_parts = []
         for shape_name, shape in SHAPES.items():
-            s = stage(lines, sources_of_shape(datasets, shape_name), shape, 0, accepted=accepted)
-            s = cut_lineage(s.join(eid, "file_name").withColumn("extract_id", F.col("_eid")).drop("_eid"))
+            s = staged_from(typed, accepted, shape).join(eid, "file_name").withColumn("extract_id", F.col("_eid")).drop("_eid")
             self.staged[shape_name] = s
             for target in SHAPE_TARGETS[shape_name]:
                 clean = clean_rows(s.filter(target.route()), target)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import name_time
 from tidemark.operators import history as H
-from tidemark.operators.staging import strict_verdicts
+from tidemark.operators.staging import typed_lines, verdicts
 from tidemark.plans.common import (
     DEFAULT_EXTRACT_ID,
     DEFAULT_INSTANT,
@@ -55,8 +55,9 @@ def _oldest(t: Tables, extract_id: int) -> Batch:
     sources = sources_of_shape(t.datasets, "incidence")
     names = t.snapshot_lines.join(sources.select("source_id"), "source_id", "left_semi")
     first = cut_lineage(names.groupBy("source_id").agg(F.min("file_name").alias("file_name")), "first-files")
-    files = strict_verdicts(lines_of(t, first), sources).withColumn("run_ts", name_time("file_name"))
-    return Batch(t, cut_lineage(files, "files"), T, extract_id)
+    typed = cut_lineage(typed_lines(lines_of(t, first), sources, T.shape), "typed")
+    files = verdicts(typed).withColumn("run_ts", name_time("file_name"))
+    return Batch(t, cut_lineage(files, "files"), T, extract_id, typed)
 
 
 def _report(batch: Batch) -> DataFrame:

@@ -24,9 +24,19 @@ from tidemark.operators.staging import (
     loader_lines,
     route_stats,
     stage,
+    staged_from,
     strict_verdicts,
 )
-from tidemark.plans.common import DEFAULT_EXTRACT_ID, in_file_order, loader_files, sources_of_shape, staged_rows, write_table
+from tidemark.plans.common import (
+    DEFAULT_EXTRACT_ID,
+    in_file_order,
+    loader_files,
+    parse_together,
+    sources_of_shape,
+    staged_rows,
+    typed_rows,
+    write_table,
+)
 from tidemark.sources.snapshots import parse_lines, records, scan_delimited
 from tidemark.sources.tables import Tables
 from tidemark.spec import (
@@ -216,6 +226,7 @@ def rescale_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_route_stats(spark: SparkSession, data_dir: str, extract_id: int = DEFAULT_EXTRACT_ID) -> DataFrame:
     """Per accepted file and history target: rows on the route and their largest extract id."""
     t = Tables(spark, data_dir)
+    parse_together(t)
     parts = []
     for shape_name, targets in (("incidence", (INCIDENCE_TARGET,)), ("father_age", (AVERAGE_AGE_TARGET, FATHER_COUNTS_TARGET))):
         files = loader_files(t, shape_name).filter("accepted").select("source_id", "file_name")
@@ -244,6 +255,7 @@ def key_array(target) -> F.Column:
 def trim_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that collide among a file's clean rows once labels are trimmed, per target."""
     t = Tables(spark, data_dir)
+    parse_together(t)
     parts = []
     for target in (INCIDENCE_TARGET, AVERAGE_AGE_TARGET, FATHER_COUNTS_TARGET):
         staged = staged_rows(t, target.shape.name)
@@ -266,11 +278,9 @@ def replace_staging(spark: SparkSession, data_dir: str, extract_id: int = DEFAUL
     visible only once complete.
     """
     t = Tables(spark, data_dir)
-    sources = sources_of_shape(t.datasets, "incidence")
-    accepted = strict_verdicts(t.snapshot_lines, sources).filter("accepted")
+    accepted = loader_files(t, INCIDENCE.name).filter("accepted")
     last = accepted.groupBy("source_id").agg(F.max("file_name").alias("file_name"))
-    lines = t.snapshot_lines.join(last.select("file_name"), "file_name", "left_semi")
-    staged = stage(lines, sources, INCIDENCE, extract_id)
+    staged = staged_from(typed_rows(t, INCIDENCE.name), last, INCIDENCE, extract_id)
     written = write_table(in_file_order(staged), "staging-tables")
     return written.select("source_id", *_STAGED_INCIDENCE, "extract_id")
 
@@ -366,7 +376,7 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_label_frequencies(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def approx_label_frequencies(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """Per label position, the ``k`` most frequent trimmed labels with their counts.
 
     Counts are exact (a partial aggregation per map task); the per-position top-k then uses a

@@ -11,16 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.replay import replay
-from tidemark.operators.staging import clean_rows, files_with_duplicates, route_stats, stage
+from tidemark.operators.staging import clean_rows, files_with_duplicates, route_stats
 from tidemark.plans.common import (
-    DEFAULT_EXTRACT_ID,
-    lines_of,
     loader_files,
+    parse_together,
     staged_rows,
     sources_of_shape,
     write_table,
 )
-from tidemark.session import cut_lineage, work_path
+from tidemark.session import work_path
 from tidemark.sources.tables import Tables
 from tidemark.spec import AVERAGE_AGE_TARGET, FATHER_COUNTS_TARGET, INCIDENCE_TARGET, Target
 
@@ -28,15 +27,10 @@ from tidemark.spec import AVERAGE_AGE_TARGET, FATHER_COUNTS_TARGET, INCIDENCE_TA
 class TargetFiles:
     """The files of one target's shape with, per file, whether it merges and why not.
 
-    ``files`` needs source_id, file_name, run_ts, accepted and extract_id.  ``t`` is read only where
-    the files' ``staged`` rows aren't given.
+    ``files`` needs source_id, file_name, run_ts, accepted and extract_id; ``staged`` are their rows.
     """
 
-    def __init__(self, t: Tables | None, target: Target, files: DataFrame, staged: DataFrame | None = None):
-        if staged is None:
-            shape = target.shape
-            datasets = sources_of_shape(t.datasets, shape.name)
-            staged = cut_lineage(stage(lines_of(t, files), datasets, shape, 0, accepted=files.filter("accepted")))
+    def __init__(self, target: Target, files: DataFrame, staged: DataFrame):
         self.clean = clean_rows(staged.filter(target.route()), target)
         stats = route_stats(staged, target).select("file_name", "route_rows")
         dups = files_with_duplicates(self.clean, target).select("file_name").withColumn("_dup", F.lit(True))
@@ -70,22 +64,24 @@ def _files(t: Tables, shape_name: str, extract_id: Column | int | None) -> DataF
     return files.withColumn("extract_id", eid.cast("bigint"))
 
 
-def _father_age_history(spark: SparkSession, data_dir: str, target: Target, extract_id: int) -> DataFrame:
+def _father_age_history(spark: SparkSession, data_dir: str, target: Target, extract_id: int | None) -> DataFrame:
     t = Tables(spark, data_dir)
-    tf = TargetFiles(t, target, _files(t, "father_age", extract_id))
+    tf = TargetFiles(target, _files(t, "father_age", extract_id), staged_rows(t, "father_age"))
     return write_table(tf.history(target), f"history-{target.name}", partition_by=["is_current"])
 
 
-def history_average_age(spark: SparkSession, data_dir: str, extract_id: int = DEFAULT_EXTRACT_ID) -> DataFrame:
+def history_average_age(spark: SparkSession, data_dir: str, extract_id: int | None = None) -> DataFrame:
     """Type-2 history of the mean-age rows of every father-age source, built from all its files
     in name order, starting empty.  Files rejected or with a duplicate key are skipped; a file
-    without mean-age rows leaves the history as it is."""
+    without mean-age rows leaves the history as it is.  A version's extract_id is the rank by name of
+    the file that opened it among all of its source's files, unless one id is given for all."""
     return _father_age_history(spark, data_dir, AVERAGE_AGE_TARGET, extract_id)
 
 
-def history_father_counts(spark: SparkSession, data_dir: str, extract_id: int = DEFAULT_EXTRACT_ID) -> DataFrame:
+def history_father_counts(spark: SparkSession, data_dir: str, extract_id: int | None = None) -> DataFrame:
     """Type-2 history of the father counts (every non-average row, totals included) of every
-    father-age source, built from all its files in name order, starting empty."""
+    father-age source, built from all its files in name order, starting empty.  extract_id is as in
+    :func:`history_average_age`."""
     return _father_age_history(spark, data_dir, FATHER_COUNTS_TARGET, extract_id)
 
 
@@ -107,6 +103,7 @@ def _long_form(history: DataFrame, target: Target) -> DataFrame:
 def backfill_histories(t: Tables) -> dict[str, DataFrame]:
     """Per target, the history that merging every accepted file of every source in name order
     gives, starting empty, with extract_id = the file's rank within its source."""
+    parse_together(t)
     out = {}
     for target, shape_name in (
         (INCIDENCE_TARGET, "incidence"),
@@ -114,7 +111,7 @@ def backfill_histories(t: Tables) -> dict[str, DataFrame]:
         (FATHER_COUNTS_TARGET, "father_age"),
     ):
         files = _files(t, shape_name, None)
-        out[target.name] = TargetFiles(t, target, files, staged_rows(t, shape_name)).history(target)
+        out[target.name] = TargetFiles(target, files, staged_rows(t, shape_name)).history(target)
     return out
 
 
@@ -128,7 +125,7 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rebuild(t: Tables) -> TargetFiles:
-    return TargetFiles(t, INCIDENCE_TARGET, _files(t, "incidence", None))
+    return TargetFiles(INCIDENCE_TARGET, _files(t, "incidence", None), staged_rows(t, "incidence"))
 
 
 def rebuild_skipped_files(spark: SparkSession, data_dir: str) -> DataFrame:

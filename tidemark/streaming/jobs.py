@@ -49,7 +49,7 @@ def _replayed(rows: DataFrame) -> DataFrame:
         "run_ts", name_time("file_name")
     )
     staged = rows.filter(F.col("line_no") > 1).join(files.filter("accepted").select("file_name"), "file_name", "left_semi")
-    return TargetFiles(None, INCIDENCE_TARGET, files, staged).history(INCIDENCE_TARGET)
+    return TargetFiles(INCIDENCE_TARGET, files, staged).history(INCIDENCE_TARGET)
 
 
 def ingest_snapshot_stream(lines: DataFrame, datasets: DataFrame, root: str) -> DataFrame:
