@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.staging import strict_verdicts
 from tidemark.plans import records, replays
+from tidemark.sources import landing
 from tidemark.sources.extract import fetch_responses
 from tidemark.sources.landing import land_files, land_responses, read_landed
 from tidemark.streaming import jobs
@@ -31,8 +32,23 @@ def test_landed_files_read_back_to_their_lines(spark, small, tmp_path):
         assert data.decode("utf-8").split("\n")[:-1] == text
         assert landed[name].n_lines == len(text)
         assert landed[name].n_bytes == len(data)
-    again = {r.file_name for r in land_files(lines, str(tmp_path)).collect()}
-    assert again == set(stored)
+    more = lines.limit(1).select(F.lit("S0").alias("source_id"), F.lit("S0_20240101_000000.csv").alias("file_name"), "line_no", F.lit("é").alias("line"))
+    again = land_files(lines.select(*more.columns).union(more), str(tmp_path)).collect()
+    assert [(r.file_name, r.n_lines, r.n_bytes) for r in again] == [("S0_20240101_000000.csv", 1, 3)]
+
+
+def test_a_repeated_task_lists_what_its_first_attempt_moved(spark, tmp_path):
+    # Made-up files: one is new, one was there before, and one was moved before the first attempt broke off.
+    import pyarrow as pa
+
+    for place in ("run/files/a", "run/files/b", "raw/S/b", "raw/S/c"):
+        (tmp_path / place).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / place).write_text(place)
+    rows = pa.RecordBatch.from_pylist([{"source_id": "S", "file_name": n, "waiting": f"files/{n}"} for n in "abc"])
+    for _ in range(2):
+        listed = next(landing._publisher(str(tmp_path), "run")([rows]))
+        assert listed.column("file_name").to_pylist() == ["a", "c"]
+    assert (tmp_path / "raw/S/b").read_text() == "raw/S/b" and (tmp_path / "raw/S/a").read_text() == "run/files/a"
 
 
 def test_gzip_scan_equals_plain_scan(spark, medium):

@@ -398,13 +398,14 @@ def approx_label_frequencies(spark: SparkSession, data_dir: str, k: int = 100) -
 
 def land_raw(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write every stored snapshot as a text file in its source's landing folder under ``root``
-    (a new folder in the shared work area by default), byte for byte, and list what was written."""
+    (a new folder in the shared work area by default), byte for byte, and list what was written.
+    Files that were there before are neither changed nor listed."""
     from tidemark.session import work_path
     from tidemark.sources.landing import land_files
 
     t = Tables(spark, data_dir)
     target = root or work_path(spark, "landing")
-    return write_table(land_files(t.snapshot_lines, target), "landed-files")
+    return land_files(t.snapshot_lines, target)
 
 
 def scan_csv_gzip(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -416,7 +417,7 @@ def scan_csv_gzip(spark: SparkSession, data_dir: str, root: str | None = None) -
     t = Tables(spark, data_dir)
     target = root or work_path(spark, "landing-gzip")
     gz = t.snapshot_lines.filter(F.col("file_name").endswith(".csv.gz"))
-    landed = write_table(land_files(gz, target), "landed-gzip-files")
-    if landed.limit(1).count() == 0:
+    land_files(gz, target)
+    if gz.isEmpty():
         return spark.createDataFrame([], "source_id string, file_name string, line_no int, fields array<string>, n_fields int")
     return scan_landed(read_landed(spark, f"{target.rstrip('/')}/raw/*/*.csv.gz").drop("path"), t.datasets)

@@ -1,30 +1,32 @@
 """Landing snapshots as files and reading landed files back.
 
-Writing is done on the executors: lines are hash-partitioned by file and sorted by line number
-within each partition, and each task streams its files out through Arrow's filesystem layer
-(local disk, HDFS or object stores alike), one file at a time, so memory stays bounded however large
-a file is.  Each file is written under a temporary name and moved into place, and a file that
-already exists is never overwritten, so a retried task does no harm.
+Snapshots are written through ``snapshot_files``, a sink for Spark's DataFrame writer.  Each task streams
+its files out one at a time through Arrow's filesystem layer (local disk, HDFS or object stores alike),
+so memory stays bounded however large a file is.  The files wait in a folder of the run's own, and a task
+reports them in its commit message.  Only files of committed tasks are then moved into place, so a
+repeated task leaves nothing twice and loses nothing, and a file that was there before is never touched.
 """
 
 from __future__ import annotations
 
 import re
 import sys
+import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from tidemark.functions import clean_line, split_fields
+from tidemark.session import cut_lineage
 
 # The functions below run on executors; ship them with the job so that workers need only
 # pyspark and pyarrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LANDED_SCHEMA = "source_id string, file_name string, path string, n_lines bigint, n_bytes bigint"
-
-
 def _filesystem(root: str):
     from pyarrow import fs
 
@@ -44,112 +46,128 @@ def _check_shared(spark: SparkSession, root: str) -> None:
         raise ValueError(f"{root} has no scheme: on a cluster every executor would write it to its own disk")
 
 
-def _writer(root: str):
-    def write(batches):
-        import itertools
-        import uuid
+LISTED_SCHEMA = "source_id string, file_name string, waiting string, n_lines bigint, n_bytes bigint"
 
-        import pyarrow as pa
-        from pyarrow import fs
 
-        filesystem, base = _filesystem(root)
-        out = {k: [] for k in ("source_id", "file_name", "path", "n_lines", "n_bytes")}
-        state = {"key": None}
-
-        def finish():
-            key = state["key"]
-            if key is None:
-                return
-            sid, name = key
-            stream, tmp, path, n_lines, n_bytes = state["stream"], state["tmp"], state["path"], state["n"], state["b"]
-            if stream is not None:
-                stream.close()
-                if filesystem.get_file_info(path).type == fs.FileType.NotFound:
-                    filesystem.move(tmp, path)
-                else:
-                    filesystem.delete_file(tmp)
-            for k, v in zip(out, (sid, name, state["shown"], n_lines, n_bytes)):
-                out[k].append(v)
-            state["key"] = None
+@dataclass
+class Listed(WriterCommitMessage):
+    """Where a task has listed the files it wrote; None if it wrote none."""
 
-        for batch in batches:
-            rows = zip(*(batch.column(i).to_pylist() for i in range(4)))
-            for key, group in itertools.groupby(rows, key=lambda r: (r[0], r[1])):
-                if key != state["key"]:
-                    finish()
-                    sid, name = key
-                    directory = f"{base.rstrip('/')}/raw/{sid}"
-                    path = f"{directory}/{name}"
-                    shown = f"{root.rstrip('/')}/raw/{sid}/{name}"
-                    filesystem.create_dir(directory, recursive=True)
-                    exists = filesystem.get_file_info(path).type != fs.FileType.NotFound
-                    tmp = f"{path}.tmp-{uuid.uuid4().hex}"
-                    stream = None if exists else filesystem.open_output_stream(
-                        tmp, compression="gzip" if name.endswith(".gz") else None
-                    )
-                    state.update(key=key, stream=stream, tmp=tmp, path=path, shown=shown, n=0, b=0)
-                data = "".join(r[3] + "\n" for r in group).encode("utf-8")
-                if state["stream"] is not None:
-                    state["stream"].write(data)
-                state["n"] += data.count(b"\n")
-                state["b"] += len(data)
-        finish()
-        yield pa.RecordBatch.from_pydict(
-            out,
-            schema=pa.schema(
-                [("source_id", pa.string()), ("file_name", pa.string()), ("path", pa.string()),
-                 ("n_lines", pa.int64()), ("n_bytes", pa.int64())]
-            ),
-        )
-
-    return write
+    listing: str | None
 
 
-def land_files(lines: DataFrame, root: str) -> DataFrame:
-    """Write every snapshot in ``lines`` as <root>/raw/<source_id>/<file_name>: its lines in
-    line_no order, each followed by a line feed, UTF-8, gzip-compressed for .csv.gz names.
+class SnapshotFiles(DataSource):
+    """The sink ``snapshot_files`` for rows (source_id, file_name, data), ordered by file within each task.
 
-    Returns one row per file: source_id, file_name, path, n_lines, n_bytes (uncompressed).
-    """
-    _check_shared(lines.sparkSession, root)
-    ordered = (
-        lines.select("source_id", "file_name", "line_no", "line")
-        .repartition("file_name")
-        .sortWithinPartitions("file_name", "line_no")
-    )
-    return ordered.mapInArrow(_writer(root), LANDED_SCHEMA)
+    Option ``run`` names the run's folder under the path.  With option ``compress``, files named .gz
+    are gzip-compressed.  :func:`land` moves the files into place."""
 
+    @classmethod
+    def name(cls) -> str:
+        return "snapshot_files"
 
-def land_responses(responses: DataFrame, root: str) -> DataFrame:
-    """Write fetched responses (source_id, file_name, content) unchanged as
-    <root>/raw/<source_id>/<file_name>, for :func:`read_landed` to read.
+    def writer(self, schema, overwrite: bool) -> FileWriter:
+        return FileWriter(f"{self.options['path'].rstrip('/')}/{self.options['run']}", self.options.get("compress") == "true")
 
-    Returns one row per file: source_id, file_name, path, n_bytes.
-    """
-    _check_shared(responses.sparkSession, root)
 
-    def write(batches):
-        import uuid
+class FileWriter(DataSourceArrowWriter):
+    def __init__(self, folder: str, compress: bool):
+        self.folder = folder
+        self.compress = compress
 
+    def write(self, batches: Iterator) -> Listed:
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        filesystem, folder = _filesystem(self.folder)
+        written, stream = [], None
+        for batch in batches:
+            for source, name, data in zip(*(batch.column(c).to_pylist() for c in ("source_id", "file_name", "data"))):
+                if not written or written[-1]["file_name"] != name or written[-1]["source_id"] != source:
+                    if stream:
+                        stream.close()
+                    waiting = f"files/{uuid.uuid4().hex}"
+                    filesystem.create_dir(f"{folder}/files", recursive=True)
+                    packed = "gzip" if self.compress and name.endswith(".gz") else None
+                    stream = filesystem.open_output_stream(f"{folder}/{waiting}", compression=packed)
+                    written.append({"source_id": source, "file_name": name, "waiting": waiting, "n_lines": 0, "n_bytes": 0})
+                stream.write(data)
+                written[-1]["n_lines"] += data.count(b"\n")
+                written[-1]["n_bytes"] += len(data)
+        if not written:
+            return Listed(None)
+        stream.close()
+        listing = f"{uuid.uuid4().hex}.parquet"
+        filesystem.create_dir(f"{folder}/tasks", recursive=True)
+        pq.write_table(pa.Table.from_pylist(written), f"{folder}/tasks/{listing}", filesystem=filesystem)
+        return Listed(listing)
+
+    def commit(self, messages: list) -> None:
+        filesystem, folder = _filesystem(self.folder)
+        filesystem.create_dir(f"{folder}/committed", recursive=True)
+        for message in messages:
+            if message and message.listing:
+                filesystem.move(f"{folder}/tasks/{message.listing}", f"{folder}/committed/{message.listing}")
+
+    def abort(self, messages: list) -> None:
+        """Nothing was moved into place, and nobody reads the run's folder."""
+
+
+def _publisher(root: str, run: str):
+    def publish(batches):
         import pyarrow as pa
         from pyarrow import fs
 
         filesystem, base = _filesystem(root)
+        base = base.rstrip("/")
+
+        def there(path: str) -> bool:
+            return filesystem.get_file_info(path).type != fs.FileType.NotFound
+
+        def move(row: dict) -> bool:
+            waiting, place = f"{base}/{run}/{row['waiting']}", f"{base}/raw/{row['source_id']}/{row['file_name']}"
+            if not there(waiting):
+                return True  # moved by an earlier attempt of this task
+            if there(place):
+                return False
+            filesystem.create_dir(place.rpartition("/")[0], recursive=True)
+            filesystem.move(waiting, place)
+            return True
+
         for batch in batches:
-            for source, name, content in zip(*(column.to_pylist() for column in batch.columns)):
-                place = f"raw/{source}/{name}"
-                path = f"{base.rstrip('/')}/{place}"
-                filesystem.create_dir(path.rpartition("/")[0], recursive=True)
-                if filesystem.get_file_info(path).type == fs.FileType.NotFound:
-                    part = f"{path}.tmp-{uuid.uuid4().hex}"
-                    with filesystem.open_output_stream(part, compression=None) as stream:
-                        stream.write(content)
-                    filesystem.move(part, path)
-                row = {"source_id": source, "file_name": name, "path": f"{root.rstrip('/')}/{place}", "n_bytes": len(content)}
-                yield pa.RecordBatch.from_pylist([row])
-
-    kept = responses.select("source_id", "file_name", "content")
-    return kept.mapInArrow(write, "source_id string, file_name string, path string, n_bytes bigint")
+            yield pa.RecordBatch.from_pylist([row for row in batch.to_pylist() if move(row)], schema=batch.schema)
+
+    return publish
+
+
+def land(rows: DataFrame, root: str, data: Column, order: list[str], compress: bool) -> DataFrame:
+    """Write each snapshot's pieces of ``data``, in ``order``, as <root>/raw/<source_id>/<file_name>.
+
+    Returns one row for each file that this call wrote: source_id, file_name, path, n_lines, n_bytes."""
+    spark, root = rows.sparkSession, root.rstrip("/")
+    _check_shared(spark, root)
+    spark.dataSource.register(SnapshotFiles)
+    run = f"_landing-{uuid.uuid4().hex}"
+    dealt = rows.repartition("file_name").sortWithinPartitions("source_id", "file_name", *order)
+    pieces = dealt.select("source_id", "file_name", data.alias("data"))
+    pieces.write.format("snapshot_files").mode("append").options(run=run, compress=compress).save(root)
+    listed = spark.read.schema(LISTED_SCHEMA).parquet(f"{root}/{run}/committed")
+    # Written, so that files are moved once whatever is done with the list.
+    moved = cut_lineage(listed.mapInArrow(_publisher(root, run), LISTED_SCHEMA), "landed")
+    path = F.concat(F.lit(f"{root}/raw/"), "source_id", F.lit("/"), "file_name")
+    return moved.select("source_id", "file_name", path.alias("path"), "n_lines", "n_bytes")
+
+
+def land_files(lines: DataFrame, root: str) -> DataFrame:
+    """Write every snapshot in ``lines`` as a text file: its lines in line_no order, each followed by a
+    line feed, UTF-8, gzip-compressed for .csv.gz names.  See :func:`land`; n_bytes is uncompressed."""
+    return land(lines, root, F.concat("line", F.lit("\n")).cast("binary"), ["line_no"], compress=True)
+
+
+def land_responses(responses: DataFrame, root: str) -> DataFrame:
+    """Write fetched responses (source_id, file_name, content) unchanged, for :func:`read_landed` to read.
+    See :func:`land`."""
+    return land(responses, root, F.col("content"), [], compress=False)
 
 
 def read_landed(spark: SparkSession, paths: list[str] | str) -> DataFrame:
