@@ -61,11 +61,11 @@ def test_backlog_catchup_matches_model(spark, folder):
 
 def test_resume_after_crash_equals_one_run(spark, folder):
     from tidemark.plans.common import DEFAULT_RUN_TS
-    from tidemark.sources.tables import Tables
+    from tidemark.sources.batches import LoaderTables
     import datetime as dt
 
     resumed = ingest.resume_after_crash(spark, folder)
-    whole = ingest.run_once(Tables(spark, folder), DEFAULT_RUN_TS + dt.timedelta(hours=1)).histories["incidence"]
+    whole = ingest.run_once(LoaderTables(spark, folder), DEFAULT_RUN_TS + dt.timedelta(hours=1)).histories["incidence"]
     assert _history_rows(resumed.collect()) == _history_rows(whole.collect())
 
 
@@ -189,9 +189,9 @@ def test_a_history_table_without_a_merge_fails(spark, folder):
     import datetime as dt
 
     from tidemark.plans.ingest import run_once
-    from tidemark.sources.tables import Tables
+    from tidemark.sources.batches import LoaderTables
 
-    t = Tables(spark, folder)
+    t = LoaderTables(spark, folder)
     renamed = t.datasets.withColumn("history_targets", F.transform("history_targets", lambda x: F.concat(x, F.lit("_OLD"))))
     t._made[("table", "datasets")] = renamed
     audit = run_once(t, dt.datetime(2027, 1, 1)).audit.where("step_name = 'staging_to_ods' AND target_table IS NOT NULL")
@@ -222,3 +222,44 @@ def test_runs_under_one_root_continue_each_other(spark, small, tmp_path):
 
     one = sorted(loaded)[0]
     assert {r.source_id for r in ingest_snapshot_run(spark, small, only=[one]).collect()} == {one}
+
+
+def test_a_run_writes_only_rows_of_the_sources_it_merges(spark, small, tmp_path):
+    """A run of one source, against a run of all: equal for that source, and no other row is written."""
+    import datetime as dt
+
+    import pytest
+
+    from tidemark.sources.batches import LoaderTables
+    from tidemark.spec import INCIDENCE_TARGET
+
+    root, at = str(tmp_path), dt.datetime(2027, 1, 1)
+    with pytest.raises(ValueError, match="nobody"):
+        ingest.ingest_snapshot_run(spark, small, at, root, ["nobody"])
+    whole = ingest.run_once(LoaderTables(spark, small), at)
+    merged = {r.source_id for r in whole.audit.collect() if r.status == "SUCCESS" and r.target_table.endswith("_HISTORY_INCIDENCE")}
+    one = min(merged)
+    stored = LoaderTables(spark, small, root).history(INCIDENCE_TARGET).collect()
+    ingest.ingest_snapshot_run(spark, small, at, root, [one, one])
+    written = spark.read.parquet(f"{root}/history-incidence").filter("batch > 0").collect()
+    assert {r.source_id for r in written} == {one}
+    assert all(r.is_current or r.valid_to == at for r in written)
+    after = _history_rows(LoaderTables(spark, small, root).history(INCIDENCE_TARGET).collect())
+    expected = whole.histories["incidence"].filter(F.col("source_id") == one).collect() + [r for r in stored if r.source_id != one]
+    assert after == _history_rows(expected)
+
+
+def test_consecutive_runs(spark, folder):
+    rows = sorted(ingest.consecutive_runs(spark, folder).collect(), key=lambda r: r.log_key)
+    runs = defaultdict(list)
+    for r in rows:
+        runs[r.extract_id].append(r)
+    assert [r.log_key for r in rows] == list(range(rows[0].log_key, rows[0].log_key + len(rows)))
+    (first, a), (second, b), (third, c) = sorted(runs.items())
+    assert (second, third) == (first + 1, first + 2)
+    assert [tuple(r) for r in a] == [tuple(r) for r in ingest.ingest_snapshot_run(spark, folder).orderBy("log_key").collect()]
+    assert all((r.error_message is not None) == (r.status == "FAILED") for r in rows)
+    failed = {r.source_id for r in b if r.status == "FAILED"}
+    assert not failed & {r.source_id for r in c}
+    done = [(r.source_id, r.source_file) for r in rows if r.step_name == "raw_to_staging" and r.status == "SUCCESS"]
+    assert len(done) == len(set(done))

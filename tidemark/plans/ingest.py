@@ -4,14 +4,15 @@ archive them and log each step.
 A run's outcome per source and step (staged or rejected, merged or failed on a duplicate key) is
 computed for all sources at once as a DataFrame of events.  The rule that the first failure ends
 the run, or a source's catch-up, is a comparison with the first failing position, found with one
-aggregate; the writes that follow use only the events that survive it.  Every table a run writes
-goes to a new folder, so it becomes visible only when complete, and a crashed run leaves earlier
-tables untouched.  Given a root, a run starts from what earlier runs have committed there.
+aggregate; the writes that follow use only the events that survive it.  A run starts from what earlier
+runs have committed under the same root, and adds a folder of rows to each table it changes.  They are
+seen once the run is committed, so a crashed run leaves everything as it was.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,10 @@ from tidemark.operators.staging import clean_rows, files_with_duplicates, route_
 from tidemark.plans.audit import LOG_COLUMNS, RAW_TO_STAGING, STAGING_TO_ODS, append_log_rows, pending
 from tidemark.plans.common import DEFAULT_RUN_TS, in_file_order, lines_of, sources_of_shape, ts_lit, write_table
 from tidemark.operators.sequence import name_day, rank_within
-from tidemark.session import cut_lineage
+from tidemark.session import cut_lineage, work_path
 from tidemark.sources.batches import LoaderTables
 from tidemark.sources.tables import Tables
-from tidemark.spec import SHAPE_TARGETS, SHAPES, TARGETS, TS, Target
+from tidemark.spec import SHAPE_TARGETS, SHAPES, TARGETS, TS
 
 # History target tables are named <schema>.<source>_HISTORY_<TARGET>.
 _TARGET_SUFFIXES = {
@@ -194,87 +195,87 @@ def _archive_events(events: DataFrame, file_events: DataFrame, at: Column) -> Da
     )
 
 
-def _next_extract_id(t: Tables, runs: DataFrame | None = None) -> Column:
+def _next_extract_id(t: Tables) -> Column:
     ids = t.load_log.select("extract_id")
-    if runs is not None:
-        ids = ids.unionByName(runs.select("extract_id"))
+    if isinstance(t, LoaderTables):
+        ids = ids.unionByName(t.started.select("extract_id"))
     return ids.agg((F.coalesce(F.max("extract_id"), F.lit(0)) + 1).cast("bigint").alias("_e"))
 
 
 class RunResult:
-    def __init__(self, marker, audit, histories, staging, archive):
-        self.marker = marker
+    def __init__(self, audit, histories, staging, archive):
         self.audit = audit
         self.histories = histories
         self.staging = staging
         self.archive = archive
 
 
-def _history_before(t: Tables, target: Target) -> DataFrame:
-    kept = t.history(target) if isinstance(t, LoaderTables) else None
-    if kept is not None:
-        return kept
-    if target.name != "incidence":
-        return target.empty_history(t.spark)
-    sources = sources_of_shape(t.datasets, "incidence").select("source_id")
-    return t.incidence_history.join(sources, "source_id", "left_semi").select(*target.history_columns)
+def listed_sources(datasets: DataFrame, only: list[str] | DataFrame | None) -> DataFrame:
+    """The registered sources that ``only`` lists, by id or in a column ``source_id``: each once, and all
+    for None.  An unknown id is an error."""
+    if only is None:
+        return datasets
+    if isinstance(only, DataFrame):
+        ids = only.select("source_id")
+    else:
+        ids = datasets.sparkSession.createDataFrame([(source,) for source in only], "source_id string")
+    unknown = ids.join(datasets, "source_id", "left_anti").limit(10).collect()
+    if unknown:
+        raise ValueError(f"unknown sources: {', '.join(sorted({str(r.source_id) for r in unknown}))}")
+    return datasets.join(ids, "source_id", "left_semi")
+
+
+def merge_loads(t: LoaderTables, loads: Loads, events: DataFrame, run_id: int) -> dict[str, DataFrame]:
+    """Merge every file whose merge succeeds in ``events`` into its histories.  Returns per target the rows
+    this run writes; other sources are neither read nor written."""
+    written = {}
+    for target_name, target in TARGETS.items():
+        merged = events.filter((F.col("target") == target_name) & (F.col("status") == "SUCCESS")).select("file_name")
+        batches = (
+            loads.files.join(merged, "file_name", "left_semi")
+            .join(loads.stats[target_name], "file_name")
+            .filter("route_rows > 0")
+            .select("source_id", "file_name", "run_ts", "extract_id", "route_rows", F.lit(False).alias("failed"))
+        )
+        batches = cut_lineage(batches, "batches")
+        current = t.history(target).filter("is_current").join(batches, "source_id", "left_semi")
+        rows = merge_snapshot(current, loads.clean[target_name], batches, target)
+        written[target_name] = t.add_history(target, rows, batches, run_id)
+    return written
 
 
 def run_once(
-    t: Tables,
+    t: LoaderTables,
     run_ts: dt.datetime,
-    runs: DataFrame | None = None,
     stop_after_staging: bool = False,
-    only: list[str] | None = None,
+    only: list[str] | DataFrame | None = None,
 ) -> RunResult:
     """One scheduled run over every staged source, in ascending source_id.
 
-    ``runs`` holds run markers of earlier, possibly crashed, runs so their ids are never reused
-    (:class:`LoaderTables` bring their own).  ``only`` names the sources to load; others stay as they are.
-    With ``stop_after_staging`` the run halts after the first source's staging write, as a crash
-    would, and writes nothing else.
+    ``only`` lists the sources to load; others stay as they are, and an unknown one fails the run before it
+    changes anything.  With ``stop_after_staging`` the run halts after the first source's staging write, as
+    a crash would, and writes nothing else.  ``histories`` of the result are the whole histories afterwards.
     """
-    kept = isinstance(t, LoaderTables)
-    e = _next_extract_id(t, t.started if kept else runs)
-    marker = e.select(F.col("_e").alias("extract_id"), ts_lit(run_ts).alias("run_ts"), F.lit("STARTED").alias("status"))
-    marker = write_table(marker, "run-marker")
-    run_id = marker.first().extract_id
-
-    def write(df: DataFrame, name: str) -> DataFrame:
-        return t.add(name, df, run_id) if kept else write_table(df, name)
-
-    if kept:
-        write(marker, "started")
-    eid = marker.select(F.col("extract_id").alias("_e"))
+    sources = staged_sources(listed_sources(t.datasets, only)).select("source_id", "staging_table")
+    run_id = _next_extract_id(t).first()._e
+    marker = t.spark.range(1).select(F.lit(run_id).cast("bigint").alias("extract_id"), ts_lit(run_ts).alias("run_ts"), F.lit("STARTED").alias("status"))
+    t.add("started", marker, run_id)
 
+    of_run = [F.lit(run_id).cast("bigint").alias("extract_id"), ts_lit(run_ts).alias("run_ts"), F.lit(1).alias("pos")]
     nxt = pending(t.file_events, t.load_log).groupBy("source_id").agg(F.min("file_name").alias("file_name"))
-    sources = staged_sources(t.datasets).select("source_id", "staging_table")
-    if only is not None:
-        sources = sources.filter(F.col("source_id").isin(only))
-    chosen = (
-        nxt.join(sources.select("source_id"), "source_id", "left_semi")
-        .crossJoin(F.broadcast(eid))
-        .select("source_id", "file_name", F.col("_e").alias("extract_id"), ts_lit(run_ts).alias("run_ts"), F.lit(1).alias("pos"))
-    )
+    chosen = cut_lineage(nxt.join(sources, "source_id", "left_semi").select("source_id", "file_name", *of_run), "chosen")
     loads = Loads(t, chosen)
-    steps = run_steps(t.datasets)
-    events = loads.events(steps)
-    skipped = (
-        sources.join(chosen, "source_id", "left_anti")
-        .crossJoin(F.broadcast(eid))
-        .select(
-            "source_id",
-            F.lit(None).cast("string").alias("file_name"),
-            F.lit(1).alias("pos"),
-            F.col("_e").alias("extract_id"),
-            ts_lit(run_ts).alias("run_ts"),
-            F.lit(0).alias("step"),
-            F.lit(RAW_TO_STAGING).alias("step_name"),
-            F.col("staging_table").alias("target_table"),
-            F.lit(None).cast("string").alias("target"),
-            F.lit("SKIPPED").alias("status"),
-            F.lit(None).cast("string").alias("error_message"),
-        )
+    events = loads.events(run_steps(t.datasets))
+    skipped = sources.join(chosen, "source_id", "left_anti").select(
+        "source_id",
+        F.lit(None).cast("string").alias("file_name"),
+        *of_run,
+        F.lit(0).alias("step"),
+        F.lit(RAW_TO_STAGING).alias("step_name"),
+        F.col("staging_table").alias("target_table"),
+        F.lit(None).cast("string").alias("target"),
+        F.lit("SKIPPED").alias("status"),
+        F.lit(None).cast("string").alias("error_message"),
     )
     events = cut_lineage(_cut_at_first_failure(events.unionByName(skipped), [], ["source_id", "step"]), "run-events")
 
@@ -285,34 +286,15 @@ def run_once(
         if stop_after_staging:
             first = chosen.agg(F.min("source_id").alias("source_id"))
             rows = rows.join(first, "source_id", "left_semi")
-        staging[shape_name] = write(in_file_order(rows), f"staging-{shape_name}")
+        staging[shape_name] = t.add(f"staging-{shape_name}", in_file_order(rows), run_id)
     if stop_after_staging:
-        return RunResult(marker, None, {}, staging, None)
+        return RunResult(None, {}, staging, None)
 
-    histories = {}
-    for target_name, target in TARGETS.items():
-        merged = events.filter((F.col("target") == target_name) & (F.col("status") == "SUCCESS"))
-        batches = (
-            chosen.join(merged.select("file_name"), "file_name", "left_semi")
-            .join(loads.stats[target_name], "file_name", "left")
-            .select(
-                "source_id",
-                "file_name",
-                "run_ts",
-                "extract_id",
-                F.coalesce(F.col("route_rows"), F.lit(0)).alias("route_rows"),
-                F.lit(False).alias("failed"),
-            )
-        )
-        merged = merge_snapshot(_history_before(t, target), loads.clean[target_name], batches, target)
-        histories[target_name] = write(merged, f"history-{target_name}")
-
-    archive = write(_archive_events(events, t.file_events, ts_lit(run_ts)), "file_events")
-    audit = append_log_rows(t.load_log, _log_rows(events, ts_lit(run_ts)), ["source_id", "step"])
-    if kept:
-        write(audit, "load_log")
-        write(marker.select("extract_id"), "committed")
-    return RunResult(marker, audit, histories, staging, archive)
+    merge_loads(t, loads, events, run_id)
+    archive = t.add("file_events", _archive_events(events, t.file_events, ts_lit(run_ts)), run_id)
+    audit = t.add("load_log", append_log_rows(t.load_log, _log_rows(events, ts_lit(run_ts)), ["source_id", "step"]), run_id)
+    t.add("committed", marker.select("extract_id"), run_id)
+    return RunResult(audit, {name: t.history(target) for name, target in TARGETS.items()}, staging, archive)
 
 
 def ingest_snapshot_run(
@@ -320,16 +302,15 @@ def ingest_snapshot_run(
     data_dir: str,
     run_ts: dt.datetime = DEFAULT_RUN_TS,
     root: str | None = None,
-    only: list[str] | None = None,
+    only: list[str] | DataFrame | None = None,
 ) -> DataFrame:
     """One scheduled run: each staged source's oldest pending snapshot is staged, merged into every
     history target, archived and logged; the first failure ends the run.  Returns the audit rows
     the run appends.
 
-    With ``root``, a shared folder, the run goes on from the runs committed there and is kept there
-    itself; one run at a time may use it.  ``only`` limits the run to the named sources."""
-    t = LoaderTables(spark, data_dir, root) if root else Tables(spark, data_dir)
-    return run_once(t, run_ts, only=only).audit.select(*LOG_COLUMNS)
+    The run goes on from the runs committed under ``root``, a shared folder (a new one by default), and is
+    kept there itself; one run at a time may use it.  ``only`` lists the sources to load."""
+    return run_once(LoaderTables(spark, data_dir, root), run_ts, only=only).audit.select(*LOG_COLUMNS)
 
 
 def append_audit(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -338,6 +319,18 @@ def append_audit(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAU
     return ingest_snapshot_run(spark, data_dir, run_ts)
 
 
+def consecutive_runs(spark: SparkSession, data_dir: str, first_ts: dt.datetime = DEFAULT_RUN_TS, root: str | None = None) -> DataFrame:
+    """Three daily runs, each going on from the log, archive and histories of those before it, and the
+    audit rows of all three.  The last run leaves out the source whose failure ended the second, as an
+    operator would until its file is mended."""
+    root = root or work_path(spark, "runs")
+    audits = [ingest_snapshot_run(spark, data_dir, first_ts + dt.timedelta(days=day), root) for day in range(2)]
+    staged = staged_sources(Tables(spark, data_dir).datasets)
+    sound = staged.join(audits[1].filter("status = 'FAILED'"), "source_id", "left_anti")
+    audits.append(ingest_snapshot_run(spark, data_dir, first_ts + dt.timedelta(days=2), root, sound))
+    return reduce(DataFrame.unionByName, audits)
+
+
 def resume_after_crash(
     spark: SparkSession,
     data_dir: str,
@@ -350,9 +343,9 @@ def resume_after_crash(
     second run draws an id past the marker and does the whole job.  Returns the incidence
     history after the second run.
     """
-    t = Tables(spark, data_dir)
-    crashed = run_once(t, first_ts, stop_after_staging=True)
-    return run_once(t, second_ts, runs=crashed.marker).histories["incidence"]
+    root = work_path(spark, "runs")
+    run_once(LoaderTables(spark, data_dir, root), first_ts, stop_after_staging=True)
+    return run_once(LoaderTables(spark, data_dir, root), second_ts).histories["incidence"]
 
 
 def backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
