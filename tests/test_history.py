@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.history import close_flagged, merge_snapshot, open_versions
+from tidemark.operators.history import close_flagged, merge_snapshot, open_versions, undo_last_load
 from tidemark.plans.common import Batch, loader_files
 from tidemark.plans.replays import backfill_histories
 from tidemark.sources.tables import Tables
@@ -124,3 +124,9 @@ def test_parts_add_up_to_the_merge(spark, golden):
     parts = closed.unionByName(opened)
     merged = merge_snapshot(base, batch.clean, batch.batches, T)
     assert sorted(map(tuple, parts.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_undoing_a_merge_restores_the_history(spark, golden):
+    for upto in (2, 4, 5):
+        before, after = _merge_files(spark, golden, upto - 1), _merge_files(spark, golden, upto)
+        assert sorted(map(tuple, undo_last_load(after).collect())) == sorted(map(tuple, before.collect()))

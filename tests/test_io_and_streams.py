@@ -46,7 +46,7 @@ def test_a_repeated_task_lists_what_its_first_attempt_moved(spark, tmp_path):
         (tmp_path / place).write_text(place)
     rows = pa.RecordBatch.from_pylist([{"source_id": "S", "file_name": n, "waiting": f"files/{n}"} for n in "abc"])
     for _ in range(2):
-        listed = next(landing._publisher(str(tmp_path), "run")([rows]))
+        listed = next(landing._mover(str(tmp_path), "run/{waiting}", "raw/{source_id}/{file_name}")([rows]))
         assert listed.column("file_name").to_pylist() == ["a", "c"]
     assert (tmp_path / "raw/S/b").read_text() == "raw/S/b" and (tmp_path / "raw/S/a").read_text() == "run/files/a"
 

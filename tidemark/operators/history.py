@@ -162,3 +162,22 @@ def merge_snapshot(history: DataFrame, clean: DataFrame, batches: DataFrame, tar
         F.when(F.col("_is_new"), F.col("_run_ts")).otherwise(F.col("loaded_ts")).cast(TS).alias("loaded_ts"),
     )
     return passthrough.select(*cols).unionByName(decided.select(*cols))
+
+
+def undo_last_load(history: DataFrame) -> DataFrame:
+    """The history as it was before each source's last load.
+
+    A load opens and closes versions at one instant, so the last one happened at the source's latest
+    valid_from or valid_to.  Versions opened then are removed, and versions closed then are current again;
+    repeated rows stay repeated.  Only one row per source is joined to the history, which doesn't move
+    unless there are very many sources.
+    """
+    last = history.groupBy("source_id").agg(F.max(F.greatest("valid_from", "valid_to")).alias("_last"))
+    reopened = F.coalesce(F.col("valid_to") == F.col("_last"), F.lit(False))
+    return (
+        history.join(last, "source_id")
+        .filter(~F.col("valid_from").eqNullSafe(F.col("_last")))
+        .withColumn("is_current", F.col("is_current") | reopened)
+        .withColumn("valid_to", F.when(~reopened, F.col("valid_to")))
+        .select(*history.columns)
+    )

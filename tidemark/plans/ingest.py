@@ -150,7 +150,7 @@ class Loads:
         return raw.unionByName(merges)
 
 
-def _cut_at_first_failure(events: DataFrame, by: list[str], order: list[str]) -> DataFrame:
+def cut_at_first_failure(events: DataFrame, by: list[str], order: list[str]) -> DataFrame:
     """Drop every event after the first FAILED one within each group ``by`` (all events when
     ``by`` is empty), ordering by ``order``."""
     key = F.struct(*order)
@@ -244,6 +244,33 @@ def merge_loads(t: LoaderTables, loads: Loads, events: DataFrame, run_id: int) -
     return written
 
 
+def write_staging(t: LoaderTables, loads: Loads, events: DataFrame, run_id: int) -> dict[str, DataFrame]:
+    """Write the staging rows of every file whose load succeeds in ``events``."""
+    loaded = events.filter((F.col("step") == 0) & (F.col("status") == "SUCCESS")).select("file_name")
+    return {
+        shape_name: t.add(f"staging-{shape_name}", in_file_order(staged.join(loaded, "file_name", "left_semi")), run_id)
+        for shape_name, staged in loads.staged.items()
+    }
+
+
+def load_and_log(t: LoaderTables, loads: Loads, events: DataFrame, run_ts: dt.datetime, run_id: int) -> RunResult:
+    """Do what ``events`` say: stage, merge, archive and log, and then commit the run."""
+    staging = write_staging(t, loads, events, run_id)
+    merge_loads(t, loads, events, run_id)
+    archive = t.add("file_events", _archive_events(events, t.file_events, ts_lit(run_ts)), run_id)
+    audit = t.add("load_log", append_log_rows(t.load_log, _log_rows(events, ts_lit(run_ts)), ["source_id", "step"]), run_id)
+    t.add("committed", t.spark.range(1).select(F.lit(run_id).cast("bigint").alias("extract_id")), run_id)
+    return RunResult(audit, {name: t.history(target) for name, target in TARGETS.items()}, staging, archive)
+
+
+def start_run(t: LoaderTables, run_ts: dt.datetime) -> int:
+    """Draw the id of a new run and note that it has started, so that no other run gets the same."""
+    run_id = _next_extract_id(t).first()._e
+    marker = t.spark.range(1).select(F.lit(run_id).cast("bigint").alias("extract_id"), ts_lit(run_ts).alias("run_ts"), F.lit("STARTED").alias("status"))
+    t.add("started", marker, run_id)
+    return run_id
+
+
 def run_once(
     t: LoaderTables,
     run_ts: dt.datetime,
@@ -257,9 +284,7 @@ def run_once(
     a crash would, and writes nothing else.  ``histories`` of the result are the whole histories afterwards.
     """
     sources = staged_sources(listed_sources(t.datasets, only)).select("source_id", "staging_table")
-    run_id = _next_extract_id(t).first()._e
-    marker = t.spark.range(1).select(F.lit(run_id).cast("bigint").alias("extract_id"), ts_lit(run_ts).alias("run_ts"), F.lit("STARTED").alias("status"))
-    t.add("started", marker, run_id)
+    run_id = start_run(t, run_ts)
 
     of_run = [F.lit(run_id).cast("bigint").alias("extract_id"), ts_lit(run_ts).alias("run_ts"), F.lit(1).alias("pos")]
     nxt = pending(t.file_events, t.load_log).groupBy("source_id").agg(F.min("file_name").alias("file_name"))
@@ -277,24 +302,12 @@ def run_once(
         F.lit("SKIPPED").alias("status"),
         F.lit(None).cast("string").alias("error_message"),
     )
-    events = cut_lineage(_cut_at_first_failure(events.unionByName(skipped), [], ["source_id", "step"]), "run-events")
+    events = cut_lineage(cut_at_first_failure(events.unionByName(skipped), [], ["source_id", "step"]), "run-events")
 
-    loaded = events.filter((F.col("step") == 0) & (F.col("status") == "SUCCESS")).select("file_name")
-    staging = {}
-    for shape_name, staged in loads.staged.items():
-        rows = staged.join(loaded, "file_name", "left_semi")
-        if stop_after_staging:
-            first = chosen.agg(F.min("source_id").alias("source_id"))
-            rows = rows.join(first, "source_id", "left_semi")
-        staging[shape_name] = t.add(f"staging-{shape_name}", in_file_order(rows), run_id)
     if stop_after_staging:
-        return RunResult(None, {}, staging, None)
-
-    merge_loads(t, loads, events, run_id)
-    archive = t.add("file_events", _archive_events(events, t.file_events, ts_lit(run_ts)), run_id)
-    audit = t.add("load_log", append_log_rows(t.load_log, _log_rows(events, ts_lit(run_ts)), ["source_id", "step"]), run_id)
-    t.add("committed", marker.select("extract_id"), run_id)
-    return RunResult(audit, {name: t.history(target) for name, target in TARGETS.items()}, staging, archive)
+        first = chosen.agg(F.min("source_id").alias("source_id"))
+        return RunResult(None, {}, write_staging(t, loads, events.join(first, "source_id", "left_semi"), run_id), None)
+    return load_and_log(t, loads, events, run_ts, run_id)
 
 
 def ingest_snapshot_run(
@@ -371,7 +384,7 @@ def backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     loads = Loads(t, files)
     events = cut_lineage(
-        _cut_at_first_failure(loads.events(run_steps(t.datasets)), ["source_id"], ["pos", "step"]), "catchup-events"
+        cut_at_first_failure(loads.events(run_steps(t.datasets)), ["source_id"], ["pos", "step"]), "catchup-events"
     )
 
     histories = {}

@@ -201,6 +201,13 @@ def figures_changed_between(
     )
 
 
+def undo_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incidence history as it was before each source's last load, written as a table of its own, so
+    that the history before the undo stays readable."""
+    restored = H.undo_last_load(Tables(spark, data_dir).incidence_history.select(*T.history_columns))
+    return write_table(restored, "history-undone", partition_by=["is_current"])
+
+
 # Expected-result SQL (DuckDB, input tables as views) stating what the simple history reads return.
 CURRENT_ROWS_SQL = """
 SELECT source_id, year, diagnosis_icd10, sex, age_group, incidence_count, valid_from, valid_to,
@@ -248,3 +255,13 @@ FROM a FULL OUTER JOIN b
  AND a.sex = b.sex AND a.age_group = b.age_group
 WHERE a.source_id IS NULL OR b.source_id IS NULL OR a.value_before IS DISTINCT FROM b.value_after
 """
+
+UNDO_LAST_LOAD_SQL = """
+WITH last AS (
+    SELECT source_id, greatest(max(valid_from), max(valid_to)) AS t FROM incidence_history GROUP BY source_id)
+SELECT h.source_id, year, diagnosis_icd10, sex, age_group, incidence_count, valid_from,
+       CASE WHEN valid_to = t THEN NULL ELSE valid_to END AS valid_to,
+       is_current OR coalesce(valid_to = t, false) AS is_current, record_hash, extract_id, loaded_ts
+FROM incidence_history h JOIN last ON h.source_id = last.source_id
+WHERE valid_from <> t
+"""

@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Transport = Callable[[str, bytes, int], bytes]
 
-RESPONSE_SCHEMA = "source_id string, file_name string, url string, n_bytes bigint, content binary"
+RESPONSE_SCHEMA = "source_id string, file_name string, url string, n_bytes bigint, content binary, error string"
 
 
 def request_body(query: list, response_format: str) -> bytes:
@@ -46,7 +46,8 @@ def fetch_responses(requests: DataFrame, fetched_at: dt.datetime, transport: Tra
     """Fetch every request row (source_id, url, response_format, timeout_seconds, query) and keep
     each raw response under its snapshot name.
 
-    Requests are dealt over all cores, and a task holds one response at a time.
+    Requests are dealt over all cores, and a task holds one response at a time.  A request that fails (an
+    OSError, as all network errors are) has no content but an ``error``.
     :func:`tidemark.sources.landing.land_responses` stores what is fetched."""
     named = requests.withColumn("file_name", snapshot_name("source_id", F.lit(fetched_at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")))
     named = named.withColumn("query_json", F.to_json("query"))
@@ -57,9 +58,13 @@ def fetch_responses(requests: DataFrame, fetched_at: dt.datetime, transport: Tra
         for frame in frames:
             for row in frame.itertuples(index=False):
                 body = request_body(json.loads(row.query_json), row.response_format)
-                content = transport(row.url, body, int(row.timeout_seconds))
-                out = (row.source_id, row.file_name, row.url, len(content), content)
-                yield pd.DataFrame([out], columns=["source_id", "file_name", "url", "n_bytes", "content"])
+                content, error = None, None
+                try:
+                    content = transport(row.url, body, int(row.timeout_seconds))
+                except OSError as failure:
+                    error = f"{type(failure).__name__}: {failure}"
+                out = (row.source_id, row.file_name, row.url, None if content is None else len(content), content, error)
+                yield pd.DataFrame([out], columns=["source_id", "file_name", "url", "n_bytes", "content", "error"])
 
     cols = ["source_id", "file_name", "url", "response_format", "timeout_seconds", "query_json"]
     spread = named.select(*cols).repartition(requests.sparkSession.sparkContext.defaultParallelism)

@@ -113,31 +113,33 @@ class FileWriter(DataSourceArrowWriter):
         """Nothing was moved into place, and nobody reads the run's folder."""
 
 
-def _publisher(root: str, run: str):
-    def publish(batches):
+def _mover(root: str, source: str, target: str):
+    """A function for ``mapInArrow`` that moves each row's file under ``root`` and keeps the rows whose file
+    it moved.  ``source`` and ``target`` are paths with column names in braces.  An existing file is never
+    overwritten; a file that an earlier attempt of the task has moved counts as moved."""
+
+    def run(batches):
         import pyarrow as pa
         from pyarrow import fs
 
         filesystem, base = _filesystem(root)
-        base = base.rstrip("/")
 
         def there(path: str) -> bool:
             return filesystem.get_file_info(path).type != fs.FileType.NotFound
 
         def move(row: dict) -> bool:
-            waiting, place = f"{base}/{run}/{row['waiting']}", f"{base}/raw/{row['source_id']}/{row['file_name']}"
-            if not there(waiting):
-                return True  # moved by an earlier attempt of this task
-            if there(place):
-                return False
-            filesystem.create_dir(place.rpartition("/")[0], recursive=True)
-            filesystem.move(waiting, place)
+            old, new = (f"{base.rstrip('/')}/{path.format(**row)}" for path in (source, target))
+            if there(old):
+                if there(new):
+                    return False
+                filesystem.create_dir(new.rpartition("/")[0], recursive=True)
+                filesystem.move(old, new)
             return True
 
         for batch in batches:
             yield pa.RecordBatch.from_pylist([row for row in batch.to_pylist() if move(row)], schema=batch.schema)
 
-    return publish
+    return run
 
 
 def land(rows: DataFrame, root: str, data: Column, order: list[str], compress: bool) -> DataFrame:
@@ -153,7 +155,7 @@ def land(rows: DataFrame, root: str, data: Column, order: list[str], compress: b
     pieces.write.format("snapshot_files").mode("append").options(run=run, compress=compress).save(root)
     listed = spark.read.schema(LISTED_SCHEMA).parquet(f"{root}/{run}/committed")
     # Written, so that files are moved once whatever is done with the list.
-    moved = cut_lineage(listed.mapInArrow(_publisher(root, run), LISTED_SCHEMA), "landed")
+    moved = cut_lineage(listed.mapInArrow(_mover(root, f"{run}/{{waiting}}", "raw/{source_id}/{file_name}"), LISTED_SCHEMA), "landed")
     path = F.concat(F.lit(f"{root}/raw/"), "source_id", F.lit("/"), "file_name")
     return moved.select("source_id", "file_name", path.alias("path"), "n_lines", "n_bytes")
 
@@ -170,6 +172,14 @@ def land_responses(responses: DataFrame, root: str) -> DataFrame:
     return land(responses, root, F.col("content"), [], compress=False)
 
 
+def archive_files(files: DataFrame, root: str) -> DataFrame:
+    """Move landed files (source_id, file_name) from the raw to the processed folder and list them."""
+    moved = files.select("source_id", "file_name").mapInArrow(
+        _mover(root, "raw/{source_id}/{file_name}", "processed/{source_id}/{file_name}"), "source_id string, file_name string"
+    )
+    return cut_lineage(moved, "archived")
+
+
 def read_landed(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Landed text files read back line by line: path, source_id, file_name, line_no, line.
 

@@ -42,6 +42,10 @@ class Tables:
             self._made[key] = make()
         return self._made[key]
 
+    def put(self, name: str, rows: DataFrame) -> None:
+        """Use ``rows`` instead of a stored table."""
+        self._made[("table", name)] = rows
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in INPUT_TABLES:
             raise AttributeError(name)
