@@ -4,10 +4,12 @@ replayed in one job; plus merge laws."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators.bucketed import merge_into_buckets, read_buckets, write_buckets
 from tidemark.operators.history import close_flagged, merge_snapshot, open_versions, undo_last_load
 from tidemark.plans.common import Batch, loader_files
 from tidemark.plans.replays import backfill_histories
@@ -130,3 +132,41 @@ def test_undoing_a_merge_restores_the_history(spark, golden):
     for upto in (2, 4, 5):
         before, after = _merge_files(spark, golden, upto - 1), _merge_files(spark, golden, upto)
         assert sorted(map(tuple, undo_last_load(after).collect())) == sorted(map(tuple, before.collect()))
+
+
+def _scans_below_exchanges(plan: str, name: str) -> list[bool]:
+    """For each scan of the table ``name`` in a plan's text: whether an exchange stands above it."""
+    above, found = [], []
+    for line in plan.splitlines():
+        node = re.sub(r"^[\s:+-]*", "", line)
+        depth = len(line) - len(node)
+        above = [(d, n) for d, n in above if d < depth] + [(depth, node)]
+        if "Scan parquet" in node and name in node:
+            found.append(any("Exchange" in n for _, n in above))
+    return found
+
+
+def test_bucketed_merge_equals_the_merge_and_moves_no_history(spark, golden, tmp_path):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for upto in range(1, 5):
+            history = _merge_files(spark, golden, upto)
+            files = loader_files(golden, "incidence").filter(F.col("file_name") == name(upto + 1))
+            batch = Batch(golden, files, T, upto + 1)
+            table, path = f"golden_{upto}", f"{tmp_path}/{upto}"
+            # A repeated current version, which must neither vanish nor open anything twice.
+            current = history.filter("is_current").union(history.filter("is_current").limit(1))
+            stored = write_buckets(current, table, path, T, 8)
+            # Only the list of sources is sent to all tasks, as Spark does with small tables.
+            merged = merge_into_buckets(stored, batch.clean, F.broadcast(batch.batches), T)
+            scans = _scans_below_exchanges(merged._jdf.queryExecution().executedPlan().toString(), table)
+            assert scans == [False, False]
+            expected = merge_snapshot(current, batch.clean, batch.batches, T)
+            rows = lambda df: sorted(map(repr, df.select(*T.history_columns).collect()))
+            assert rows(merged) == rows(expected)
+            spark.sql(f"DROP TABLE {table}")
+            assert rows(read_buckets(spark, table, path, T, 8)) == rows(current)
+            spark.sql(f"DROP TABLE {table}")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -65,7 +65,7 @@ def test_resume_after_crash_equals_one_run(spark, folder):
     import datetime as dt
 
     resumed = ingest.resume_after_crash(spark, folder)
-    whole = ingest.run_once(LoaderTables(spark, folder), DEFAULT_RUN_TS + dt.timedelta(hours=1)).histories["incidence"]
+    whole = ingest.run_once(LoaderTables(spark, folder), DEFAULT_RUN_TS + dt.timedelta(hours=1)).history("incidence")
     assert _history_rows(resumed.collect()) == _history_rows(whole.collect())
 
 
@@ -245,7 +245,7 @@ def test_a_run_writes_only_rows_of_the_sources_it_merges(spark, small, tmp_path)
     assert {r.source_id for r in written} == {one}
     assert all(r.is_current or r.valid_to == at for r in written)
     after = _history_rows(LoaderTables(spark, small, root).history(INCIDENCE_TARGET).collect())
-    expected = whole.histories["incidence"].filter(F.col("source_id") == one).collect() + [r for r in stored if r.source_id != one]
+    expected = whole.history("incidence").filter(F.col("source_id") == one).collect() + [r for r in stored if r.source_id != one]
     assert after == _history_rows(expected)
 
 

@@ -68,7 +68,7 @@ def fetch_and_load(
         rows = reduce(DataFrame.union, (table.select("source_id") for table in tables))
         return rows.groupBy("source_id").agg(F.count("*").alias(name))
 
-    opened = [run.histories[name].filter(F.col("extract_id") == run_id) for name in TARGETS]
+    opened = [run.history(name).filter(F.col("extract_id") == run_id) for name in TARGETS]
     failed = events.filter("status = 'FAILED'").select("source_id").distinct().withColumn("failed", F.lit(True))
     status = F.when(F.col("file_name").isNull() | F.col("failed"), "FAILED").when(F.col("staging_table").isNull(), "SKIPPED").otherwise("SUCCESS")
     return (

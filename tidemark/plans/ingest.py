@@ -203,12 +203,18 @@ def _next_extract_id(t: Tables) -> Column:
 
 
 class RunResult:
-    def __init__(self, audit, histories, staging, archive):
+    """What a run wrote: audit rows, staging tables by shape and archive events (None if it broke off)."""
+
+    def __init__(self, t: LoaderTables, audit: DataFrame | None, staging: dict[str, DataFrame], archive: DataFrame | None):
+        self.t = t
         self.audit = audit
-        self.histories = histories
         self.staging = staging
         self.archive = archive
 
+    def history(self, target_name: str) -> DataFrame:
+        """A whole history as the run left it."""
+        return self.t.history(TARGETS[target_name])
+
 
 def listed_sources(datasets: DataFrame, only: list[str] | DataFrame | None) -> DataFrame:
     """The registered sources that ``only`` lists, by id or in a column ``source_id``: each once, and all
@@ -225,10 +231,9 @@ def listed_sources(datasets: DataFrame, only: list[str] | DataFrame | None) -> D
     return datasets.join(ids, "source_id", "left_semi")
 
 
-def merge_loads(t: LoaderTables, loads: Loads, events: DataFrame, run_id: int) -> dict[str, DataFrame]:
-    """Merge every file whose merge succeeds in ``events`` into its histories.  Returns per target the rows
-    this run writes; other sources are neither read nor written."""
-    written = {}
+def merge_loads(t: LoaderTables, loads: Loads, events: DataFrame, run_id: int) -> None:
+    """Merge every file whose merge succeeds in ``events`` into its histories.  Other sources are neither
+    read nor written."""
     for target_name, target in TARGETS.items():
         merged = events.filter((F.col("target") == target_name) & (F.col("status") == "SUCCESS")).select("file_name")
         batches = (
@@ -238,10 +243,11 @@ def merge_loads(t: LoaderTables, loads: Loads, events: DataFrame, run_id: int) -
             .select("source_id", "file_name", "run_ts", "extract_id", "route_rows", F.lit(False).alias("failed"))
         )
         batches = cut_lineage(batches, "batches")
+        if batches.isEmpty():
+            continue
         current = t.history(target).filter("is_current").join(batches, "source_id", "left_semi")
         rows = merge_snapshot(current, loads.clean[target_name], batches, target)
-        written[target_name] = t.add_history(target, rows, batches, run_id)
-    return written
+        t.add_history(target, rows, batches, run_id)
 
 
 def write_staging(t: LoaderTables, loads: Loads, events: DataFrame, run_id: int) -> dict[str, DataFrame]:
@@ -260,7 +266,7 @@ def load_and_log(t: LoaderTables, loads: Loads, events: DataFrame, run_ts: dt.da
     archive = t.add("file_events", _archive_events(events, t.file_events, ts_lit(run_ts)), run_id)
     audit = t.add("load_log", append_log_rows(t.load_log, _log_rows(events, ts_lit(run_ts)), ["source_id", "step"]), run_id)
     t.add("committed", t.spark.range(1).select(F.lit(run_id).cast("bigint").alias("extract_id")), run_id)
-    return RunResult(audit, {name: t.history(target) for name, target in TARGETS.items()}, staging, archive)
+    return RunResult(t, audit, staging, archive)
 
 
 def start_run(t: LoaderTables, run_ts: dt.datetime) -> int:
@@ -281,7 +287,7 @@ def run_once(
 
     ``only`` lists the sources to load; others stay as they are, and an unknown one fails the run before it
     changes anything.  With ``stop_after_staging`` the run halts after the first source's staging write, as
-    a crash would, and writes nothing else.  ``histories`` of the result are the whole histories afterwards.
+    a crash would, and writes nothing else.
     """
     sources = staged_sources(listed_sources(t.datasets, only)).select("source_id", "staging_table")
     run_id = start_run(t, run_ts)
@@ -306,7 +312,7 @@ def run_once(
 
     if stop_after_staging:
         first = chosen.agg(F.min("source_id").alias("source_id"))
-        return RunResult(None, {}, write_staging(t, loads, events.join(first, "source_id", "left_semi"), run_id), None)
+        return RunResult(t, None, write_staging(t, loads, events.join(first, "source_id", "left_semi"), run_id), None)
     return load_and_log(t, loads, events, run_ts, run_id)
 
 
@@ -358,7 +364,7 @@ def resume_after_crash(
     """
     root = work_path(spark, "runs")
     run_once(LoaderTables(spark, data_dir, root), first_ts, stop_after_staging=True)
-    return run_once(LoaderTables(spark, data_dir, root), second_ts).histories["incidence"]
+    return run_once(LoaderTables(spark, data_dir, root), second_ts).history("incidence")
 
 
 def backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
