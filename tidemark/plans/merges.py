@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import name_time
 from tidemark.operators import history as H
+from tidemark.operators.bucketed import merge_into_buckets, write_buckets
 from tidemark.operators.staging import typed_lines, verdicts
 from tidemark.plans.common import (
     DEFAULT_EXTRACT_ID,
@@ -79,6 +80,23 @@ def scd2_merge(spark: SparkSession, data_dir: str, extract_id: int = DEFAULT_EXT
     return write_table(merged, "scd2-merge", partition_by=["is_current"])
 
 
+def bucketed_merge(spark: SparkSession, data_dir: str, extract_id: int = DEFAULT_EXTRACT_ID) -> DataFrame:
+    """The merge of :func:`scd2_merge` with the current versions stored in buckets by business key, for
+    histories that are merged again and again: once stored so, they no longer move (see
+    :mod:`tidemark.operators.bucketed`)."""
+    t = Tables(spark, data_dir)
+    batch = _oldest_accepted(t, extract_id)
+    history = t.incidence_history.select(*T.history_columns)
+    path = work_path(spark, "current")
+    table = f"history_{path.rpartition('-')[2]}"
+    current = write_buckets(history.filter("is_current"), table, path, T, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    merged = merge_into_buckets(current, batch.clean, batch.batches, T)
+    out = write_table(history.filter("NOT is_current").unionByName(merged), "bucketed-merge", partition_by=["is_current"])
+    # Takes the name out of the catalog; the files stay.
+    spark.sql(f"DROP TABLE {table}")
+    return out
+
+
 def merge_report(spark: SparkSession, data_dir: str, extract_id: int = DEFAULT_EXTRACT_ID) -> DataFrame:
     """Per incidence source, the oldest file a merge takes and whether it is merged, skipped by
     the empty-snapshot guard, or failed (and why)."""
