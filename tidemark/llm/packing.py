@@ -18,8 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import slices
+
 LENGTHS = (2048, 4096, 8192, 16384)
 POOL = 50_000
+POOL_BYTES = 32_000_000
+ROWS = 500
 SCHEMA = "capacity int, used int, pieces array<struct<doc_id: bigint, start: bigint, length: bigint>>"
 
 
@@ -69,7 +73,7 @@ def pack(lengths: Sequence[int], permitted: Sequence[int], cost: Callable[[int],
     return contents, [permitted[bisect_left(permitted, u)] for u in used]
 
 
-def pack_documents(df: DataFrame, length: str, permitted: Sequence[int] = LENGTHS, key: str = "doc_id") -> DataFrame:
+def pack_documents(df: DataFrame, length: str, permitted: Sequence[int] = LENGTHS, key: str = "doc_id", content: str | None = None) -> DataFrame:
     """Pack all documents into sequences: ``capacity``, ``used`` and ``pieces`` (``doc_id``,
     ``start`` and ``length`` of each), one row for each sequence.
 
@@ -77,32 +81,52 @@ def pack_documents(df: DataFrame, length: str, permitted: Sequence[int] = LENGTH
     permitted length are cut into pieces of that length and a rest.  Every unit of every document
     is in exactly one piece; documents of null or no length need no place.  Repeated rows are packed
     as often as they occur, null ids are kept, and an empty table gives no sequences.
+
+    ``content`` may be an SQL expression for a document's bytes, ``length`` of them.  Each sequence then
+    also has its ``data``, the bytes of its pieces one after the other, ready to be trained on.
     """
     longest = max(permitted)
 
-    def pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[int]]]:
-        ids, sizes = [], []
-        for batch in batches:
-            ids += batch.column(0).to_pylist()
-            sizes += batch.column(1).to_pylist()
-            if len(ids) >= POOL:
-                yield ids, sizes
-                ids, sizes = [], []
-        yield ids, sizes
+    def pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[int], list]]:
+        ids, sizes, texts, held = [], [], [], 0
+        for whole in batches:
+            # Slices keep a task's memory bounded where bytes come along.
+            for batch in slices(whole, POOL_BYTES):
+                ids += batch.column(0).to_pylist()
+                sizes += batch.column(1).to_pylist()
+                if content:
+                    texts += batch.column(2).to_pylist()
+                    held += batch.column(2).nbytes
+                if len(ids) >= POOL or held >= POOL_BYTES:
+                    yield ids, sizes, texts
+                    ids, sizes, texts, held = [], [], [], 0
+        yield ids, sizes, texts
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sizes in pooled(batches):
-            pieces = [(i, start, min(longest, size - start)) for i, size in zip(ids, sizes, strict=True) for start in range(0, size, longest)]
+        kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64())]))
+        for ids, sizes, texts in pooled(batches):
+            pieces = [(row, start, min(longest, size - start)) for row, size in enumerate(sizes) for start in range(0, size, longest)]
             contents, capacity = pack([p[2] for p in pieces], permitted)
-            rows = [[dict(zip(("doc_id", "start", "length"), pieces[i], strict=True)) for i in c] for c in contents]
-            used = [sum(p["length"] for p in row) for row in rows]
-            kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([pa.array(capacity, pa.int32()), pa.array(used, pa.int32()), pa.array(rows, kind)], names=["capacity", "used", "pieces"])
+            step = ROWS if content else max(1, len(contents))
+            for at in range(0, len(contents), step):
+                chosen = [[pieces[i] for i in c] for c in contents[at : at + step]]
+                rows = [[{"doc_id": ids[row], "start": start, "length": n} for row, start, n in c] for c in chosen]
+                used = [sum(n for _, _, n in c) for c in chosen]
+                columns = [pa.array(capacity[at : at + step], pa.int32()), pa.array(used, pa.int32()), pa.array(rows, kind)]
+                if content:
+                    columns.append(pa.array([b"".join(texts[row][start : start + n] for row, start, n in c) for c in chosen], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names=["capacity", "used", "pieces", "data"][: len(columns)])
+
+    sized = df.select(F.col(key).cast("long"), F.coalesce(F.expr(length).cast("long"), F.lit(0)), *([F.expr(content)] if content else []))
+    return sized.mapInArrow(run, SCHEMA + (", data binary" if content else ""))
+
 
-    sized = df.select(F.col(key).cast("long"), F.coalesce(F.expr(length).cast("long"), F.lit(0)))
-    return sized.mapInArrow(run, SCHEMA)
+def pack_texts(df: DataFrame, permitted: Sequence[int] = LENGTHS, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Pack texts for a byte-level model: UTF-8, each text followed by one zero byte as its end mark.  Null
+    and empty texts are left out.  See :func:`pack_documents`."""
+    return pack_documents(df.where(F.col(text) != ""), f"octet_length(`{text}`) + 1", permitted, key, f"concat(CAST(`{text}` AS BINARY), X'00')")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed for a byte-level model, each followed by one end mark."""
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), "octet_length(text) + 1")
+    """All documents packed for a byte-level model."""
+    return pack_texts(spark.read.parquet(f"{data_dir}/documents.parquet"))
