@@ -44,8 +44,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into sequences for a byte-level model, each text followed by an end mark."""
-    return packing.pack_documents(docs, "if(text = '', 0, octet_length(text) + 1)")
+    """Pack what is left into sequences for a byte-level model.  Each holds its bytes, so nothing else is
+    needed to train on them."""
+    return packing.pack_texts(docs)
 
 
 STAGES = [
