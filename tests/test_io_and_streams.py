@@ -35,6 +35,7 @@ def test_landed_files_read_back_to_their_lines(spark, small, tmp_path):
     more = lines.limit(1).select(F.lit("S0").alias("source_id"), F.lit("S0_20240101_000000.csv").alias("file_name"), "line_no", F.lit("é").alias("line"))
     again = land_files(lines.select(*more.columns).union(more), str(tmp_path)).collect()
     assert [(r.file_name, r.n_lines, r.n_bytes) for r in again] == [("S0_20240101_000000.csv", 1, 3)]
+    assert [p.name for p in tmp_path.iterdir()] == ["raw"]
 
 
 def test_a_repeated_task_lists_what_its_first_attempt_moved(spark, tmp_path):

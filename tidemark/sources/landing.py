@@ -156,6 +156,9 @@ def land(rows: DataFrame, root: str, data: Column, order: list[str], compress: b
     listed = spark.read.schema(LISTED_SCHEMA).parquet(f"{root}/{run}/committed")
     # Written, so that files are moved once whatever is done with the list.
     moved = cut_lineage(listed.mapInArrow(_mover(root, f"{run}/{{waiting}}", "raw/{source_id}/{file_name}"), LISTED_SCHEMA), "landed")
+    # The run's own folder now holds only lists and copies of files that were there before.
+    filesystem, base = _filesystem(root)
+    filesystem.delete_dir(f"{base.rstrip('/')}/{run}")
     path = F.concat(F.lit(f"{root}/raw/"), "source_id", F.lit("/"), "file_name")
     return moved.select("source_id", "file_name", path.alias("path"), "n_lines", "n_bytes")
 
