@@ -8,17 +8,18 @@ batch's folders, and no input is skipped or counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import is_snapshot_name, name_time
+from tidemark.operators.insertion import insert_snapshots, version_columns
 from tidemark.operators.sequence import name_day, rank_within
 from tidemark.operators.staging import loader_lines, typed_columns
 from tidemark.plans.replays import TargetFiles
-from tidemark.session import work_path
+from tidemark.session import cut_lineage, work_path
 from tidemark.sources.batches import BatchTable
 from tidemark.sources.tables import read_table
-from tidemark.spec import INCIDENCE, INCIDENCE_TARGET
+from tidemark.spec import INCIDENCE, INCIDENCE_TARGET, Target
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -40,25 +41,64 @@ def _drain(stream: DataFrame, handler, root: str) -> None:
     query.awaitTermination()
 
 
-def _replayed(rows: DataFrame) -> DataFrame:
-    """The incidence histories that ``rows``, all parsed lines of some sources, give when their
-    files are merged in name order."""
-    accepted = F.count_if(F.col("reason").isNotNull()) == 0
-    files = rows.groupBy("source_id", "file_name").agg(accepted.alias("accepted"))
-    files = rank_within(files, "source_id", ["file_name"], name_day(), "extract_id").withColumn(
-        "run_ts", name_time("file_name")
-    )
-    staged = rows.filter(F.col("line_no") > 1).join(files.filter("accepted").select("file_name"), "file_name", "left_semi")
-    return TargetFiles(INCIDENCE_TARGET, files, staged).history(INCIDENCE_TARGET)
+class VersionStore:
+    """The state of the snapshot ingest: how each file was judged, and the versions of every figure.
+
+    A micro-batch writes the versions it may have changed, which are those of its sources that were not
+    closed before its first file.  ``changed`` lists these sources and files, so readers know which
+    earlier rows are replaced.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, target: Target):
+        history = target.empty_history(spark)
+        names = F.lit("").alias("first_file"), F.lit("").alias("closed_by")
+        self.target = target
+        self.files = BatchTable(spark, f"{root}/files", spark.createDataFrame([], "source_id string, file_name string, merges boolean").schema)
+        self.versions = BatchTable(spark, f"{root}/versions", history.select("*", *names).select(*version_columns(target)).schema)
+        self.changed = BatchTable(spark, f"{root}/changed", spark.createDataFrame([], "source_id string, since string").schema)
+
+    def known_files(self, before: Column) -> DataFrame:
+        """Every file that batches ``before`` a point brought, as last judged."""
+        judged = self.files.read().filter(before)
+        return judged.groupBy("source_id", "file_name").agg(F.max_by("merges", "batch").alias("merges"))
+
+    def current(self, before: Column) -> DataFrame:
+        """The versions as batches ``before`` a point left them."""
+        later = Window.partitionBy("source_id").orderBy(F.desc("batch")).rowsBetween(Window.unboundedPreceding, -1)
+        changed = self.changed.read().filter(before).withColumn("replaced_from", F.min("since").over(later)).drop("since")
+        rows = self.versions.read().join(changed, ["source_id", "batch"])
+        return rows.filter("replaced_from IS NULL OR closed_by < replaced_from").select(*version_columns(self.target))
+
+    def merge(self, judged: TargetFiles, batch_id: int) -> None:
+        """Merge one batch's files at their places by name, reading versions but no earlier lines."""
+        before = F.col("batch") < batch_id
+        fresh = cut_lineage(judged.files.select("source_id", "file_name", (F.col("status") == "merged").alias("merges")), "fresh")
+        changed = fresh.groupBy("source_id").agg(F.min("file_name").alias("since"))
+        known = self.known_files(before).join(changed, "source_id", "left_semi").join(fresh, ["source_id", "file_name"], "left_anti")
+        files = known.withColumn("fresh", F.lit(False)).unionByName(fresh.withColumn("fresh", F.lit(True)))
+        open_then = self.current(before).join(changed, "source_id").filter("closed_by IS NULL OR closed_by >= since").drop("since")
+        self.versions.add(insert_snapshots(open_then, judged.cells, files, self.target), batch_id)
+        self.files.add(fresh, batch_id)
+        self.changed.add(changed, batch_id)
+
+    def history(self) -> DataFrame:
+        """The type-2 history: extract_id is the rank by name of the file that opened a version among all
+        files of its source."""
+        every = F.lit(True)
+        ranks = rank_within(self.known_files(every).drop("merges"), "source_id", ["file_name"], name_day(), "extract_id")
+        rows = self.current(every).join(ranks.withColumnRenamed("file_name", "first_file"), ["source_id", "first_file"])
+        opened = name_time("first_file")
+        times = {"valid_from": opened, "valid_to": name_time("closed_by"), "is_current": F.col("closed_by").isNull(), "loaded_ts": opened}
+        return rows.withColumns(times).withColumn("extract_id", F.col("extract_id").cast("bigint")).select(*self.target.history_columns)
 
 
 def ingest_snapshot_stream(lines: DataFrame, datasets: DataFrame, root: str) -> DataFrame:
     """Merge incidence snapshot files from a stream of snapshot lines into a history that starts
     empty, and return the history once the stream is drained.
 
-    A micro-batch stores its parsed lines and replays all stored lines of the sources it touches, so
-    a file that comes after a later-named one, or in several parts, ends up where it belongs.  Other
-    sources aren't read or written.  extract_id is the file's rank by name within its source.
+    A micro-batch merges its files into the stored versions.  A file that comes after a later-named one
+    still ends up where it belongs.  Earlier lines are read only for a file that comes in several parts,
+    which is merged anew as a whole; other sources aren't read or written.
     Calling again with the same ``root`` continues where the last call ended.
     """
     spark = lines.sparkSession
@@ -66,20 +106,23 @@ def ingest_snapshot_stream(lines: DataFrame, datasets: DataFrame, root: str) ->
         "source_id", "file_name", "line_no", "reason", *typed_columns(INCIDENCE, 0)
     )
     rows = BatchTable(spark, f"{root}/lines", parsed.schema)
-    history = BatchTable(spark, f"{root}/history", INCIDENCE_TARGET.empty_history(spark).schema)
-    touched = BatchTable(spark, f"{root}/touched", parsed.select("source_id").schema)
+    store = VersionStore(spark, root, INCIDENCE_TARGET)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows.add(batch, batch_id)
-        stored = rows.read()
-        sources = stored.filter(F.col("batch") == batch_id).select("source_id").distinct()
-        history.add(_replayed(stored.join(sources, "source_id", "left_semi")), batch_id)
-        # Written last: readers take a source's history from the last batch listed here.
-        touched.add(sources, batch_id)
+        own = rows.read().filter(F.col("batch") == batch_id)
+        known = store.known_files(F.col("batch") < batch_id)
+        continued = cut_lineage(known.join(own, "file_name", "left_semi").select("file_name"), "continued")
+        if not continued.isEmpty():
+            own = own.unionByName(rows.read().filter(F.col("batch") < batch_id).join(continued, "file_name", "left_semi"))
+        accepted = F.count_if(F.col("reason").isNotNull()) == 0
+        files = own.groupBy("source_id", "file_name").agg(accepted.alias("accepted"))
+        files = files.withColumns({"run_ts": name_time("file_name"), "extract_id": F.lit(0)})
+        staged = own.filter(F.col("line_no") > 1).join(files.filter("accepted").select("file_name"), "file_name", "left_semi")
+        store.merge(TargetFiles(INCIDENCE_TARGET, files, staged), batch_id)
 
     _drain(parsed, handle, root)
-    last = touched.read().groupBy("source_id").agg(F.max("batch").alias("batch"))
-    return history.read().join(last, ["source_id", "batch"], "left_semi").select(*INCIDENCE_TARGET.history_columns)
+    return store.history()
 
 
 def streaming_snapshot_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
