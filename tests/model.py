@@ -279,3 +279,36 @@ def release_diffs(files, shape, target):
 
             out.append((old_name, new_name, tuple(str(k) for k in key), change, value(o), value(n)))
     return out
+
+
+LABELS = {"incidence": 3, "father_age": 2, "prevalence": 2, "rating": 4}
+
+
+def member_codes(metadata):
+    """{(source_id, position, label): code} by the latest response that lists the label."""
+    codes = {}
+    for m in sorted(metadata, key=lambda m: (m["fetched_at"], m["file_name"])):
+        for i, v in enumerate(v for v in m["variables"] if not v["time"]):
+            for code, label in reversed(list(zip(v["values"], v["value_texts"], strict=True))):
+                codes[m["source_id"], i, label] = code
+    return codes
+
+
+def coded_cells(records, source, shape, codes):
+    """{(year, member codes): (measure, labels)} of one file, or None if it has no records, the strict load
+    rejects it or its records disagree on a key."""
+    n, is_count = LABELS[shape], shape == "incidence"
+    records = [f for line_no, f in records if line_no > 1]
+    cells = {}
+    for f in records:
+        if len(f) != n + 2 or try_integer(f[n], 4)[1] or is_count and try_integer(f[n + 1], 10)[1] or any(len(x) > (100 if i else 255) for i, x in enumerate(f[:n])):
+            return None
+        labels = tuple(x.strip(" ") for x in f[:n])
+        year = try_integer(f[n], 4)[0]
+        value = try_integer(f[n + 1], 10)[0] if is_count else try_decimal(f[n + 1])
+        if year is not None:
+            key = (int(year), tuple(codes.get((source, i, x), x) for i, x in enumerate(labels)))
+            cells.setdefault(key, set()).add((None if value is None else Decimal(value), labels))
+    if not records or any(len(c) > 1 for c in cells.values()):
+        return None
+    return {key: next(iter(c)) for key, c in cells.items()}
