@@ -178,8 +178,8 @@ def test_quality_of_unknown_and_unlisted_languages(spark):
 
 
 def test_url_rules_and_scores(spark):
-    seen = [f"http://a{i}.example.com/de/{i}" for i in range(80)] + [f"http://b{i}.site.net/fr/{i}" for i in range(80)]
-    odd = [None, "no scheme", "http://WWW.Example.com/en/1?x", "http://example.com/en/2", "http://com", "x://c.site.net/fr", "http://other.org/de/5"]
+    seen = [f"http://a{i}.example.com/de/news/{i}" for i in range(80)] + [f"http://b{i}.site.net/fr/casino/{i}" for i in range(80)]
+    odd = [None, "no scheme", "http://WWW.Example.com/en/1?x", "http://example.com/en/2", "http://com", "http://a5.other.org/de/casino/5", "http://b5.other.org/fr/news/5"]
     df = spark.createDataFrame(list(enumerate([*odd, *seen])), "page_id long, url string")
     found = {r["page_id"]: r for r in urls.judge_urls(df).collect()}
     assert [found[i]["rule"] for i in range(6)] == [None, None, "www.example.com/en/", "example.com/en/", None, None]
@@ -187,6 +187,17 @@ def test_url_rules_and_scores(spark):
     assert (found[5]["verdict"], found[6]["verdict"]) == ("block", "allow")
 
 
+def test_rules_do_not_spread_to_other_urls(spark):
+    """Allowed and blocked URLs differ only in what the rules look at."""
+    name = lambda i: f"http://{WORDS[i % 16]}{i}"
+    seen = [f"{name(i)}.example.com/de/{i}" for i in range(300)] + [f"{name(i)}.example.net/fr/{i}" for i in range(300)]
+    open_to_all = [f"{name(i)}.example.{end}/{lang}/{i}" for i in range(100) for end, lang in (("net", "en"), ("net", "de"), ("org", "fr"))]
+    df = spark.createDataFrame(list(enumerate([*open_to_all, *seen])), "page_id long, url string")
+    found = urls.judge_urls(df).where("rule IS NULL").groupBy("verdict").count().collect()
+    assert sum(r["count"] for r in found) == 300
+    assert sum(r["count"] for r in found if r["verdict"] == "block") <= 45
+
+
 def test_chats_are_read_back(spark):
     said = ["</s>[INST] ok [/INST]", "<\\s>", "plain", "", None, "[\\\\INST]\n<s>"]
     rows = [(c, t, role, text, "x") for c, text in enumerate(said) for t, role in enumerate(("user", "assistant", "a:b\n<s>", None))]

@@ -4,7 +4,9 @@ The URLs that the rules allow and those that they block each train a variable-or
 the chance of a character after its last two, backed off to the last one and to none where these
 are rare (Witten-Bell smoothing).  A URL's score is the mean difference of its characters'
 log-likelihoods under the two models, and the least score that passes is calibrated on a fifth of the
-judged URLs that the models have not seen.  All steps are SQL functions.
+judged URLs that the models have not seen.  The models don't see the parts of a URL that rules look at,
+or they would only learn the rules again and spread them to URLs that no rule is meant for.  All steps
+are SQL functions.
 """
 
 from __future__ import annotations
@@ -35,12 +37,14 @@ RULES = (
 # URLs are folded to these characters: digits to 0, others to ~; ^ starts and $ ends a URL.  So there
 # are 39 ** 3 runs of three, whatever the data.
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0./?=&#%-_~^$"
+# The largest share of allowed URLs that the least passing score may block.
+MAX_LOST = 0.05
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def part(url: Column, group: int) -> Column:
-    """The host (1) or path (2) of a URL; empty for null and for what has no ``://``."""
-    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)([^?#]*)", group), F.lit(""))
+    """The host (1), path (2) or what follows them (3) of a URL; empty for null and for what has no ``://``."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)([^?#]*)(.*)", group), F.lit(""))
 
 
 def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
@@ -52,10 +56,18 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column
     return found
 
 
-def triples(url: Column) -> Column:
-    """All runs of three characters of a folded URL."""
-    after = F.regexp_replace(F.translate(F.coalesce(url, F.lit("")), UPPER, LOWER), r"(?s)^.*?://", "")
-    folded = F.regexp_replace(F.regexp_replace(after, "[0-9]+", "0"), r"[^a-z0./?=&#%_-]", "~")
+def beyond_rules(url: Column, rules: tuple[Rule, ...]) -> Column:
+    """What follows the host of a URL and as many first segments of its path as the longest rule names.
+    Rules hold for all subdomains, so a name within a host tells which rule judged it and nothing else.
+    What has no ``://`` stays whole."""
+    segments = max((r.path.count("/") - 1 for r in rules), default=0)
+    rest = F.concat(F.regexp_replace(part(url, 2), f"^(?:/[^/]*){{0,{max(segments, 0)}}}", ""), part(url, 3))
+    return F.when(url.contains("://"), rest).otherwise(F.coalesce(url, F.lit("")))
+
+
+def triples(text: Column) -> Column:
+    """All runs of three characters of a folded text."""
+    folded = F.regexp_replace(F.regexp_replace(F.translate(text, UPPER, LOWER), "[0-9]+", "0"), r"[^a-z0./?=&#%_-]", "~")
     return F.transform(F.sequence(F.lit(1), F.length(folded) + 1), lambda i: F.substr(F.concat(F.lit("^^"), folded, F.lit("$")), i, F.lit(3)))
 
 
@@ -85,15 +97,16 @@ def fit(judged: DataFrame) -> DataFrame:
 
 
 def least_passing(scored: DataFrame) -> float:
-    """The score that best parts held-out allowed from blocked URLs, by the mean of both error
-    rates; 0 if one kind is missing.  Scores are counted in at most 2001 steps."""
+    """The score that best parts held-out allowed from blocked URLs, by the mean of both error rates,
+    of those that block at most MAX_LOST of the allowed ones; 0 if one kind is missing.  So where the two
+    look alike, nearly all URLs pass.  Scores are counted in at most 2001 steps."""
     step = F.round(F.greatest(F.least("score", F.lit(10)), F.lit(-10)), 2)
     steps = scored.groupBy(step.alias("step")).agg(F.count_if(F.col("verdict") == "allow").alias("allow"), F.count_if(F.col("verdict") == "block").alias("block"))
     below = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     every = Window.partitionBy()
     lost = F.coalesce(F.sum("allow").over(below), F.lit(0)) / F.sum("allow").over(every)
     caught = F.coalesce(F.sum("block").over(below), F.lit(0)) / F.sum("block").over(every)
-    best = steps.select("step", (lost - caught).alias("loss")).where("loss IS NOT NULL").orderBy("loss", F.abs("step"), "step").first()
+    best = steps.select("step", lost.alias("lost"), (lost - caught).alias("loss")).where(f"loss IS NOT NULL AND lost <= {MAX_LOST}").orderBy("loss", F.abs("step"), "step").first()
     return best["step"] - 0.005 if best else 0.0
 
 
@@ -106,7 +119,7 @@ def judge_urls(df: DataFrame, rules: tuple[Rule, ...] = RULES, key: str = "page_
     """
     read = df.select(F.col(key).alias("page_id"), F.col(url).alias("url"), part(F.col(url), 1).alias("host"), part(F.col(url), 2).alias("path"))
     read = read.withColumn("host", F.translate("host", UPPER, LOWER)).withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
-    rows = read.select("page_id", "host", "path", "found.rule", "found.verdict", triples(F.col("url")).alias("triples"), (F.pmod(F.xxhash64("url"), F.lit(5)) == 0).alias("held_out"))
+    rows = read.select("page_id", "host", "path", "found.rule", "found.verdict", triples(beyond_rules(F.col("url"), rules)).alias("triples"), (F.pmod(F.xxhash64("url"), F.lit(5)) == 0).alias("held_out"))
     model = cut_lineage(fit(rows.where("verdict IS NOT NULL AND NOT held_out")), "url-model")
     columns = ["page_id", "host", "path", "rule", "verdict", "held_out"]
     numbered = rows.withColumn("row", F.monotonically_increasing_id()).select("row", *columns, F.explode("triples").alias("triple"))
