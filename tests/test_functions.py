@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from decimal import Decimal
+from itertools import product
 
 import model
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tidemark.functions import (
     try_decimal,
     try_integer,
 )
+from tidemark.operators.staging import loader_lines
 
 # Made-up snapshot lines for the test, with odd quoting, empty fields and padding.
 LINES = [
@@ -50,6 +52,26 @@ def test_split_with_delimiter_column(spark):
     assert got == [["a", "b,c"], ["a;b", "c"], ["a", "b"]]
 
 
+def test_split_matches_character_model_on_every_short_line(spark):
+    lines = ["".join(chars) + "b" for n in range(8) for chars in product('",a', repeat=n)]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = {r.line: r.f for r in df.select("line", split_fields("line").alias("f")).collect()}
+    assert got == {line: model.split(line, ",") for line in lines}
+
+
+def test_filters_on_parsed_lines_do_not_repeat_the_parsing(spark):
+    lines = spark.createDataFrame([("S", "S_1.csv", 1, "a,b"), ("S", "S_1.csv", 2, "x,1999,y,z")], "source_id string, file_name string, line_no int, line string")
+    datasets = spark.createDataFrame([("S", "incidence", ",")], "source_id string, shape string, delimiter string")
+    judged = loader_lines(lines, datasets)
+
+    def splits(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all")
+
+    bad = judged.filter("reason IS NOT NULL")
+    assert splits(bad) == splits(judged) == splits(judged.filter("n_fields > 2"))
+    assert [(r.line_no, r.reason) for r in bad.collect()] == [(2, "field_count")]
+
+
 def test_clean_line_removes_one_mark_and_one_return(spark):
     df = spark.createDataFrame([("﻿h\r", 1), ("﻿x\r\r", 2), ("plain", 3)], "line string, n int")
     got = [r.c for r in df.select(clean_line("line", "n").alias("c")).collect()]
