@@ -10,6 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tidemark.plans import records, revisions
+from tidemark.sources.snapshots import parse_lines
+from tidemark.sources.tables import Tables
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -65,6 +67,15 @@ def test_cube_shape_profile(spark, folder, parsed):
         assert (g[5] is None and e[5] is None) or math.isclose(g[5], e[5]), k
 
 
+def test_cube_shape_profile_groups_cells_before_it_counts_them(spark, small):
+    # Only the header lines, which give the widths, are still parsed when the counts are read.
+    def splits(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all")
+
+    t = Tables(spark, small)
+    assert splits(records.cube_shape_profile(spark, small)) == splits(parse_lines(t.snapshot_lines, t.datasets))
+
+
 def test_parse_failure_profile(spark, folder, parsed):
     files_by, _ = parsed
     expected = {}
