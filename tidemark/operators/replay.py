@@ -15,10 +15,11 @@ sources without effective snapshots pass through unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.sequence import name_day, rank_within
+from tidemark.session import cut_lineage
 from tidemark.spec import TS, Target
 
 # Stands for "no next snapshot" while taking a maximum over timestamps.
@@ -48,7 +49,8 @@ def replay(cells: DataFrame, effective: DataFrame, target: Target, base: DataFra
     """
     keys = target.key_columns
     cols = target.history_columns
-    snaps = number_snapshots(effective)
+    # One small row per snapshot.  Once written, its size is known, and the cells needn't move to be joined with it.
+    snaps = cut_lineage(number_snapshots(effective), "snapshots")
     rows = cells.select(*keys, target.measure, "record_hash", "source_id", "file_name").join(
         snaps, ["source_id", "file_name"]
     )
@@ -70,64 +72,51 @@ def replay(cells: DataFrame, effective: DataFrame, target: Target, base: DataFra
         start = current.join(firsts, "source_id").withColumn("_seq", F.lit(0))
         rows = start.unionByName(rows, allowMissingColumns=True)
 
-    by_key = Window.partitionBy(*keys)
-    in_order = by_key.orderBy("_seq")
-    prev_seq = F.lag("_seq").over(in_order)
-    prev_hash = F.lag("record_hash").over(in_order)
-    base_hashes = F.collect_set(F.when(F.col("_seq") == 0, F.col("record_hash"))).over(by_key)
-    continues = (
-        F.when(F.col("_seq") == 1, F.array_contains(base_hashes, F.col("record_hash")))
-        .when(F.col("_seq") > 1, (prev_seq == F.col("_seq") - 1) & (prev_hash == F.col("record_hash")))
-        .otherwise(F.lit(False))
-    )
-    starts = F.when((F.col("_seq") >= 1) & ~F.coalesce(continues, F.lit(False)), 1).otherwise(0)
-    rows = rows.withColumn("_starts", starts)
-    rows = rows.withColumn("_run", F.sum("_starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-
-    snapshot_rows = rows.filter(F.col("_seq") >= 1)
-    opened = (
-        snapshot_rows.filter(F.col("_run") >= 1)
-        .groupBy(*keys, "_run")
-        .agg(
-            F.min_by(target.measure, "_seq").alias(target.measure),
-            F.min_by("record_hash", "_seq").alias("record_hash"),
-            F.min_by("_run_ts", "_seq").alias("valid_from"),
-            F.max_by("_next_ts", "_seq").alias("valid_to"),
-            F.min_by("_run_extract_id", "_seq").alias("extract_id"),
-        )
-        .select(
-            *keys,
-            target.measure,
-            "valid_from",
-            "valid_to",
-            F.col("valid_to").isNull().alias("is_current"),
-            "record_hash",
-            "extract_id",
-            F.col("valid_from").alias("loaded_ts"),
-        )
-    )
+    in_order = Window.partitionBy(*keys).orderBy("_seq")
+
+    def same(neighbour, step: int) -> Column:
+        found = (neighbour("_seq").over(in_order) == F.col("_seq") + step) & (neighbour("record_hash").over(in_order) == F.col("record_hash"))
+        return F.coalesce(found, F.lit(False))
+
+    rows = rows.select("*", same(F.lag, -1).alias("_follows"), same(F.lead, 1).alias("_goes_on"))
+    if base is not None:
+        base_hashes = F.collect_set(F.when(F.col("_seq") == 0, F.col("record_hash"))).over(Window.partitionBy(*keys))
+        rows = rows.withColumn("_base_hashes", base_hashes)
+        continues = F.when(F.col("_seq") == 1, F.array_contains("_base_hashes", F.col("record_hash"))).otherwise(F.col("_follows"))
+        rows = rows.withColumn("_follows", continues).drop("_base_hashes")
+
+    # A run's first row has the version's figure and start, its last row has the end.  The rows between them
+    # are left out, so the row after a first one is the same run's last.
+    bounds = rows.filter("_seq = 0 OR NOT _follows OR NOT _goes_on")
+    run_end = F.when(F.col("_goes_on"), F.lead("_next_ts").over(in_order)).otherwise(F.col("_next_ts"))
     if base is None:
-        return opened.select(*cols)
-
-    # Open versions of the starting history continue along the run that extends them.
-    in_first_run = (F.col("_seq") >= 1) & (F.col("_run") == 0)
-    carried = rows.withColumn(
-        "_carry_hash", F.max(F.when(in_first_run, F.col("record_hash"))).over(by_key)
-    ).withColumn(
-        "_carry_end", F.max(F.when(in_first_run, F.coalesce(F.col("_next_ts"), F.lit(_OPEN_END).cast(TS)))).over(by_key)
+        opened = bounds.withColumn("valid_to", run_end).filter("NOT _follows")
+        return opened.withColumns(
+            {"valid_from": F.col("_run_ts"), "is_current": F.col("valid_to").isNull(), "extract_id": F.col("_run_extract_id"), "loaded_ts": F.col("_run_ts")}
+        ).select(*cols)
+
+    # Open versions of the starting history continue along the run that extends them, which has no first row.
+    extends = (F.col("_seq") >= 1) & F.col("_follows") & (F.lag("_seq").over(in_order) == 0)
+    bounds = bounds.select("*", run_end.alias("_run_end"), extends.alias("_extends"))
+    by_key = Window.partitionBy(*keys)
+    open_end = F.lit(_OPEN_END).cast(TS)
+    bounds = bounds.select(
+        "*",
+        F.max(F.when(F.col("_extends"), F.col("record_hash"))).over(by_key).alias("_carry_hash"),
+        F.max(F.when(F.col("_extends"), F.coalesce("_next_ts", open_end))).over(by_key).alias("_carry_end"),
     )
-    carried = carried.filter(F.col("_seq") == 0)
+    is_base = F.col("_seq") == 0
     continuing = F.coalesce(F.col("_carry_hash") == F.col("record_hash"), F.lit(False))
-    still_open = continuing & (F.col("_carry_end") == F.lit(_OPEN_END).cast(TS))
-    closed_at = F.when(continuing, F.col("_carry_end")).otherwise(F.col("_first_ts"))
-    carried = carried.select(
+    still_open = continuing & (F.col("_carry_end") == open_end)
+    base_end = F.when(still_open, F.col("valid_to")).when(continuing, F.col("_carry_end")).otherwise(F.col("_first_ts"))
+    merged = bounds.filter("_seq = 0 OR NOT _follows").select(
         *keys,
         target.measure,
-        "valid_from",
-        F.when(still_open, F.col("valid_to")).otherwise(closed_at).cast(TS).alias("valid_to"),
-        still_open.alias("is_current"),
+        F.when(is_base, F.col("valid_from")).otherwise(F.col("_run_ts")).cast(TS).alias("valid_from"),
+        F.when(is_base, base_end).otherwise(F.col("_run_end")).cast(TS).alias("valid_to"),
+        F.when(is_base, still_open).otherwise(F.col("_run_end").isNull()).alias("is_current"),
         "record_hash",
-        "extract_id",
-        "loaded_ts",
+        F.when(is_base, F.col("extract_id")).otherwise(F.col("_run_extract_id")).alias("extract_id"),
+        F.when(is_base, F.col("loaded_ts")).otherwise(F.col("_run_ts")).cast(TS).alias("loaded_ts"),
     )
-    return passthrough.select(*cols).unionByName(carried.select(*cols)).unionByName(opened.select(*cols))
+    return passthrough.select(*cols).unionByName(merged.select(*cols))

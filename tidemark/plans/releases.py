@@ -142,7 +142,7 @@ def hold_suspect_releases(spark: SparkSession, data_dir: str, max_loss: float =
     root = root or work_path(spark, "held-releases")
     target = INCIDENCE_TARGET
     judged = _target_files(t, target)
-    usable = rank_within(judged.effective, "source_id", ["file_name"], name_day(), "seq")
+    usable = cut_lineage(rank_within(judged.effective, "source_id", ["file_name"], name_day(), "seq"), "numbered")
     cells = cut_lineage(judged.cells.join(usable.select("file_name", "seq"), "file_name"), "cells")
     n_keys = cells.groupBy("file_name").agg(F.count("*").alias("n_keys"))
     files = cut_lineage(usable.join(n_keys, "file_name", "left").withColumn("n_keys", F.coalesce("n_keys", F.lit(0))), "usable")
