@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tidemark.operators.replay import replay
+from tidemark.operators.staging import duplicate_keys, repeated_hashes
 from tidemark.spec import AVERAGE_AGE_TARGET as TARGET
 
 CELLS = "source_id string, file_name string, year int, educational_level string, avg_father_age decimal(10,1), record_hash string"
@@ -26,3 +27,9 @@ def test_a_replay_moves_the_cells_once_and_groups_nothing(spark):
     assert plan(history).count("Exchange hashpartitioning") == 1 and "Aggregate" not in plan(history)
     found = {(r.educational_level, r.record_hash, r.valid_from.day, r.valid_to and r.valid_to.day) for r in history.collect()}
     assert found == {("a", "x", 1, 4), ("a", "y", 4, None), ("b", "x", 1, 2), ("b", "x", 3, 4)}
+
+
+def test_only_rows_that_may_share_a_key_are_grouped(spark):
+    rows = cells(spark, (1, "a", "x"), (1, "a", "y"), (1, "a", "y"), (1, "b", "x"), (2, "a", "x"))
+    assert repeated_hashes(rows, ["file_name", "year", "educational_level"]).count() == 1
+    assert [(r.educational_level, r.n_rows, r.n_hashes) for r in duplicate_keys(rows, TARGET).collect()] == [("a", 3, 2)]
