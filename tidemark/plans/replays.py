@@ -19,7 +19,7 @@ from tidemark.plans.common import (
     sources_of_shape,
     write_table,
 )
-from tidemark.session import work_path
+from tidemark.session import cut_lineage, work_path
 from tidemark.sources.tables import Tables
 from tidemark.spec import AVERAGE_AGE_TARGET, FATHER_COUNTS_TARGET, INCIDENCE_TARGET, Target
 
@@ -36,7 +36,8 @@ class TargetFiles:
         dups = files_with_duplicates(self.clean, target).select("file_name").withColumn("_dup", F.lit(True))
         route_n = F.coalesce(F.col("route_rows"), F.lit(0))
         dup = F.coalesce(F.col("_dup"), F.lit(False))
-        self.files = (
+        # One small row per file.  Once written, its size is known, and the rows needn't move to be joined with it.
+        self.files = cut_lineage(
             files.join(stats, "file_name", "left")
             .join(dups, "file_name", "left")
             .withColumn(
@@ -47,7 +48,8 @@ class TargetFiles:
                 .otherwise(F.lit("merged")),
             )
             .withColumn("route_rows", route_n.cast("bigint"))
-            .drop("_dup")
+            .drop("_dup"),
+            "judged",
         )
         self.effective = self.files.filter(F.col("status") == "merged").select(
             "source_id", "file_name", "run_ts", "extract_id"
