@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.replay import replay
 from tidemark.operators.staging import duplicate_keys, repeated_hashes
+from tidemark.plans import revisions
 from tidemark.spec import AVERAGE_AGE_TARGET as TARGET
 
 CELLS = "source_id string, file_name string, year int, educational_level string, avg_father_age decimal(10,1), record_hash string"
@@ -33,3 +34,7 @@ def test_only_rows_that_may_share_a_key_are_grouped(spark):
     rows = cells(spark, (1, "a", "x"), (1, "a", "y"), (1, "a", "y"), (1, "b", "x"), (2, "a", "x"))
     assert repeated_hashes(rows, ["file_name", "year", "educational_level"]).count() == 1
     assert [(r.educational_level, r.n_rows, r.n_hashes) for r in duplicate_keys(rows, TARGET).collect()] == [("a", 3, 2)]
+
+
+def test_relabelled_members_are_found_in_lines_parsed_before(spark, small):
+    assert "regexp_extract_all" not in revisions.relabel_candidates(spark, small)._jdf.queryExecution().optimizedPlan().toString()
