@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.replay import replay
 from tidemark.operators.staging import duplicate_keys, repeated_hashes
-from tidemark.plans import revisions
+from tidemark.plans import replays, revisions
 from tidemark.spec import AVERAGE_AGE_TARGET as TARGET
 
 CELLS = "source_id string, file_name string, year int, educational_level string, avg_father_age decimal(10,1), record_hash string"
@@ -38,3 +38,8 @@ def test_only_rows_that_may_share_a_key_are_grouped(spark):
 
 def test_relabelled_members_are_found_in_lines_parsed_before(spark, small):
     assert "regexp_extract_all" not in revisions.relabel_candidates(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_reports_over_all_releases_move_the_cells_once_per_target(spark, small):
+    for job in (revisions.release_diff_report, replays.history_backfill):
+        assert plan(job(spark, small)).count("Exchange hashpartitioning") == 3
