@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tidemark.operators.insertion import insert_snapshots, version_columns
 from tidemark.operators.replay import replay
 from tidemark.operators.staging import duplicate_keys, repeated_hashes
 from tidemark.plans import replays, revisions
@@ -30,6 +31,15 @@ def test_a_replay_moves_the_cells_once_and_groups_nothing(spark):
     assert found == {("a", "x", 1, 4), ("a", "y", 4, None), ("b", "x", 1, 2), ("b", "x", 3, 4)}
 
 
+def test_inserted_snapshots_are_joined_to_versions_without_grouping_them(spark):
+    rows = cells(spark, (1, "a", "x"), (2, "a", "x"))
+    files = rows.select("source_id", "file_name", F.lit(True).alias("fresh"), F.lit(True).alias("merges"))
+    none = TARGET.empty_history(spark).select("*", F.lit("").alias("first_file"), F.lit("").alias("closed_by")).select(*version_columns(TARGET))
+    merged = insert_snapshots(none, rows, files, TARGET)
+    assert "min_by" not in plan(merged)
+    assert [(r.first_file, r.closed_by) for r in merged.collect()] == [("S_20200101_000000.csv", None)]
+
+
 def test_only_rows_that_may_share_a_key_are_grouped(spark):
     rows = cells(spark, (1, "a", "x"), (1, "a", "y"), (1, "a", "y"), (1, "b", "x"), (2, "a", "x"))
     assert repeated_hashes(rows, ["file_name", "year", "educational_level"]).count() == 1

@@ -62,11 +62,9 @@ def insert_snapshots(versions: DataFrame, cells: DataFrame, files: DataFrame, ta
 
     in_order = Window.partitionBy(*keys).orderBy("first_file")
     continues = F.lag("next_file").over(in_order).eqNullSafe(F.col("first_file")) & F.lag("record_hash").over(in_order).eqNullSafe(F.col("record_hash"))
-    rows = kept.unionByName(added).withColumn("_starts", F.when(continues, 0).otherwise(1))
-    rows = rows.withColumn("_run", F.sum("_starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    return rows.groupBy(*keys, "_run").agg(
-        F.min_by(target.measure, "first_file").alias(target.measure),
-        F.min_by("record_hash", "first_file").alias("record_hash"),
-        F.max_by("next_file", "first_file").alias("closed_by"),
-        F.min("first_file").alias("first_file"),
-    ).select(*version_columns(target))
+    goes_on = (F.lead("first_file").over(in_order) == F.col("next_file")) & F.lead("record_hash").over(in_order).eqNullSafe(F.col("record_hash"))
+    rows = kept.unionByName(added).select("*", continues.alias("_follows"), F.coalesce(goes_on, F.lit(False)).alias("_goes_on"))
+    # The first piece of a version has its figure and first file, the last piece has its end.
+    bounds = rows.filter("NOT _follows OR NOT _goes_on")
+    end = F.when(F.col("_goes_on"), F.lead("next_file").over(in_order)).otherwise(F.col("next_file"))
+    return bounds.withColumn("closed_by", end).filter("NOT _follows").select(*version_columns(target))
