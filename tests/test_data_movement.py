@@ -8,6 +8,9 @@ from tidemark.operators.insertion import insert_snapshots, version_columns
 from tidemark.operators.replay import replay
 from tidemark.operators.staging import duplicate_keys, repeated_hashes
 from tidemark.plans import replays, revisions
+from tidemark.plans.coded import typed_records
+from tidemark.sources.snapshots import parse_lines
+from tidemark.sources.tables import Tables
 from tidemark.spec import AVERAGE_AGE_TARGET as TARGET
 
 CELLS = "source_id string, file_name string, year int, educational_level string, avg_father_age decimal(10,1), record_hash string"
@@ -46,6 +49,14 @@ def test_only_rows_that_may_share_a_key_are_grouped(spark):
     assert [(r.educational_level, r.n_rows, r.n_hashes) for r in duplicate_keys(rows, TARGET).collect()] == [("a", 3, 2)]
 
 
+def test_each_line_is_cleaned_once_and_its_numbers_are_read_once(spark, small):
+    t = Tables(spark, small)
+    parsed = parse_lines(t.snapshot_lines, t.datasets)._jdf.queryExecution().optimizedPlan().toString()
+    assert parsed.count("StartsWith(line") <= 4
+    typed = typed_records(t.snapshot_lines, t.datasets)._jdf.queryExecution().optimizedPlan().toString()
+    assert typed.count("RLIKE") == 2
+
+
 def test_relabelled_members_are_found_in_lines_parsed_before(spark, small):
     assert "regexp_extract_all" not in revisions.relabel_candidates(spark, small)._jdf.queryExecution().optimizedPlan().toString()
 
