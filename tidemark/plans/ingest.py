@@ -377,7 +377,8 @@ def backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     waiting = pending(t.file_events, t.load_log).join(
         staged_sources(t.datasets).select("source_id"), "source_id", "left_semi"
     )
-    files = (
+    # One small row per file.  Once written, its size is known, and the lines needn't move to be joined with it.
+    files = cut_lineage(
         rank_within(waiting, "source_id", ["file_name"], name_day(), "pos")
         .crossJoin(F.broadcast(e0))
         .select(
@@ -386,7 +387,8 @@ def backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
             "pos",
             (F.col("_e") + F.col("pos") - 1).cast("bigint").alias("extract_id"),
             name_time("file_name").alias("run_ts"),
-        )
+        ),
+        "pending",
     )
     loads = Loads(t, files)
     events = cut_lineage(
@@ -396,11 +398,12 @@ def backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     histories = {}
     for target_name, target in TARGETS.items():
         merged = events.filter((F.col("target") == target_name) & (F.col("status") == "SUCCESS"))
-        effective = (
+        effective = cut_lineage(
             files.join(merged.select("file_name"), "file_name", "left_semi")
             .join(loads.stats[target_name], "file_name", "left")
             .filter(F.coalesce(F.col("route_rows"), F.lit(0)) > 0)
-            .select("source_id", "file_name", "run_ts", "extract_id")
+            .select("source_id", "file_name", "run_ts", "extract_id"),
+            "effective",
         )
         cells = loads.clean[target_name].join(effective.select("file_name"), "file_name", "left_semi")
         if target_name == "incidence":
