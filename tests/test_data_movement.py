@@ -34,6 +34,20 @@ def test_a_replay_moves_the_cells_once_and_groups_nothing(spark):
     assert found == {("a", "x", 1, 4), ("a", "y", 4, None), ("b", "x", 1, 2), ("b", "x", 3, 4)}
 
 
+def test_a_replay_onto_a_history_sorts_by_numbers_and_gathers_only_open_versions(spark):
+    rows = cells(spark, (1, "a", "y"), (2, "a", "y"), (1, "b", "x"))
+    files = rows.select("source_id", "file_name").distinct().withColumns({"run_ts": F.to_timestamp_ntz(F.substring("file_name", 3, 8), F.lit("yyyyMMdd")), "extract_id": F.lit(1)})
+    # A made-up history in which one figure has two open versions.
+    start = F.to_timestamp_ntz(F.lit("2019-12-31"), F.lit("yyyy-MM-dd"))
+    opened = {"valid_from": start, "valid_to": F.lit(None).cast("timestamp_ntz"), "is_current": F.lit(True), "extract_id": F.lit(0).cast("bigint"), "loaded_ts": start}
+    base = cells(spark, (0, "a", "x"), (0, "a", "y")).withColumns(opened).select(*TARGET.history_columns)
+    history = replay(rows, files, TARGET, base)
+    last_union = plan(history).rindex("Union")
+    assert "Sort [_key_hash" in plan(history) and "collect_set" not in plan(history)[:last_union]
+    found = {(r.educational_level, r.record_hash, r.valid_from.day, r.valid_to and r.valid_to.day) for r in history.collect()}
+    assert found == {("a", "x", 31, 1), ("a", "y", 31, None), ("b", "x", 1, 2)}
+
+
 def test_inserted_snapshots_are_joined_to_versions_without_grouping_them(spark):
     rows = cells(spark, (1, "a", "x"), (2, "a", "x"))
     files = rows.select("source_id", "file_name", F.lit(True).alias("fresh"), F.lit(True).alias("merges"))

@@ -69,21 +69,25 @@ def replay(cells: DataFrame, effective: DataFrame, target: Target, base: DataFra
         firsts = snaps.filter(F.col("_seq") == 1).select("source_id", F.col("run_ts").cast(TS).alias("_first_ts"))
         current = base.filter(F.col("is_current"))
         passthrough = base.filter(~F.col("is_current")).unionByName(current.join(firsts, "source_id", "left_anti"))
-        start = current.join(firsts, "source_id").withColumn("_seq", F.lit(0))
+        base_hashes = F.collect_set("record_hash").over(Window.partitionBy(*keys))
+        start = current.join(firsts, "source_id").withColumns({"_seq": F.lit(0), "_base_hashes": base_hashes})
         rows = start.unionByName(rows, allowMissingColumns=True)
 
-    in_order = Window.partitionBy(*keys).orderBy("_seq")
+    # Led by a number, as the labels of a source begin alike and are slow to sort by.
+    rows = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    by_key = Window.partitionBy("_key_hash", *keys)
+    in_order = by_key.orderBy("_seq")
 
     def same(neighbour, step: int) -> Column:
         found = (neighbour("_seq").over(in_order) == F.col("_seq") + step) & (neighbour("record_hash").over(in_order) == F.col("record_hash"))
         return F.coalesce(found, F.lit(False))
 
-    rows = rows.select("*", same(F.lag, -1).alias("_follows"), same(F.lead, 1).alias("_goes_on"))
+    follows = same(F.lag, -1)
     if base is not None:
-        base_hashes = F.collect_set(F.when(F.col("_seq") == 0, F.col("record_hash"))).over(Window.partitionBy(*keys))
-        rows = rows.withColumn("_base_hashes", base_hashes)
-        continues = F.when(F.col("_seq") == 1, F.array_contains("_base_hashes", F.col("record_hash"))).otherwise(F.col("_follows"))
-        rows = rows.withColumn("_follows", continues).drop("_base_hashes")
+        # A key may have several open versions, each of which carries the fingerprints of all.
+        extended = F.array_contains(F.lag("_base_hashes").over(in_order), F.col("record_hash"))
+        follows = F.when(F.col("_seq") == 1, F.coalesce(extended, F.lit(False))).otherwise(follows)
+    rows = rows.select("*", follows.alias("_follows"), same(F.lead, 1).alias("_goes_on"))
 
     # A run's first row has the version's figure and start, its last row has the end.  The rows between them
     # are left out, so the row after a first one is the same run's last.
@@ -98,7 +102,6 @@ def replay(cells: DataFrame, effective: DataFrame, target: Target, base: DataFra
     # Open versions of the starting history continue along the run that extends them, which has no first row.
     extends = (F.col("_seq") >= 1) & F.col("_follows") & (F.lag("_seq").over(in_order) == 0)
     bounds = bounds.select("*", run_end.alias("_run_end"), extends.alias("_extends"))
-    by_key = Window.partitionBy(*keys)
     open_end = F.lit(_OPEN_END).cast(TS)
     bounds = bounds.select(
         "*",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.replay import replay
-from tidemark.operators.staging import clean_rows, files_with_duplicates, route_stats
+from tidemark.operators.staging import clean_rows, files_with_duplicates
 from tidemark.plans.common import (
     loader_files,
     parse_together,
@@ -27,19 +27,18 @@ from tidemark.spec import AVERAGE_AGE_TARGET, FATHER_COUNTS_TARGET, INCIDENCE_TA
 class TargetFiles:
     """The files of one target's shape with, per file, whether it merges and why not.
 
-    ``files`` needs source_id, file_name, run_ts, accepted and extract_id; ``staged`` are their rows.
+    ``files`` needs source_id, file_name, run_ts, accepted, extract_id and the target's route_count;
+    ``staged`` are the rows of the accepted ones.
     """
 
     def __init__(self, target: Target, files: DataFrame, staged: DataFrame):
         self.clean = clean_rows(staged.filter(target.route()), target)
-        stats = route_stats(staged, target).select("file_name", "route_rows")
         dups = files_with_duplicates(self.clean, target).select("file_name").withColumn("_dup", F.lit(True))
-        route_n = F.coalesce(F.col("route_rows"), F.lit(0))
+        route_n = F.when(F.col("accepted"), F.col(f"{target.name}_rows")).otherwise(0)
         dup = F.coalesce(F.col("_dup"), F.lit(False))
         # One small row per file.  Once written, its size is known, and the rows needn't move to be joined with it.
         self.files = cut_lineage(
-            files.join(stats, "file_name", "left")
-            .join(dups, "file_name", "left")
+            files.join(dups, "file_name", "left")
             .withColumn(
                 "status",
                 F.when(~F.col("accepted"), F.lit("rejected"))

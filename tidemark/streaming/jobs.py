@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import is_snapshot_name, name_time
 from tidemark.operators.insertion import insert_snapshots, version_columns
 from tidemark.operators.sequence import name_day, rank_within
-from tidemark.operators.staging import loader_lines, typed_columns
+from tidemark.operators.staging import loader_lines, route_count, typed_columns
 from tidemark.plans.replays import TargetFiles
 from tidemark.session import cut_lineage, work_path
 from tidemark.sources.batches import BatchTable
@@ -116,7 +116,7 @@ def ingest_snapshot_stream(lines: DataFrame, datasets: DataFrame, root: str) ->
         if not continued.isEmpty():
             own = own.unionByName(rows.read().filter(F.col("batch") < batch_id).join(continued, "file_name", "left_semi"))
         accepted = F.count_if(F.col("reason").isNotNull()) == 0
-        files = own.groupBy("source_id", "file_name").agg(accepted.alias("accepted"))
+        files = own.groupBy("source_id", "file_name").agg(accepted.alias("accepted"), route_count(INCIDENCE_TARGET))
         files = files.withColumns({"run_ts": name_time("file_name"), "extract_id": F.lit(0)})
         staged = own.filter(F.col("line_no") > 1).join(files.filter("accepted").select("file_name"), "file_name", "left_semi")
         store.merge(TargetFiles(INCIDENCE_TARGET, files, staged), batch_id)
