@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.insertion import insert_snapshots, version_columns
 from tidemark.operators.replay import replay
 from tidemark.operators.staging import duplicate_keys, repeated_hashes
-from tidemark.plans import replays, revisions
+from tidemark.plans import releases, replays, revisions
 from tidemark.plans.coded import typed_records
 from tidemark.sources.snapshots import parse_lines
 from tidemark.sources.tables import Tables
@@ -48,6 +48,10 @@ def test_a_replay_onto_a_history_sorts_by_numbers_and_gathers_only_open_versions
     assert found == {("a", "x", 31, 1), ("a", "y", 31, None), ("b", "x", 1, 2)}
 
 
+def test_outdated_figures_are_paired_without_sorting_them(spark, small):
+    assert "SortAggregate" not in plan(releases.outdated_figures_shown(spark, small))
+
+
 def test_inserted_snapshots_are_joined_to_versions_without_grouping_them(spark):
     rows = cells(spark, (1, "a", "x"), (2, "a", "x"))
     files = rows.select("source_id", "file_name", F.lit(True).alias("fresh"), F.lit(True).alias("merges"))

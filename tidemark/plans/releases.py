@@ -43,13 +43,15 @@ def _outdated_figures(judged: TargetFiles, log: DataFrame, target: Target) -> Da
     sides = F.explode(F.array(*(F.struct(F.col(name).alias("file_name"), F.lit(name == "file_name").alias("shown")) for name in ("file_name", "newest_file"))))
     wanted = outdated.select("log_key", sides.alias("side")).select("log_key", "side.*")
     key = F.array(*target.key_labels, F.col("year").cast("string"))
-    figure = F.struct(F.col(target.measure).cast("decimal(12,1)").alias("value"))
-    cells = judged.cells.select("file_name", key.alias("key"), figure.alias("figure")).join(wanted, "file_name")
-    pairs = cells.groupBy("log_key", "key").agg(F.max(F.when(F.col("shown"), F.col("figure"))).alias("shown"), F.max(F.when(~F.col("shown"), F.col("figure"))).alias("newest"))
+    value = F.col(target.measure).cast("decimal(12,1)")
+    cells = judged.cells.select("file_name", key.alias("key"), value.alias("value")).join(wanted, "file_name")
+    # Each of the two files has at most one figure of a key, whose value may be NULL.
+    figures = [f for name, own in (("shown", F.col("shown")), ("newest", ~F.col("shown"))) for f in (F.count_if(own).alias(f"_{name}"), F.max(F.when(own, F.col("value"))).alias(f"{name}_value"))]
+    pairs = cells.groupBy("log_key", "key").agg(*figures)
     change = (
-        F.when(F.col("shown").isNull(), "not_shown")
-        .when(F.col("newest").isNull(), "withdrawn")
-        .when(~F.col("shown.value").eqNullSafe(F.col("newest.value")), "differs")
+        F.when(F.col("_shown") == 0, "not_shown")
+        .when(F.col("_newest") == 0, "withdrawn")
+        .when(~F.col("shown_value").eqNullSafe(F.col("newest_value")), "differs")
     )
     return pairs.withColumn("change", change).filter("change IS NOT NULL").join(outdated, "log_key").select(
         "log_key",
@@ -59,8 +61,8 @@ def _outdated_figures(judged: TargetFiles, log: DataFrame, target: Target) -> Da
         "newest_file",
         "key",
         "change",
-        F.col("shown.value").alias("shown_value"),
-        F.col("newest.value").alias("newest_value"),
+        "shown_value",
+        "newest_value",
         F.col("loaded_ts").alias("shown_from"),
         "shown_until",
     )
